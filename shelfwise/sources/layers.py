@@ -121,8 +121,8 @@ def read_cursors(spark: SparkSession, root: str) -> dict[str, datetime]:
 
 def mark_done(spark: SparkSession, root: str, loaded_at: datetime, step: str) -> None:
     """Record that a step of the load finished and its output is committed."""
-    df = spark.createDataFrame([(step,)], "step string").withColumn(
-        "load_id", F.lit(load_id(loaded_at)))
+    df = spark.createDataFrame([(step,)], "step string").select(
+        F.current_timestamp().alias("finished_at"), "step", F.lit(load_id(loaded_at)).alias("load_id"))
     _overwrite_partitions(df, os.path.join(root, RUN_JOURNAL), ["load_id", "step"])
 
 
