@@ -20,6 +20,18 @@ def payload_map(payload: Column) -> Column:
     return F.from_json(payload, MapType(StringType(), StringType()), _STRICT)
 
 
+# Spark writes doubles of 1e7 and above in scientific notation ('1.250253511E7') when it
+# turns a JSON number into text; payload literals are plain decimals ('12502535.11').
+_SCIENTIFIC = r"^-?\d(\.\d+)?E\d{1,2}$"
+
+
+def plain_number_text(text: Column) -> Column:
+    """Rewrite scientific-notation number text as the plain decimal literal; other text as is."""
+    digits = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(digits, r"\.$", ".0")
+    return F.when(text.rlike(_SCIENTIFIC), plain).otherwise(text)
+
+
 def payload_variant_map(payload: Column) -> Column:
     """Parse a JSON object to ``map<string,variant>``, keeping each value's JSON type."""
     return F.from_json(payload, MapType(StringType(), VariantType()), _STRICT)

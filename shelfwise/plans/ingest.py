@@ -40,7 +40,7 @@ def sales_as_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid sales with one text column per payload key found in any record."""
     valid = _valid(spark, base_dir, "sales")
     keys = C.discover_keys(valid)
-    return C.parse_records(valid, keys).drop(C.PAYLOAD_MAP)
+    return C.parse_records(valid, keys, literal_numbers=True).drop(C.PAYLOAD_MAP)
 
 
 def sales_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def bounds_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     for name in ("orders", "sales"):
         valid = _valid(spark, base_dir, name)
         rules = C.present_keys(valid, FEEDS[name].bound_rules)
-        parsed = C.parse_records(valid, list(rules))
+        parsed = C.parse_records(valid, list(rules), literal_numbers=True)
         frames.append(C.bound_failures(parsed, rules).select(F.lit(name).alias("feed"), "record_id", "field", "value"))
     return inputs.union_all(frames)
 
