@@ -19,6 +19,7 @@ from shelfwise.functions.json import plain_number_text
 from shelfwise.functions.numbers import lenient_double
 from shelfwise.functions.text import strip_unicode_space, truthy_flag
 from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
+from shelfwise.sources.tables import spread_small_input
 from shelfwise.specs import CLEAN_COLUMNS, INGEST_BOUNDS, FeedSpec
 
 _NUMERIC_TYPES = {"double": DoubleType(), "bigint": LongType()}
@@ -158,9 +159,11 @@ def clean_feed(records: DataFrame, spec: FeedSpec, rules: Sequence[str] | None =
 
     ``rules``: the bounds rules applying to this batch; by default discovered from it.
     """
-    valid = records if validated else validate_structure(records, spec)
     if rules is None:
-        rules = present_keys(valid, spec.bound_rules)
+        rules = present_keys(records if validated else validate_structure(records, spec), spec.bound_rules)
+    # Probes above read the input as stored (they stop at the first hit); the parse below is
+    # the heavy part, so a small input is first spread over all cores.
+    valid = records if validated else validate_structure(spread_small_input(records), spec)
     df = typed_fields(valid, spec)
     df = filter_bounds(df, rules)
     df = coerce_numbers(df, {k: t for k, t in spec.fields if t in _NUMERIC_TYPES})

@@ -17,10 +17,17 @@ PAYLOAD_MAP = "_payload"
 
 
 def with_payload_map(records: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Attach the parsed payload (``map<string,string>``, null when not a JSON object)."""
+    """Attach the parsed payload (``map<string,string>``, null when not a JSON object).
+
+    The parse is the costliest step of the whole job, so it must run once per record.  A
+    plain column would be copied by the optimizer into every filter pushed beneath it (key
+    checks, bounds), parsing each payload many times.  Producing the map through a one-element
+    ``explode`` makes it a generator output, which filters are not pushed through, so every
+    later step reads the one parsed map.
+    """
     if PAYLOAD_MAP in records.columns:
         return records
-    return records.withColumn(PAYLOAD_MAP, payload_map(F.col(payload_col)))
+    return records.select("*", F.explode(F.array(payload_map(F.col(payload_col)))).alias(PAYLOAD_MAP))
 
 
 def missing_keys(spec: FeedSpec, parsed: Column | None = None) -> Column:

@@ -15,13 +15,14 @@ from shelfwise.operators.validate import structure_quarantine as quarantine_reco
 from shelfwise.operators.validate import validate_structure
 from shelfwise.plans import inputs, params
 from shelfwise.plans.preprocess import CHANGE_TIME, select_changed
+from shelfwise.sources.tables import spread_small_input
 from shelfwise.specs import FEEDS, ORDERS, SALES, STOCKS
 
 
 def valid_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the three feeds that pass structure validation: ``feed, record_id``."""
     return inputs.union_all([
-        validate_structure(inputs.feed(spark, base_dir, n), FEEDS[n]).select(F.lit(n).alias("feed"), "record_id")
+        _valid(spark, base_dir, n).select(F.lit(n).alias("feed"), "record_id")
         for n in inputs.FEED_NAMES
     ])
 
@@ -32,8 +33,9 @@ def structure_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
                              for n in inputs.FEED_NAMES])
 
 
-def _valid(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return validate_structure(inputs.feed(spark, base_dir, name), FEEDS[name])
+def _valid(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    records = inputs.feed(spark, base_dir, name)
+    return validate_structure(spread_small_input(records) if spread else records, FEEDS[name])
 
 
 def sales_as_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,8 +60,8 @@ def order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_within_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid sales passing every applying bound, with the bounded values as numbers."""
+    rules = C.present_keys(_valid(spark, base_dir, "sales", spread=False), SALES.bound_rules)
     valid = _valid(spark, base_dir, "sales")
-    rules = C.present_keys(valid, SALES.bound_rules)
     fields = ["priceWithDisc", "totalPrice", "quantity", "discountPercent"]
     df = C.filter_bounds(C.parse_records(valid, fields), rules)
     df = C.coerce_numbers(df, {k: t for k, t in SALES.fields if k in fields})
@@ -70,8 +72,8 @@ def bounds_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (order or sales record, failed bound rule) with the offending value."""
     frames = []
     for name in ("orders", "sales"):
+        rules = C.present_keys(_valid(spark, base_dir, name, spread=False), FEEDS[name].bound_rules)
         valid = _valid(spark, base_dir, name)
-        rules = C.present_keys(valid, FEEDS[name].bound_rules)
         parsed = C.parse_records(valid, list(rules), literal_numbers=True)
         frames.append(C.bound_failures(parsed, rules).select(F.lit(name).alias("feed"), "record_id", "field", "value"))
     return inputs.union_all(frames)
@@ -101,7 +103,7 @@ def cleaned_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payload_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and payload key: how often it is present, null, or of each JSON type."""
-    return inputs.union_all([feed_metrics.field_inventory(inputs.feed(spark, base_dir, n), n)
+    return inputs.union_all([feed_metrics.field_inventory(spread_small_input(inputs.feed(spark, base_dir, n)), n)
                              for n in inputs.FEED_NAMES])
 
 
@@ -117,7 +119,7 @@ def feed_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     for n in inputs.FEED_NAMES:
         records = inputs.feed(spark, base_dir, n)
         rules = C.present_keys(validate_structure(records, FEEDS[n]), FEEDS[n].bound_rules)
-        frames.append(feed_metrics.reject_counts(records, FEEDS[n], rules))
+        frames.append(feed_metrics.reject_counts(spread_small_input(records), FEEDS[n], rules))
     return inputs.union_all(frames)
 
 

@@ -23,6 +23,7 @@ from shelfwise.operators.clean import clean_feed, present_keys
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
 from shelfwise.sources import layers
+from shelfwise.sources.tables import spread_small_input
 from shelfwise.specs import FEEDS, STAGED_COLUMNS, FeedSpec
 
 CHANGE_TIME = "_change_time"
@@ -87,7 +88,12 @@ def run_feed(
     this load are not redone.
     """
     done = layers.done_steps(spark, root, loaded_at)
-    extracted = select_changed(records, since)
+    stage_step = f"stage:{spec.name}"
+    rules = None
+    if "stage" in stages and stage_step not in done:
+        # Probe the input as stored: each probe stops at its first hit.
+        rules = present_keys(validate_structure(select_changed(records, since), spec), spec.bound_rules)
+    extracted = select_changed(spread_small_input(records), since)
 
     n_extracted, cursor = None, None
     raw_step = f"raw:{spec.name}"
@@ -100,10 +106,8 @@ def run_feed(
         n_extracted, cursor = obs.get["n"], obs.get["cursor"]
 
     n_valid = n_clean = n_staged = None
-    stage_step = f"stage:{spec.name}"
-    if "stage" in stages and stage_step not in done:
+    if rules is not None:
         valid = validate_structure(extracted, spec)
-        rules = present_keys(valid, spec.bound_rules)
         obs_v, obs_c, obs_s = (Observation(f"{s}_{spec.name}") for s in ("valid", "clean", "staged"))
         valid = valid.observe(obs_v, F.count(F.lit(1)).alias("n"))
         clean = clean_feed(valid, spec, rules, validated=True).observe(obs_c, F.count(F.lit(1)).alias("n"))

@@ -24,6 +24,18 @@ def utc_timestamps(df: DataFrame) -> DataFrame:
     return df.withColumns({c: ntz_as_utc(F.col(c)) for c in ntz}) if ntz else df
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the session's parallelism over all cores.
+
+    A small table stored as one row group is read by one task, which would then parse every
+    payload alone.  Large inputs already arrive in thousands of splits and are left as they
+    are, so this never adds a shuffle of big data.  The round-robin repartition is sorted
+    first (Spark's default), so a recomputed partition gets the same rows.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     """A feed as fetched: ``record_id, fetch_id, fetched_at, payload``."""
     return utc_timestamps(spark.read.parquet(table_path(base_dir, FEED_TABLES[feed])))
@@ -35,4 +47,4 @@ def read_cost_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_staged(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     """A staging table exactly as stored (date columns may be text); load stamps in UTC."""
-    return utc_timestamps(spark.read.parquet(table_path(base_dir, STAGING_TABLES[feed])))
+    return spread_small_input(utc_timestamps(spark.read.parquet(table_path(base_dir, STAGING_TABLES[feed]))))
