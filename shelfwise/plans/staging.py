@@ -117,11 +117,15 @@ def load_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
               "n_extra_rows bigint")
 
 
-def approx_key_uniqueness(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Uniqueness estimated from a HyperLogLog count of distinct keys (exact row count).
+def approx_key_uniqueness(spark: SparkSession, base_dir: str, lg_config_k: int = 16,
+                          buckets: int = 1024) -> DataFrame:
+    """Uniqueness estimated from an HLL sketch of the distinct keys (exact row count).
 
     Keys are hashed with a null marker per part, so null parts compare equal and
-    ('a', null) differs from (null, 'a').
+    ('a', null) differs from (null, 'a').  With ``lg_config_k`` 16 the relative standard
+    error is about 0.4%.  Sketches are merged in two levels: per hash bucket of the key
+    (disjoint key sets), then one union of ``buckets`` small sketches, so no single task
+    receives one sketch from every map task of a very large table.
     """
     frames = []
     for n in inputs.FEED_NAMES:
@@ -131,9 +135,12 @@ def approx_key_uniqueness(spark: SparkSession, base_dir: str, rsd: float = 0.01)
         for k in keys:
             parts += [F.col(k), F.col(k).isNull()]
         h = F.xxhash64(*parts) if parts else F.lit(0)
-        frames.append(df.agg(F.count(F.lit(1)).alias("n_rows"),
-                             F.approx_count_distinct(h, rsd).cast("double").alias("n_keys_est"))
-                      .select(F.lit(n).alias("source"), "n_rows", "n_keys_est"))
+        per_bucket = df.groupBy(F.pmod(h, F.lit(buckets)).alias("_bucket")).agg(
+            F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg(h, lg_config_k).alias("_sketch"))
+        frames.append(per_bucket.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_sketch")), F.lit(0)).cast("double").alias("n_keys_est"),
+        ).select(F.lit(n).alias("source"), "n_rows", "n_keys_est"))
     out = inputs.union_all(frames)
     return out.withColumn("k_uniqueness_est",
                           F.when(F.col("n_rows") > 0, F.col("n_keys_est") / F.col("n_rows")).otherwise(1.0))
