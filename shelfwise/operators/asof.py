@@ -73,8 +73,9 @@ def asof_cost_join(
         salted = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_src), F.lit(salt_buckets)))
         replicated = intervals.withColumn(
             "_ref_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        # Past the counted bound, no broadcast from size estimates: sort-merge on (product, salt).
         joined = salted.join(
-            replicated,
+            replicated.hint("merge"),
             (F.col(key) == F.col("_ref_nm_id")) & (F.col("_salt") == F.col("_ref_salt")) & match,
             "left",
         )
