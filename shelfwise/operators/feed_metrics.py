@@ -36,16 +36,32 @@ def field_inventory(records: DataFrame, feed: str) -> DataFrame:
         "n_number", "n_boolean")
 
 
+def payload_fingerprint(payload) -> "Column":
+    """A 96-bit fingerprint of the payload text plus its length, standing in for the text as a
+    grouping key: shuffling ~20 bytes per record instead of the whole payload.  For 10^11
+    distinct payloads the expected number of merged pairs is below 10^-6."""
+    return F.struct(F.xxhash64(payload).alias("h64"), F.hash(payload).alias("h32"),
+                    F.length(payload).alias("len"))
+
+
 def late_versions(records: DataFrame, feed: str, max_lag: timedelta = timedelta(days=7)) -> DataFrame:
     """Versions (distinct payload texts) whose first fetch came more than ``max_lag`` after
-    their change time.  Payloads are grouped first, so each version is parsed once."""
-    versions = records.groupBy("payload").agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.min("record_id").alias("record_id"))
-    timed = with_payload_map(versions).withColumn(
-        "lastChangeDate", parse_iso_utc(F.element_at(F.col(PAYLOAD_MAP), F.lit("lastChangeDate"))))
+    their change time.
+
+    The change time is read map-side (identical payloads give identical change times), so
+    the shuffle carries a fingerprint, the change time, the fetch time and the record id.
+    """
+    timed = with_payload_map(records).select(
+        payload_fingerprint(F.col("payload")).alias("_version"),
+        parse_iso_utc(F.element_at(F.col(PAYLOAD_MAP), F.lit("lastChangeDate"))).alias("lastChangeDate"),
+        "fetched_at", "record_id",
+    ).where(F.col("lastChangeDate").isNotNull())
+    versions = timed.groupBy("_version").agg(
+        F.min("fetched_at").alias("first_fetched_at"), F.min("record_id").alias("record_id"),
+        F.max("lastChangeDate").alias("lastChangeDate"))
     lag_micros = F.unix_micros("first_fetched_at") - F.unix_micros("lastChangeDate")
     limit = int(max_lag.total_seconds() * 1_000_000)
-    return timed.where(F.col("lastChangeDate").isNotNull() & (lag_micros > F.lit(limit))).select(
+    return versions.where(lag_micros > F.lit(limit)).select(
         F.lit(feed).alias("feed"), "record_id", "lastChangeDate", "first_fetched_at",
         (lag_micros / F.lit(3_600_000_000.0)).alias("lag_hours"))
 

@@ -109,7 +109,7 @@ def payload_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions first fetched more than seven days after their change time."""
-    return inputs.union_all([feed_metrics.late_versions(inputs.feed(spark, base_dir, n), n)
+    return inputs.union_all([feed_metrics.late_versions(spread_small_input(inputs.feed(spark, base_dir, n)), n)
                              for n in inputs.FEED_NAMES])
 
 

@@ -81,8 +81,8 @@ def written_rows(spark: SparkSession, root: str) -> DataFrame:
 def resumed_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """A run stopped after landing all feeds and staging orders, then started again.
 
-    The second start recognises the committed steps from the run journal and redoes only
-    the rest; the result equals one uninterrupted run.
+    The second start recognises the committed load partitions and redoes only the rest;
+    the result equals one uninterrupted run.
     """
     root = new_workspace(spark, "preprocess_restart")
     feeds = inputs.feeds(spark, base_dir)

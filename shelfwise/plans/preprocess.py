@@ -2,10 +2,10 @@
 
 Per feed the plan is two writes: the raw landing of the extracted records and the staging
 append of the deduplicated rows.  Row counts at each step come from ``observe`` on those
-writes, so counting costs no extra pass.  One load time stamps the whole run.  A journal
-records each committed write; a run started again with the same load time skips what is
-already committed, and since every write replaces its own load partition, a write that was
-cut off halfway is simply redone.  Cursors are stored only after all staging writes.
+writes, so counting costs no extra pass.  One load time stamps the whole run.  A run
+started again with the same load time skips the writes whose load partition is already
+committed, and since every write replaces its own load partition, a write that was cut off
+halfway is simply redone.  Cursors are stored only after all staging writes.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ def with_change_time(records: DataFrame) -> DataFrame:
 def select_changed(records: DataFrame, since: datetime | None) -> DataFrame:
     """Records changed at or after ``since``; records without a usable change time are kept
     too, so nothing is silently lost (validation rejects them later if they are broken)."""
-    timed = with_change_time(records)
     if since is None:
-        return timed
+        return records
+    timed = with_change_time(records)
     return timed.where(F.col(CHANGE_TIME).isNull()
                        | (F.col(CHANGE_TIME) >= F.lit(since).cast(TimestampType())))
 
@@ -84,25 +84,25 @@ def run_feed(
 ) -> FeedRun:
     """Run one feed: land its extracted records raw, then stage its cleaned rows.
 
-    ``stages`` limits the run to some of the two writes.  Writes already journaled for
-    this load are not redone.
+    ``stages`` limits the run to some of the two writes.  Writes already committed for this
+    load are not redone.
     """
-    done = layers.done_steps(spark, root, loaded_at)
-    stage_step = f"stage:{spec.name}"
+    do_raw = "raw" in stages and not layers.raw_load_committed(spark, root, spec.name, loaded_at)
+    do_stage = "stage" in stages and not layers.staging_load_committed(spark, root, spec.name, loaded_at)
     rules = None
-    if "stage" in stages and stage_step not in done:
+    if do_stage:
         # Probe the input as stored: each probe stops at its first hit.
         rules = present_keys(validate_structure(select_changed(records, since), spec), spec.bound_rules)
     extracted = select_changed(spread_small_input(records), since)
 
     n_extracted, cursor = None, None
-    raw_step = f"raw:{spec.name}"
-    if "raw" in stages and raw_step not in done:
+    # The next cursor is only tracked for a cursor-driven run; a full run skips that parse.
+    cursor_expr = F.max(CHANGE_TIME) if since is not None else F.lit(None).cast("timestamp")
+    if do_raw:
         obs = Observation(f"extract_{spec.name}")
         layers.land_raw(
-            extracted.observe(obs, F.count(F.lit(1)).alias("n"), F.max(CHANGE_TIME).alias("cursor")),
+            extracted.observe(obs, F.count(F.lit(1)).alias("n"), cursor_expr.alias("cursor")),
             root, spec.name, loaded_at)
-        layers.mark_done(spark, root, loaded_at, raw_step)
         n_extracted, cursor = obs.get["n"], obs.get["cursor"]
 
     n_valid = n_clean = n_staged = None
@@ -114,11 +114,10 @@ def run_feed(
         rows = staged_rows(clean, spec, reference).observe(obs_s, F.count(F.lit(1)).alias("n"))
         rows = rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
         layers.stage(rows, root, spec.name, loaded_at)
-        layers.mark_done(spark, root, loaded_at, stage_step)
         n_valid, n_clean, n_staged = obs_v.get["n"], obs_c.get["n"], obs_s.get["n"]
 
     if n_extracted is None:
-        agg = extracted.agg(F.count(F.lit(1)).alias("n"), F.max(CHANGE_TIME).alias("cursor")).first()
+        agg = extracted.agg(F.count(F.lit(1)).alias("n"), cursor_expr.alias("cursor")).first()
         n_extracted, cursor = agg["n"], agg["cursor"]
     if n_staged is None and "stage" in stages:
         n_staged = layers.read_staging(spark, root, spec.name, loaded_at).count()

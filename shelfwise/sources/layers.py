@@ -3,7 +3,8 @@
 Every layer is a Parquet table partitioned by its load.  A load is written with dynamic
 partition overwrite, so writing the same load again replaces it instead of adding rows:
 a job retried after a failure, or resumed after a stop, never stages a row twice, and rows
-of other loads are never touched.
+of other loads are never touched.  A load's partition becomes visible only when its write
+commits, which is how a resumed run tells what a stopped attempt already finished.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ RAW = "raw"
 STAGING = "stg"
 CURSORS = "_cursors"
 QUALITY_LOG = "quality_log"
-RUN_JOURNAL = "_runs"
 
 
 def load_id(loaded_at: datetime) -> str:
@@ -117,21 +117,19 @@ def read_cursors(spark: SparkSession, root: str) -> dict[str, datetime]:
     return {r["feed"]: r["cursor"] for r in df.collect()}
 
 
-# --------------------------------------------------------------------------- run journal
+# --------------------------------------------------------------------------- commits
 
-def mark_done(spark: SparkSession, root: str, loaded_at: datetime, step: str) -> None:
-    """Record that a step of the load finished and its output is committed."""
-    df = spark.createDataFrame([(step,)], "step string").select(
-        F.current_timestamp().alias("finished_at"), "step", F.lit(load_id(loaded_at)).alias("load_id"))
-    _overwrite_partitions(df, os.path.join(root, RUN_JOURNAL), ["load_id", "step"])
+def raw_load_committed(spark: SparkSession, root: str, source_type: str, loaded_at: datetime) -> bool:
+    """Whether this load of a feed is in the raw layer.  A partition appears only when its
+    write commits, so a cut-off write leaves no trace and counts as not done."""
+    path = os.path.join(root, RAW, f"source_type={source_type}", f"load_id={load_id(loaded_at)}")
+    return _read_if_exists(spark, path) is not None
 
 
-def done_steps(spark: SparkSession, root: str, loaded_at: datetime) -> set[str]:
-    df = _read_if_exists(spark, os.path.join(root, RUN_JOURNAL))
-    if df is None:
-        return set()
-    rows = df.where(F.col("load_id") == load_id(loaded_at)).select("step").collect()
-    return {r["step"] for r in rows}
+def staging_load_committed(spark: SparkSession, root: str, feed: str, loaded_at: datetime) -> bool:
+    """Whether this load of a feed is in its staging table (see :func:`raw_load_committed`)."""
+    path = os.path.join(staging_path(root, feed), f"load_id={load_id(loaded_at)}")
+    return _read_if_exists(spark, path) is not None
 
 
 # --------------------------------------------------------------------------- quality log

@@ -45,10 +45,10 @@ def test_running_the_same_load_again_writes_nothing_twice(spark, small):
     feeds, ref = inputs.feeds(spark, small), inputs.reference(spark, small)
     run_preprocessing(spark, feeds, ref, root, LOADED_AT)
     first = sorted(written_rows(spark, root).collect(), key=repr)
-    # A second attempt of the same load finds every step in the journal and skips it.
+    # A second attempt of the same load finds every load partition committed and skips it.
     run_preprocessing(spark, feeds, ref, root, LOADED_AT)
     assert sorted(written_rows(spark, root).collect(), key=repr) == first
-    # Redoing a step whose journal entry is missing replaces its partition instead of appending.
+    # Writing a load again replaces its partition instead of appending.
     run_feed(spark, feeds["sales"], SALES, ref, _root(), LOADED_AT)
     other = _root()
     for _ in range(2):
