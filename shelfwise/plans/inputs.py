@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.cost import cost_reference
 from shelfwise.session import configure
 from shelfwise.sources.tables import read_cost_sheet, read_feed, read_staged
-from shelfwise.specs import FEEDS
 
 FEED_NAMES = ("orders", "sales", "stocks")
 
@@ -32,8 +32,8 @@ def reference_or_none(spark: SparkSession, base_dir: str) -> DataFrame | None:
     """The cost reference, or None when the sheet is missing (profit analytics then unavailable)."""
     try:
         return reference(spark, base_dir)
-    except Exception as exc:  # a missing sheet is tolerated, anything else is not
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
@@ -43,9 +43,5 @@ def staged(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_staged(spark, base_dir, name)
 
 
-def spec(name: str):
-    return FEEDS[name]
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
