@@ -68,20 +68,27 @@ def late_versions(records: DataFrame, feed: str, max_lag: timedelta = timedelta(
 
 def reject_counts(records: DataFrame, spec: FeedSpec, rules: Sequence[str]) -> DataFrame:
     """Records lost to structure, to each applying bound (counted independently) and to
-    deduplication, in one aggregate over the feed."""
+    deduplication, in one aggregate over the feed.
+
+    The per-rule flags are computed once as columns, so the aggregate (whose distinct key
+    would otherwise repeat every bound test) works on plain booleans.
+    """
     parsed = with_payload_map(records)
     valid = is_structurally_valid(spec)
     typed = typed_fields(parsed.withColumn("_valid", valid), spec).withColumn("_valid", valid)
-    ok = {f: bound_ok(f) for f in rules}
-    all_ok = F.lit(True)
-    for f in rules:
-        all_ok = all_ok & ok[f]
-    clean = F.col("_valid") & all_ok
-    keys = F.struct(*[F.col(k) for k in spec.business_key])
+    flags = {f"_fail_{i}": F.col("_valid") & ~bound_ok(f) for i, f in enumerate(rules)}
+    clean = F.col("_valid")
+    for name in flags:
+        clean = clean & ~F.col(name)
+    keyed = typed.select("_valid", *[e.alias(n) for n, e in flags.items()],
+                         *[F.col(k) for k in spec.business_key])
+    keyed = keyed.withColumn("_clean", clean)
     exprs = [F.count_if(~F.col("_valid")).alias("structure")]
-    exprs += [F.count_if(F.col("_valid") & ~ok[f]).alias(f"bound:{f}") for f in rules]
-    exprs += [F.count_if(clean).alias("_clean"), F.count_distinct(F.when(clean, keys)).alias("_keys")]
-    agg = typed.agg(*exprs)
+    exprs += [F.count_if(F.col(f"_fail_{i}")).alias(f"bound:{f}") for i, f in enumerate(rules)]
+    keys = F.struct(*[F.col(k) for k in spec.business_key])
+    exprs += [F.count_if(F.col("_clean")).alias("_clean"),
+              F.count_distinct(F.when(F.col("_clean"), keys)).alias("_keys")]
+    agg = keyed.agg(*exprs)
     reasons = ["structure"] + [f"bound:{f}" for f in rules]
     pairs = [F.struct(F.lit(r).alias("reason"), F.col(f"`{r}`").alias("n")) for r in reasons]
     pairs.append(F.struct(F.lit("duplicate").alias("reason"), (F.col("_clean") - F.col("_keys")).alias("n")))
