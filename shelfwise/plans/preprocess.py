@@ -81,16 +81,19 @@ def run_feed(
     loaded_at: datetime,
     since: datetime | None = None,
     stages: tuple[str, ...] = ("raw", "stage"),
+    rules: tuple[str, ...] | None = None,
 ) -> FeedRun:
     """Run one feed: land its extracted records raw, then stage its cleaned rows.
 
     ``stages`` limits the run to some of the two writes.  Writes already committed for this
-    load are not redone.
+    load are not redone.  ``rules``: the bounds rules to apply; by default those whose field
+    some valid record of the batch carries.  Discovering them costs one scan of the payload
+    text (no parsing) for each field absent from the batch, so a deployment that knows what
+    an endpoint sends can pass the rules and skip it.
     """
     do_raw = "raw" in stages and not layers.raw_load_committed(spark, root, spec.name, loaded_at)
     do_stage = "stage" in stages and not layers.staging_load_committed(spark, root, spec.name, loaded_at)
-    rules = None
-    if do_stage:
+    if do_stage and rules is None:
         # Probe the input as stored: each probe stops at its first hit.
         rules = present_keys(validate_structure(select_changed(records, since), spec), spec.bound_rules)
     extracted = select_changed(spread_small_input(records), since)
@@ -106,7 +109,7 @@ def run_feed(
         n_extracted, cursor = obs.get["n"], obs.get["cursor"]
 
     n_valid = n_clean = n_staged = None
-    if rules is not None:
+    if do_stage:
         valid = validate_structure(extracted, spec)
         obs_v, obs_c, obs_s = (Observation(f"{s}_{spec.name}") for s in ("valid", "clean", "staged"))
         valid = valid.observe(obs_v, F.count(F.lit(1)).alias("n"))
@@ -133,18 +136,21 @@ def run_preprocessing(
     loaded_at: datetime,
     since: datetime | None | dict[str, datetime | None] = None,
     only: tuple[str, ...] | None = None,
+    rules: dict[str, tuple[str, ...]] | None = None,
 ) -> list[FeedRun]:
     """Run the feeds in order (orders, sales, stocks) with one load time.
 
     ``since``: one cursor for all feeds or one per feed; None takes every record.
     ``only``: restrict to some feeds (the others are left for a later run of the same load).
+    ``rules``: fixed bounds rules per feed (see :func:`run_feed`); absent feeds discover theirs.
     """
     runs = []
     for name in ("orders", "sales", "stocks"):
         if name not in feeds or (only is not None and name not in only):
             continue
         feed_since = since.get(name) if isinstance(since, dict) else since
-        runs.append(run_feed(spark, feeds[name], FEEDS[name], reference, root, loaded_at, feed_since))
+        runs.append(run_feed(spark, feeds[name], FEEDS[name], reference, root, loaded_at, feed_since,
+                             rules=(rules or {}).get(name)))
     return runs
 
 

@@ -466,3 +466,115 @@ ORACLE_SQL: dict[str, str] = {
     "staging_append": APPENDED_SALES_SQL,
     "staging_upsert": UPSERTED_SALES_SQL,
 }
+
+# --------------------------------------------------------------------------- audit findings
+
+_EXPECTED = {
+    "orders": [("srid", "any"), ("date", "ts"), ("lastChangeDate", "ts"), ("nmId", "any"),
+               ("supplierArticle", "any"), ("priceWithDisc", "num"), ("warehouseName", "any"),
+               ("is_cancel", "any")],
+    "sales": [("srid", "any"), ("date", "ts"), ("nmId", "any"), ("supplierArticle", "any"), ("saleID", "any"),
+              ("priceWithDisc", "num"), ("operation_type", "any")],
+    "stocks": [("nmId", "any"), ("supplierArticle", "any"), ("quantity", "num"), ("warehouseName", "any")],
+}
+_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INTEGER|BIGINT|HUGEINT|UTINYINT|USMALLINT|UINTEGER|UBIGINT|FLOAT|REAL|DOUBLE|DECIMAL.*)$"
+
+_EXPECTED_CTE = "expected(source, col, ord, kind) AS (VALUES " + ", ".join(
+    f"('{s}', '{c}', {i}, '{k}')" for s, cols in _EXPECTED.items() for i, (c, k) in enumerate(cols)) + ")"
+_NEEDED_CTE = "needed(source, col, ord) AS (VALUES " + ", ".join(
+    f"('{s}', '{c}', {i})" for s, cols in _ANALYTICS.items() for i, c in enumerate(cols)) + ")"
+_COLUMNS_CTE = """table_columns AS (
+  SELECT table_name, column_name, data_type FROM information_schema.columns
+  WHERE table_name IN ('staged_orders', 'staged_sales', 'staged_stocks'))"""
+
+_FINDINGS_CTE = f"""findings AS (
+  SELECT e.source, e.col AS "column", e.ord,
+    CASE WHEN c.column_name IS NULL THEN 'missing'
+         WHEN e.kind = 'ts' AND NOT (c.data_type LIKE 'TIMESTAMP%' OR c.data_type = 'DATE') THEN 'not_datetime'
+         WHEN e.kind = 'num' AND NOT regexp_matches(c.data_type, '{_NUMERIC_TYPES}') THEN 'not_numeric'
+    END AS code
+  FROM expected e LEFT JOIN table_columns c ON c.table_name = 'staged_' || e.source AND c.column_name = e.col)"""
+
+_MISSING_CTE = """missing AS (
+  SELECT n.source, coalesce(list(n.col ORDER BY n.ord) FILTER (WHERE c.column_name IS NULL), []) AS missing
+  FROM needed n LEFT JOIN table_columns c ON c.table_name = 'staged_' || n.source AND c.column_name = n.col
+  GROUP BY n.source)"""
+
+SCHEMA_FINDINGS_SQL = f"""WITH {_EXPECTED_CTE}, {_COLUMNS_CTE}, {_FINDINGS_CTE}
+SELECT source, "column", code FROM findings WHERE code IS NOT NULL"""
+
+MISSING_FOR_ANALYTICS_SQL = f"""WITH {_NEEDED_CTE}, {_COLUMNS_CTE}, {_MISSING_CTE}
+SELECT source, missing, len(missing) = 0 AS analytics_ready FROM missing"""
+
+
+def _logic_select(feed: str) -> str:
+    outs = [f"count(*) FILTER (WHERE NOT isnan({c}) AND ({c} < {_AUDIT_BOUNDS[c][0]} OR {c} > {_AUDIT_BOUNDS[c][1]})) AS o_{c}"
+            for c in _STAGED_BOUNDED[feed]]
+    bads = [f"count(*) FILTER (WHERE {_ts(c)} IS NULL) AS b_{c}" for c in _STAGED_DATES[feed]]
+    fut = [f"count(*) FILTER (WHERE {_ts('date')} > TIMESTAMP '2026-07-01 00:00:00') AS f_date"] if feed == "sales" else []
+    errors = [f"CASE WHEN o_{c} > 0 THEN 'out_of_range:{c}:' || o_{c} END" for c in _STAGED_BOUNDED[feed]]
+    errors += [f"CASE WHEN b_{c} > 0 THEN 'invalid_dates:{c}:' || b_{c} END" for c in _STAGED_DATES[feed]]
+    if feed == "sales":
+        errors.append("CASE WHEN f_date > 0 THEN 'future_dates:date:' || f_date END")
+    return f"""SELECT '{feed}' AS source, {" + ".join(f"o_{c}" for c in _STAGED_BOUNDED[feed])} AS n_out_of_range,
+  {" + ".join(f"b_{c}" for c in _STAGED_DATES[feed])} AS n_invalid_dates,
+  list_filter([{", ".join(errors)}], lambda x: x IS NOT NULL) AS errors
+FROM (SELECT {", ".join(outs + bads + fut)} FROM {_STAGED[feed]})"""
+
+
+LOGICAL_VALIDITY_SQL = "\nUNION ALL\n".join(_logic_select(f) for f in _STAGED)
+
+_VERDICT_CTE = f"""sales_figures AS (
+  SELECT count(*) AS n, count(cost_price) FILTER (WHERE NOT isnan(cost_price)) AS n_cost,
+         CAST((epoch_us(max(d)) - epoch_us(min(d))) // 86400000000 AS BIGINT) AS span
+  FROM (SELECT {_ts('date')} AS d, cost_price FROM staged_sales)),
+reference_rows AS (SELECT count(*) AS n FROM cost_ref),
+verdict AS (
+  SELECT list_filter(
+    (SELECT coalesce(list('missing:' || n.source || ':' || n.col ORDER BY n.source = 'stocks', n.source = 'sales', n.ord)
+                     FILTER (WHERE c.column_name IS NULL), [])
+     FROM needed n LEFT JOIN table_columns c ON c.table_name = 'staged_' || n.source AND c.column_name = n.col)
+    || [CASE WHEN s.n > 0 AND s.span IS NOT NULL AND s.span < 7 THEN 'short_span:' || s.span END,
+        CASE WHEN r.n = 0 THEN 'no_cost_reference'
+             WHEN s.n > 0 AND 100.0 * s.n_cost / s.n < 50 THEN 'low_cost_coverage' END],
+    lambda x: x IS NOT NULL) AS issues
+  FROM sales_figures s, reference_rows r)"""
+
+ANALYTICS_READINESS_SQL = f"""WITH {_NEEDED_CTE}, {_COLUMNS_CTE}, {_COST_REF_CTE}, {_VERDICT_CTE}
+SELECT len(issues) = 0 AS ready, issues FROM verdict"""
+
+
+def _audit_row(feed: str) -> str:
+    cols = _ANALYTICS[feed]
+    filled = " + ".join(f"count({c})" for c in cols)
+    return f"""SELECT '{feed}' AS source, t.total,
+  round(CASE WHEN t.total > 0 THEN t.filled / ({len(cols)} * t.total) ELSE 0.0 END, 4) AS k_completeness,
+  round(CASE WHEN t.total > 0 THEN 1.0 - (t.total - t.n_keys) / t.total ELSE 1.0 END, 4) AS k_uniqueness,
+  t.total - t.n_keys AS n_duplicates,
+  (SELECT coalesce(list(code || ':' || "column" ORDER BY ord) FILTER (WHERE code IS NOT NULL), [])
+   FROM findings WHERE source = '{feed}') AS schema_errors,
+  l.n_out_of_range, l.n_invalid_dates, l.errors AS logical_errors,
+  len(m.missing) = 0 AS analytics_ready, m.missing AS missing_for_analytics,
+  []::VARCHAR[] AS issues, TIMESTAMP '2026-07-01 00:00:00' AS checked_at
+FROM (SELECT count(*) AS total, {filled} AS filled,
+             (SELECT count(*) FROM (SELECT DISTINCT {_KEY[feed]} FROM {_STAGED[feed]})) AS n_keys
+      FROM {_STAGED[feed]}) t,
+     ({_logic_select(feed)}) l,
+     (SELECT missing FROM missing WHERE source = '{feed}') m"""
+
+
+STAGING_AUDIT_SQL = f"""WITH {_EXPECTED_CTE}, {_NEEDED_CTE}, {_COLUMNS_CTE}, {_FINDINGS_CTE}, {_MISSING_CTE},
+{_COST_REF_CTE}, {_VERDICT_CTE}
+{" UNION ALL ".join(_audit_row(f) for f in _STAGED)}
+UNION ALL
+SELECT 'analytics_readiness', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, len(issues) = 0, NULL, issues,
+       TIMESTAMP '2026-07-01 00:00:00'
+FROM verdict"""
+
+ORACLE_SQL.update({
+    "schema_conformance": SCHEMA_FINDINGS_SQL,
+    "missing_for_analytics": MISSING_FOR_ANALYTICS_SQL,
+    "logical_validity": LOGICAL_VALIDITY_SQL,
+    "analytics_readiness": ANALYTICS_READINESS_SQL,
+    "quality_audit": STAGING_AUDIT_SQL,
+})
