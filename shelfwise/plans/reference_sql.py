@@ -54,12 +54,12 @@ _KEY = {"orders": "srid, nmId, date", "sales": "srid, nmId, saleID", "stocks": "
 _LOADED_AT = "TIMESTAMP '2026-07-01 06:00:00'"
 
 
-def _valid_ctes(feed: str) -> str:
+def _valid_ctes(feed: str, source: str | None = None) -> str:
     req = ", ".join(f"'{k}'" for k in _REQUIRED[feed])
     return f"""{feed}_obj AS (
   SELECT record_id, fetched_at, payload,
          CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_obj
-  FROM {_TABLE[feed]}),
+  FROM {source or _TABLE[feed]}),
 {feed}_keys AS (
   SELECT *, CASE WHEN is_obj THEN json_keys(payload) END AS keys FROM {feed}_obj),
 {feed}_valid AS (
@@ -95,8 +95,8 @@ _CLEAN_SELECT = {
 }
 
 
-def _clean_ctes(feed: str) -> str:
-    return f"""{_valid_ctes(feed)},
+def _clean_ctes(feed: str, source: str | None = None) -> str:
+    return f"""{_valid_ctes(feed, source)},
 {feed}_clean AS (
   SELECT {_CLEAN_SELECT[feed]}
   FROM {feed}_valid, {feed}_rules
@@ -578,3 +578,83 @@ ORACLE_SQL.update({
     "analytics_readiness": ANALYTICS_READINESS_SQL,
     "quality_audit": STAGING_AUDIT_SQL,
 })
+
+# --------------------------------------------------------------------------- batch report
+
+_BATCH = {"orders": "orders_costed", "sales": "sales_costed", "stocks": "stocks_latest"}
+_BATCH_BOUNDED = {
+    "orders": ["priceWithDisc", "totalPrice", "discountPercent", "cost_price"],
+    "sales": ["priceWithDisc", "totalPrice", "quantity", "discountPercent", "cost_price"],
+    "stocks": ["quantity"],
+}
+_BATCH_DATES = {"orders": ["date", "lastChangeDate", "cancelDate"], "sales": ["date", "lastChangeDate"],
+                "stocks": ["lastChangeDate"]}
+
+
+def _batch_row(feed: str) -> str:
+    cols = _ANALYTICS[feed]
+    table = _BATCH[feed]
+    outs = [f"count(*) FILTER (WHERE NOT isnan({c}) AND ({c} < {_AUDIT_BOUNDS[c][0]} OR {c} > {_AUDIT_BOUNDS[c][1]}))"
+            for c in _BATCH_BOUNDED[feed]]
+    bads = [f"count(*) FILTER (WHERE {c} IS NULL)" for c in _BATCH_DATES[feed]]
+    errors = [f"CASE WHEN o{i} > 0 THEN 'out_of_range:{c}:' || o{i} END" for i, c in enumerate(_BATCH_BOUNDED[feed])]
+    errors += [f"CASE WHEN b{i} > 0 THEN 'invalid_dates:{c}:' || b{i} END" for i, c in enumerate(_BATCH_DATES[feed])]
+    fut = ""
+    if feed == "sales":
+        fut = ", count(*) FILTER (WHERE date > TIMESTAMP '2026-07-01 00:00:00') AS f"
+        errors.append("CASE WHEN f > 0 THEN 'future_dates:date:' || f END")
+    return f"""SELECT '{feed}' AS source, total,
+  round(CASE WHEN total > 0 THEN filled / ({len(cols)} * total) ELSE 0.0 END, 4) AS k_completeness,
+  round(CASE WHEN total > 0 THEN 1.0 - (total - n_keys) / total ELSE 0.0 END, 4) AS k_uniqueness,
+  total - n_keys AS n_duplicates, []::VARCHAR[] AS schema_errors,
+  {" + ".join(f"o{i}" for i in range(len(outs)))} AS n_out_of_range,
+  {" + ".join(f"b{i}" for i in range(len(bads)))} AS n_invalid_dates,
+  list_filter([{", ".join(errors)}], lambda x: x IS NOT NULL) AS logical_errors,
+  total > 0 AS analytics_ready, []::VARCHAR[] AS missing_for_analytics, []::VARCHAR[] AS issues,
+  TIMESTAMP '2026-07-01 00:00:00' AS checked_at
+FROM (SELECT count(*) AS total, {" + ".join(f"count({c})" for c in cols)} AS filled,
+             (SELECT count(*) FROM (SELECT DISTINCT {_KEY[feed]} FROM {table})) AS n_keys,
+             {", ".join(f"{e} AS o{i}" for i, e in enumerate(outs))},
+             {", ".join(f"{e} AS b{i}" for i, e in enumerate(bads))}{fut}
+      FROM {table})"""
+
+
+BATCH_QUALITY_REPORT_SQL = f"""WITH {_clean_ctes('orders')}, {_clean_ctes('sales')}, {_clean_ctes('stocks')},
+{_COST_REF_CTE}, {_costed('orders')}, {_costed('sales')},
+batch_verdict AS (
+  SELECT list_filter([
+    CASE WHEN s.n > 0 AND s.span IS NOT NULL AND s.span < 7 THEN 'short_span:' || s.span END,
+    CASE WHEN r.n = 0 THEN 'no_cost_reference'
+         WHEN s.n > 0 AND 100.0 * s.n_cost / s.n < 50 THEN 'low_cost_coverage' END],
+    lambda x: x IS NOT NULL) AS issues
+  FROM (SELECT count(*) AS n, count(cost_price) AS n_cost,
+               CAST((epoch_us(max(date)) - epoch_us(min(date))) // 86400000000 AS BIGINT) AS span
+        FROM sales_costed) s,
+       (SELECT count(*) AS n FROM cost_ref) r)
+{" UNION ALL ".join(_batch_row(f) for f in _BATCH)}
+UNION ALL
+SELECT 'analytics_readiness', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, len(issues) = 0, NULL, issues,
+       TIMESTAMP '2026-07-01 00:00:00'
+FROM batch_verdict"""
+
+ORACLE_SQL["quality_report"] = BATCH_QUALITY_REPORT_SQL
+
+
+def _changed_cte(feed: str) -> str:
+    return f"""{feed}_changed AS (
+  SELECT * FROM (
+    SELECT record_id, fetched_at, payload,
+           CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                THEN {_ts(_j('lastChangeDate'))} END AS lcd
+    FROM {_TABLE[feed]})
+  WHERE lcd IS NULL OR lcd >= TIMESTAMP '2026-06-01 00:00:00')"""
+
+
+CURSOR_RUN_SQL = "WITH " + ",\n".join(
+    _changed_cte(f) + ",\n" + _clean_ctes(f, f"{f}_changed") for f in _TABLE) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feed, TIMESTAMP '2026-06-01 00:00:00' AS since,
+  coalesce((SELECT max(lcd) FROM {f}_changed), TIMESTAMP '2026-06-01 00:00:00') AS next_cursor,
+  (SELECT count(*) FROM {f}_changed) AS rows_extracted, (SELECT count(*) FROM {f}_latest) AS rows_staged"""
+    for f in _TABLE)
+
+ORACLE_SQL["incremental_run"] = CURSOR_RUN_SQL
