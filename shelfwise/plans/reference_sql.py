@@ -658,3 +658,13 @@ CURSOR_RUN_SQL = "WITH " + ",\n".join(
     for f in _TABLE)
 
 ORACLE_SQL["incremental_run"] = CURSOR_RUN_SQL
+
+# The top-level keys of the sales payloads in these tables, in payload order.
+_SALES_KEYS = ["date", "lastChangeDate", "warehouseName", "supplierArticle", "nmId", "barcode", "totalPrice",
+               "discountPercent", "quantity", "spp", "finishedPrice", "priceWithDisc", "forPay", "incomeID",
+               "gNumber", "saleID", "srid"]
+
+SALES_AS_COLUMNS_SQL = f"""WITH {_valid_ctes('sales')}
+SELECT record_id, {", ".join(f"{_j(k)} AS {k}" for k in _SALES_KEYS)} FROM sales_valid"""
+
+ORACLE_SQL["parse_records"] = SALES_AS_COLUMNS_SQL
