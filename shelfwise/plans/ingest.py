@@ -15,7 +15,9 @@ from shelfwise.operators.validate import structure_quarantine as quarantine_reco
 from shelfwise.operators.validate import validate_structure
 from shelfwise.plans import inputs, params
 from shelfwise.plans.preprocess import CHANGE_TIME, select_changed
+from shelfwise.sources import layers
 from shelfwise.sources.tables import spread_small_input
+from shelfwise.sources.workspace import new_workspace
 from shelfwise.specs import FEEDS, ORDERS, SALES, STOCKS
 
 
@@ -28,9 +30,16 @@ def valid_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def structure_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records failing validation with the reason and the missing required keys."""
-    return inputs.union_all([quarantine_records(inputs.feed(spark, base_dir, n), FEEDS[n])
-                             for n in inputs.FEED_NAMES])
+    """Records failing validation with the reason and the missing required keys, written to
+    the structure quarantine table and read back from it."""
+    root = new_workspace(spark, "structure_quarantine")
+    schema = None
+    for n in inputs.FEED_NAMES:
+        rejects = quarantine_records(inputs.feed(spark, base_dir, n), FEEDS[n])
+        schema = rejects.schema
+        layers.quarantine(rejects, root, "structure", params.LOADED_AT)
+    return layers.read_quarantine(spark, root, "structure", schema).select(
+        "feed", "record_id", "payload", "reason", "missing")
 
 
 def _valid(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
@@ -69,14 +78,17 @@ def sales_within_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bounds_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per (order or sales record, failed bound rule) with the offending value."""
-    frames = []
+    """One row per (order or sales record, failed bound rule) with the offending value, written
+    to the bounds quarantine table and read back from it."""
+    root = new_workspace(spark, "bounds_quarantine")
     for name in ("orders", "sales"):
         rules = C.present_keys(_valid(spark, base_dir, name, spread=False), FEEDS[name].bound_rules)
         valid = _valid(spark, base_dir, name)
         parsed = C.parse_records(valid, list(rules), literal_numbers=True)
-        frames.append(C.bound_failures(parsed, rules).select(F.lit(name).alias("feed"), "record_id", "field", "value"))
-    return inputs.union_all(frames)
+        failures = C.bound_failures(parsed, rules).select(F.lit(name).alias("feed"), "record_id", "field", "value")
+        layers.quarantine(failures, root, "bounds", params.LOADED_AT)
+    schema = "feed string, record_id bigint, field string, value string"
+    return layers.read_quarantine(spark, root, "bounds", schema).select("feed", "record_id", "field", "value")
 
 
 def order_cancel_flags(spark: SparkSession, base_dir: str) -> DataFrame:

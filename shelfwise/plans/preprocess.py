@@ -1,8 +1,9 @@
 """The preprocessing job: extract, land raw, validate, clean, deduplicate, attach cost, stage.
 
 Per feed the plan is two writes: the raw landing of the extracted records and the staging
-append of the deduplicated rows.  Row counts at each step come from ``observe`` on those
-writes, so counting costs no extra pass.  One load time stamps the whole run.  A run
+append of the deduplicated rows.  Counts of landed and staged rows are read from the
+committed loads; the counts between them come from ``observe`` on the staging write, so
+counting costs no extra pass over the feed.  One load time stamps the whole run.  A run
 started again with the same load time skips the writes whose load partition is already
 committed, and since every write replaces its own load partition, a write that was cut off
 halfway is simply redone.  Cursors are stored only after all staging writes.
@@ -98,33 +99,36 @@ def run_feed(
         rules = present_keys(validate_structure(select_changed(records, since), spec), spec.bound_rules)
     extracted = select_changed(spread_small_input(records), since)
 
-    n_extracted, cursor = None, None
+    cursor = None
     # The next cursor is only tracked for a cursor-driven run; a full run skips that parse.
     cursor_expr = F.max(CHANGE_TIME) if since is not None else F.lit(None).cast("timestamp")
     if do_raw:
         obs = Observation(f"extract_{spec.name}")
-        layers.land_raw(
-            extracted.observe(obs, F.count(F.lit(1)).alias("n"), cursor_expr.alias("cursor")),
-            root, spec.name, loaded_at)
-        n_extracted, cursor = obs.get["n"], obs.get["cursor"]
+        layers.land_raw(extracted.observe(obs, cursor_expr.alias("cursor")), root, spec.name, loaded_at)
+        cursor = obs.get["cursor"]
 
-    n_valid = n_clean = n_staged = None
+    # Step counts between the writes come from metrics gathered while writing; the counts of
+    # what was landed and staged are read from the committed loads, which stay exact even
+    # when stages were re-run after a lost executor.
+    n_valid = n_clean = None
     if do_stage:
         valid = validate_structure(extracted, spec)
-        obs_v, obs_c, obs_s = (Observation(f"{s}_{spec.name}") for s in ("valid", "clean", "staged"))
+        obs_v, obs_c = (Observation(f"{s}_{spec.name}") for s in ("valid", "clean"))
         valid = valid.observe(obs_v, F.count(F.lit(1)).alias("n"))
         clean = clean_feed(valid, spec, rules, validated=True).observe(obs_c, F.count(F.lit(1)).alias("n"))
-        rows = staged_rows(clean, spec, reference).observe(obs_s, F.count(F.lit(1)).alias("n"))
+        rows = staged_rows(clean, spec, reference)
         rows = rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
         layers.stage(rows, root, spec.name, loaded_at)
-        n_valid, n_clean, n_staged = obs_v.get["n"], obs_c.get["n"], obs_s.get["n"]
-
-    if n_extracted is None:
-        agg = extracted.agg(F.count(F.lit(1)).alias("n"), cursor_expr.alias("cursor")).first()
-        n_extracted, cursor = agg["n"], agg["cursor"]
-    if n_staged is None and "stage" in stages:
-        n_staged = layers.read_staging(spark, root, spec.name, loaded_at).count()
-    return FeedRun(spec.name, since, n_extracted, n_valid, n_clean, n_staged or 0,
+        n_valid, n_clean = obs_v.get["n"], obs_c.get["n"]
+
+    if "raw" in stages:
+        n_extracted = layers.committed_rows(spark, root, layers.RAW, spec.name, loaded_at)
+    else:
+        n_extracted = extracted.count()
+    if since is not None and cursor is None:
+        cursor = extracted.agg(cursor_expr.alias("cursor")).first()["cursor"]
+    n_staged = layers.committed_rows(spark, root, layers.STAGING, spec.name, loaded_at) if "stage" in stages else 0
+    return FeedRun(spec.name, since, n_extracted, n_valid, n_clean, n_staged,
                    cursor if cursor is not None else since)
 
 

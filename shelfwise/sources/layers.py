@@ -15,10 +15,11 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 RAW = "raw"
 STAGING = "stg"
+QUARANTINE = "quarantine"
 CURSORS = "_cursors"
 QUALITY_LOG = "quality_log"
 
@@ -117,19 +118,49 @@ def read_cursors(spark: SparkSession, root: str) -> dict[str, datetime]:
     return {r["feed"]: r["cursor"] for r in df.collect()}
 
 
+# --------------------------------------------------------------------------- quarantine
+
+def quarantine(rejects: DataFrame, root: str, kind: str, loaded_at: datetime) -> None:
+    """Set rejected records aside in ``quarantine/<kind>``, one partition per feed and load."""
+    out = rejects.withColumn("load_id", F.lit(load_id(loaded_at)))
+    _overwrite_partitions(out, os.path.join(root, QUARANTINE, kind), ["feed", "load_id"])
+
+
+def read_quarantine(spark: SparkSession, root: str, kind: str, schema: StructType) -> DataFrame:
+    """The quarantine table; empty with ``schema`` when nothing was ever set aside."""
+    df = _read_if_exists(spark, os.path.join(root, QUARANTINE, kind))
+    return spark.createDataFrame([], schema) if df is None else df.drop("load_id")
+
+
 # --------------------------------------------------------------------------- commits
 
+def _raw_load_path(root: str, source_type: str, loaded_at: datetime) -> str:
+    return os.path.join(root, RAW, f"source_type={source_type}", f"load_id={load_id(loaded_at)}")
+
+
+def _staging_load_path(root: str, feed: str, loaded_at: datetime) -> str:
+    return os.path.join(staging_path(root, feed), f"load_id={load_id(loaded_at)}")
+
+
 def raw_load_committed(spark: SparkSession, root: str, source_type: str, loaded_at: datetime) -> bool:
     """Whether this load of a feed is in the raw layer.  A partition appears only when its
     write commits, so a cut-off write leaves no trace and counts as not done."""
-    path = os.path.join(root, RAW, f"source_type={source_type}", f"load_id={load_id(loaded_at)}")
-    return _read_if_exists(spark, path) is not None
+    return _read_if_exists(spark, _raw_load_path(root, source_type, loaded_at)) is not None
 
 
 def staging_load_committed(spark: SparkSession, root: str, feed: str, loaded_at: datetime) -> bool:
     """Whether this load of a feed is in its staging table (see :func:`raw_load_committed`)."""
-    path = os.path.join(staging_path(root, feed), f"load_id={load_id(loaded_at)}")
-    return _read_if_exists(spark, path) is not None
+    return _read_if_exists(spark, _staging_load_path(root, feed, loaded_at)) is not None
+
+
+def committed_rows(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime) -> int:
+    """Rows of one committed load ('raw' or 'stg'), counted from the written files; 0 when the
+    load wrote nothing.  Unlike metrics gathered while writing, this count stays exact when
+    tasks or stages were re-run after a lost executor."""
+    path = (_raw_load_path(root, feed, loaded_at) if layer == RAW
+            else _staging_load_path(root, feed, loaded_at))
+    df = _read_if_exists(spark, path)
+    return 0 if df is None else df.count()
 
 
 # --------------------------------------------------------------------------- quality log
