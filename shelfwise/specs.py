@@ -1,4 +1,4 @@
-"""Feed contracts: what each feed must carry, how it is typed, bounded and keyed.
+"""Feed specifications: what each feed must carry, how it is typed, bounded and keyed.
 
 The generic operators take a :class:`FeedSpec`; ORDERS, SALES and STOCKS are the presets for
 the marketplace's three feeds.  Required keys are checked on the raw payload (a key holding
