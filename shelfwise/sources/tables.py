@@ -24,16 +24,26 @@ def utc_timestamps(df: DataFrame) -> DataFrame:
     return df.withColumns({c: ntz_as_utc(F.col(c)) for c in ntz}) if ntz else df
 
 
+# Inputs read in fewer splits than this (each at most spark.sql.files.maxPartitionBytes) count
+# as small; spreading them shuffles a few GB at most.
+SMALL_INPUT_SPLITS = 64
+SPREAD_PARTITIONS = 1024
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the session's parallelism over all cores.
+    """Spread a small input, read in fewer splits than there are cores, over all cores.
 
     A small table stored as one row group is read by one task, which would then parse every
-    payload alone.  Large inputs already arrive in thousands of splits and are left as they
-    are, so this never adds a shuffle of big data.  The round-robin repartition is sorted
-    first (Spark's default), so a recomputed partition gets the same rows.
+    payload alone.  Only inputs of fewer than ``SMALL_INPUT_SPLITS`` splits are spread, so
+    the extra shuffle is bounded whatever the cluster size; large inputs keep their splits.
+    The round-robin repartition is sorted first (Spark's default), so a recomputed partition
+    gets the same rows.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits < min(cores, SMALL_INPUT_SPLITS):
+        return df.repartition(min(cores, SPREAD_PARTITIONS))
+    return df
 
 
 def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
