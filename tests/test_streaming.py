@@ -76,3 +76,30 @@ def test_stream_reject_counts_only_grow_and_end_at_the_batch_counts(spark, landi
 
     batch = {(r.feed, r.reason): r.n for r in feed_reject_counts(spark, src).collect() if r.reason != "duplicate"}
     assert final == batch
+
+
+def test_partially_committed_batch_replays_to_the_same_table(spark):
+    from datetime import datetime
+
+    from shelfwise.streaming.current_tables import key_bucket, read_current_state, upsert_current
+
+    schema = "record_id bigint, nmId string, warehouseName string, quantity bigint, lastChangeDate timestamp"
+    first = spark.createDataFrame(
+        [(i, f"p{i}", "w", i, datetime(2026, 1, 1)) for i in range(40)], schema)
+    second = spark.createDataFrame(
+        [(100 + i, f"p{i}", "w", 1000 + i, datetime(2026, 1, 2)) for i in range(0, 40, 3)], schema)
+    keys = ("nmId", "warehouseName")
+    clean, crashed = _tmp(), _tmp()
+    for table in (clean, crashed):
+        upsert_current(spark, first, table, keys, buckets=4, batch_id=0)
+    upsert_current(spark, second, clean, keys, buckets=4, batch_id=1)
+    # A crash while batch 1 committed: only the rows of one bucket made it.
+    partial = second.where(key_bucket(keys, 4) == 0)
+    upsert_current(spark, partial, crashed, keys, buckets=4, batch_id=1)
+    mid = {r.nmId: r.quantity for r in read_current_state(spark, crashed).collect()}
+    assert len(mid) == 40  # every bucket still holds a complete version
+    # The replayed batch (same id) and a second replay both end at the uninterrupted result.
+    for _ in range(2):
+        upsert_current(spark, second, crashed, keys, buckets=4, batch_id=1)
+    expected = sorted(map(tuple, read_current_state(spark, clean).select(*first.columns).collect()))
+    assert sorted(map(tuple, read_current_state(spark, crashed).select(*first.columns).collect())) == expected
