@@ -7,6 +7,7 @@ outputs below are assembled from those few figures.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,10 @@ def _staged_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def _profiles(tables: dict[str, DataFrame], now: datetime | None = params.CHECKED_AT,
               with_keys: bool = True) -> dict[str, Q.SourceProfile]:
-    return {n: Q.profile_source(df, FEEDS[n], now, with_keys) for n, df in tables.items()}
+    """Profile the sources side by side (one aggregate job each, submitted concurrently)."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {n: pool.submit(Q.profile_source, df, FEEDS[n], now, with_keys) for n, df in tables.items()}
+        return {n: f.result() for n, f in futures.items()}
 
 
 def completeness(spark: SparkSession, base_dir: str) -> DataFrame:

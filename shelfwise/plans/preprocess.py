@@ -11,6 +11,7 @@ halfway is simply redone.  Cursors are stored only after all staging writes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -148,14 +149,18 @@ def run_preprocessing(
     ``only``: restrict to some feeds (the others are left for a later run of the same load).
     ``rules``: fixed bounds rules per feed (see :func:`run_feed`); absent feeds discover theirs.
     """
-    runs = []
-    for name in ("orders", "sales", "stocks"):
-        if name not in feeds or (only is not None and name not in only):
-            continue
+    names = [n for n in ("orders", "sales", "stocks")
+             if n in feeds and (only is None or n in only)]
+
+    def one(name: str) -> FeedRun:
         feed_since = since.get(name) if isinstance(since, dict) else since
-        runs.append(run_feed(spark, feeds[name], FEEDS[name], reference, root, loaded_at, feed_since,
-                             rules=(rules or {}).get(name)))
-    return runs
+        return run_feed(spark, feeds[name], FEEDS[name], reference, root, loaded_at, feed_since,
+                        rules=(rules or {}).get(name))
+
+    # The feeds are independent: their jobs are submitted side by side, so one feed's small
+    # jobs and single-task stages overlap with another's.
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return list(pool.map(one, names))
 
 
 def incremental_run(
