@@ -160,9 +160,8 @@ def _report(spark: SparkSession, tables: dict[str, DataFrame], reference_rows: i
 def batch_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality report over freshly prepared batches of the three feeds."""
     reference = inputs.reference_or_none(spark, base_dir)
-    tables = {n: prepare_feed(inputs.feed(spark, base_dir, n), FEEDS[n],
-                              reference if FEEDS[n].costed else None)
-              for n in inputs.FEED_NAMES}
+    tables = inputs.per_feed(lambda n: prepare_feed(inputs.feed(spark, base_dir, n), FEEDS[n],
+                                                    reference if FEEDS[n].costed else None))
     rows = _report(spark, tables, None if reference is None else reference.count())
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 

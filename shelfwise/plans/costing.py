@@ -55,9 +55,10 @@ def _prepared(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def staged_cost_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the order and sales batches and how many carry a unit cost."""
+    prepared = inputs.per_feed(lambda name: _prepared(spark, base_dir, name), ("orders", "sales"))
     frames = []
     for name in ("orders", "sales"):
-        rows = _prepared(spark, base_dir, name)
+        rows = prepared[name]
         has_cost = F.col("cost_price").isNotNull() & ~F.isnan("cost_price")
         frames.append(rows.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(has_cost).alias("n_with_cost"))
                       .select(F.lit(name).alias("feed"), "n_rows", "n_with_cost"))

@@ -33,12 +33,9 @@ def structure_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records failing validation with the reason and the missing required keys, written to
     the structure quarantine table and read back from it."""
     root = new_workspace(spark, "structure_quarantine")
-    schema = None
-    for n in inputs.FEED_NAMES:
-        rejects = quarantine_records(inputs.feed(spark, base_dir, n), FEEDS[n])
-        schema = rejects.schema
-        layers.quarantine(rejects, root, "structure", params.LOADED_AT)
-    return layers.read_quarantine(spark, root, "structure", schema).select(
+    rejects = {n: quarantine_records(inputs.feed(spark, base_dir, n), FEEDS[n]) for n in inputs.FEED_NAMES}
+    inputs.per_feed(lambda n: layers.quarantine(rejects[n], root, "structure", params.LOADED_AT))
+    return layers.read_quarantine(spark, root, "structure", rejects["orders"].schema).select(
         "feed", "record_id", "payload", "reason", "missing")
 
 
@@ -81,12 +78,15 @@ def bounds_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (order or sales record, failed bound rule) with the offending value, written
     to the bounds quarantine table and read back from it."""
     root = new_workspace(spark, "bounds_quarantine")
-    for name in ("orders", "sales"):
+
+    def set_aside(name: str) -> None:
         rules = C.present_keys(_valid(spark, base_dir, name, spread=False), FEEDS[name].bound_rules)
         valid = _valid(spark, base_dir, name)
         parsed = C.parse_records(valid, list(rules), literal_numbers=True)
         failures = C.bound_failures(parsed, rules).select(F.lit(name).alias("feed"), "record_id", "field", "value")
         layers.quarantine(failures, root, "bounds", params.LOADED_AT)
+
+    inputs.per_feed(set_aside, ("orders", "sales"))
     schema = "feed string, record_id bigint, field string, value string"
     return layers.read_quarantine(spark, root, "bounds", schema).select("feed", "record_id", "field", "value")
 
@@ -127,12 +127,13 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records each feed loses to structure, to each bound and to deduplication."""
-    frames = []
-    for n in inputs.FEED_NAMES:
+    def counts(n: str) -> DataFrame:
         records = inputs.feed(spark, base_dir, n)
         rules = C.present_keys(validate_structure(records, FEEDS[n]), FEEDS[n].bound_rules)
-        frames.append(feed_metrics.reject_counts(spread_small_input(records), FEEDS[n], rules))
-    return inputs.union_all(frames)
+        return feed_metrics.reject_counts(spread_small_input(records), FEEDS[n], rules)
+
+    frames = inputs.per_feed(counts)
+    return inputs.union_all([frames[n] for n in inputs.FEED_NAMES])
 
 
 def changed_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from shelfwise.session import configure
 from shelfwise.sources.tables import read_cost_sheet, read_feed, read_staged
 
 FEED_NAMES = ("orders", "sales", "stocks")
+T = TypeVar("T")
 
 
 def feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -43,5 +47,14 @@ def staged(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_staged(spark, base_dir, name)
 
 
+def per_feed(fn: Callable[[str], T], names: Iterable[str] = FEED_NAMES) -> dict[str, T]:
+    """Apply ``fn`` to each feed name side by side (Spark runs jobs from several threads), for
+    steps such as writes or rule probes that are independent per feed."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = {n: pool.submit(fn, n) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -99,8 +99,8 @@ def resumed_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def landed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fetched record appended to the raw layer with its feed and the load time."""
     root = new_workspace(spark, "raw_append")
-    for name, records in inputs.feeds(spark, base_dir).items():
-        layers.land_raw(records, root, name, params.LOADED_AT)
+    feeds = inputs.feeds(spark, base_dir)
+    inputs.per_feed(lambda name: layers.land_raw(feeds[name], root, name, params.LOADED_AT))
     return layers.read_raw(spark, root, loaded_at=params.LOADED_AT).select(
         "source_type", "record_id", "loaded_at", "payload")
 
@@ -108,13 +108,14 @@ def landed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def rebuilt_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged rows of all feeds rebuilt from the raw layer alone (plus the cost sheet)."""
     root = new_workspace(spark, "reprocess_from_raw")
-    for name, records in inputs.feeds(spark, base_dir).items():
-        layers.land_raw(records, root, name, params.LOADED_AT)
+    feeds = inputs.feeds(spark, base_dir)
+    inputs.per_feed(lambda name: layers.land_raw(feeds[name], root, name, params.LOADED_AT))
     reference = inputs.reference_or_none(spark, base_dir)
+    prepared = inputs.per_feed(lambda name: prepare_feed(
+        layers.read_raw(spark, root, source_type=name), FEEDS[name], reference if FEEDS[name].costed else None))
     frames = []
     for name in inputs.FEED_NAMES:
-        raw = layers.read_raw(spark, root, source_type=name)
-        rows = prepare_feed(raw, FEEDS[name], reference if FEEDS[name].costed else None)
+        rows = prepared[name]
         frames.append(rows.select(
             F.lit(name).alias("source_type"),
             (F.col("srid") if "srid" in rows.columns else F.lit(None).cast("string")).alias("srid"),
