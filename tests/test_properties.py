@@ -96,3 +96,24 @@ def test_uniqueness_after_dedup_is_one(spark, sf001):
     rows = dedup_latest(clean_feed(inputs.feed(spark, sf001, "sales"), SALES), SALES.business_key)
     p = Q.profile_source(rows, SALES, None)
     assert p.k_uniqueness == 1.0 and 0.0 <= p.k_completeness <= 1.0
+
+
+_rows = st.lists(st.tuples(
+    st.sampled_from(["a", "b", None]), st.sampled_from(["1", "2", None]),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(_rows)
+def test_dedup_matches_brute_force(spark, rows):
+    data = [(i, k1, k2, None if v is None else datetime(2026, 1, 1) + timedelta(days=v))
+            for i, (k1, k2, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "record_id bigint, k1 string, k2 string, lastChangeDate timestamp")
+    best = {}
+    for rid, k1, k2, v in data:
+        rank = (v is not None, v or datetime.min, -rid)
+        if (k1, k2) not in best or rank > best[(k1, k2)][0]:
+            best[(k1, k2)] = (rank, rid)
+    got = sorted(r.record_id for r in dedup_latest(df, ["k1", "k2"]).collect())
+    assert got == sorted(rid for _, rid in best.values())
