@@ -143,7 +143,7 @@ def run_preprocessing(
     only: tuple[str, ...] | None = None,
     rules: dict[str, tuple[str, ...]] | None = None,
 ) -> list[FeedRun]:
-    """Run the feeds in order (orders, sales, stocks) with one load time.
+    """Run the feeds (orders, sales, stocks) with one load time; results come in that order.
 
     ``since``: one cursor for all feeds or one per feed; None takes every record.
     ``only``: restrict to some feeds (the others are left for a later run of the same load).
