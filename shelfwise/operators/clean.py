@@ -53,22 +53,30 @@ def discover_keys(valid: DataFrame) -> list[str]:
     return [r["key"] for r in sorted(rows, key=lambda r: (r["pos"], -r["n"], r["key"]))]
 
 
-def present_keys(valid: DataFrame, candidates: Iterable[str]) -> list[str]:
+def present_keys(valid: DataFrame, candidates: Iterable[str], first_records: int = 200) -> list[str]:
     """Which of the candidate keys at least one record carries.
 
-    Each probe stops at the first hit (``isEmpty`` scans partitions incrementally), and a cheap substring test on the raw
-    payload guards the parse, so a key that is everywhere costs a few rows and a key that is
-    nowhere costs one scan without JSON parsing.
+    The key sets of the first ``first_records`` records (a bounded, incrementally scanned
+    ``limit``) settle every key that is common.  Each remaining key gets a probe that stops at
+    its first hit, behind a substring test on the raw payload, so a key that is nowhere costs
+    one scan of the payload text without JSON parsing.
     """
-    found = []
+    candidates = list(candidates)
+    parsed = with_payload_map(valid)
+    seen: set[str] = set()
+    for row in parsed.select(F.map_keys(PAYLOAD_MAP).alias("k")).limit(first_records).collect():
+        seen.update(row["k"] or [])
+    found = [k for k in candidates if k in seen]
     for k in candidates:
+        if k in seen:
+            continue
         probe = valid
         if "payload" in valid.columns:
             probe = probe.where(F.col("payload").contains(f'"{k}"'))
         probe = with_payload_map(probe).where(F.map_contains_key(F.col(PAYLOAD_MAP), F.lit(k)))
         if not probe.isEmpty():
             found.append(k)
-    return found
+    return [k for k in candidates if k in found]
 
 
 # --------------------------------------------------------------------------- normalize
