@@ -51,6 +51,7 @@ def test_running_the_same_load_again_writes_nothing_twice(spark, small):
     # Writing a load again replaces its partition instead of appending.
     run_feed(spark, feeds["sales"], SALES, ref, _root(), LOADED_AT)
     other = _root()
+    # A one-row batch made up for the test.
     for _ in range(2):
         layers.stage(spark.createDataFrame([(1, "a")], "record_id bigint, srid string"), other, "sales", LOADED_AT)
     assert layers.read_staging(spark, other, "sales").count() == 1
@@ -88,6 +89,7 @@ def test_incremental_runs_advance_and_reuse_cursors(spark, small):
 
 
 def test_upsert_is_idempotent_and_keeps_one_row_per_key(spark):
+    # The sales rows below are made up for the test.
     def ts(d):
         return datetime(2026, 1, d)
 

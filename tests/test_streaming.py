@@ -83,6 +83,7 @@ def test_partially_committed_batch_replays_to_the_same_table(spark):
 
     from shelfwise.streaming.current_tables import key_bucket, read_current_state, upsert_current
 
+    # Stock rows made up for the test.
     schema = "record_id bigint, nmId string, warehouseName string, quantity bigint, lastChangeDate timestamp"
     first = spark.createDataFrame(
         [(i, f"p{i}", "w", i, datetime(2026, 1, 1)) for i in range(40)], schema)
