@@ -25,8 +25,13 @@ DEFAULT_SALT_BUCKETS = 16
 
 
 def join_intervals(reference: DataFrame) -> DataFrame:
-    """One interval per (product, start date): ``[valid_from, valid_to)`` and ``is_last``."""
-    versions = reference.groupBy("nm_id", "valid_from").agg(F.max("cost_price").alias("cost_price"))
+    """One interval per (product, start date): ``[valid_from, valid_to)`` and ``is_last``.
+
+    Partitioning by product once serves both the tie reduction and the window, so the
+    reference is shuffled a single time.
+    """
+    versions = (reference.repartition("nm_id")
+                .groupBy("nm_id", "valid_from").agg(F.max("cost_price").alias("cost_price")))
     ordered = Window.partitionBy("nm_id").orderBy(F.col("valid_from").asc_nulls_last())
     return versions.select(
         F.col("nm_id").alias("_ref_nm_id"),
