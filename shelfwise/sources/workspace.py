@@ -7,7 +7,6 @@ which is also registered as its checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,9 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder for one run of a job."""
+    """A fresh, unique path for one run of a job; Spark makes the folder when it writes there."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "shelfwise", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/shelfwise/{name}-{uuid.uuid4().hex[:12]}"
