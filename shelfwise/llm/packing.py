@@ -13,6 +13,7 @@ import os
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,10 @@ from shelfwise.llm.numbering import number_within
 CAPACITY = 4096
 END_ID = 1
 #: Texts between spaces whose token ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+MARKS = ".,;:!?"
+#: Byte-level vocabularies write the bytes without a visible sign as the characters from 256 on.
+BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 TEXTS_AT_ONCE = 64
 
 
@@ -32,8 +36,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """``doc_id, piece, start, ids``: every document's token ids, cut into pieces of ``capacity``.
 
     ``ids`` are little-endian unsigned 32-bit integers; ``end_id`` closes each document, so that a
-    null or empty text has one token.  Spaces and line ends always part tokens with this kind of
-    tokenizer (white space is dropped), so what stands between them is encoded once and remembered.
+    null or empty text has one token.  The tokenizer has to be one that lower-cases, drops white space
+    and encodes each word by itself; then what stands between spaces is encoded once and remembered.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -43,6 +47,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         from tokenizers import Tokenizer
 
         tokenizer, known = Tokenizer.from_str(model.value), {}
+
+        def encode(new: set[str]) -> None:
+            """Remember the ids of ``new`` texts; a word's ids don't depend on marks that follow it."""
+            parts = {text: text.rstrip(MARKS) for text in new}
+            parts = {text: word if word[-1:].isalpha() else text for text, word in parts.items()}
+            needed = {p for text, word in parts.items() for p in (word, text[len(word):]) if p not in known}
+            plain = {p for p in needed if p.isalpha() and "Σ" not in p}  # its lower case depends on what follows
+            for word in plain:
+                low = word.lower() if word.isascii() else normalize("NFC", word).lower().encode().decode("latin-1").translate(BYTE_SIGNS)
+                known[word] = np.array([t.id for t in tokenizer.model.tokenize(low)], "<u4").tobytes()
+            rest = list(needed - plain)
+            for part, code in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+                known[part] = np.array(code.ids, "<u4").tobytes()
+            for text, word in parts.items():
+                known[text] = known[word] + known[text[len(word):]] if word != text else known[word]
+
         end = np.array([end_id], "<u4").tobytes()
         for frame in frames:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
@@ -50,9 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                 split = [(text or "").replace("\n", " ").split(" ") for text in part["text"]]
                 if len(known) > REMEMBERED:
                     known.clear()
-                new = list({chunk for chunks in split for chunk in chunks if chunk not in known})
-                for chunk, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[chunk] = np.array(code.ids, "<u4").tobytes()
+                encode({chunk for chunks in split for chunk in chunks if chunk not in known})
                 rows = []
                 for doc_id, chunks in zip(part["doc_id"], split, strict=True):
                     ids = b"".join([known[c] for c in chunks]) + end

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import saved
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 BUCKETS = 4096
 CHUNK = 4096
@@ -121,7 +123,8 @@ def score_quality(docs: DataFrame, per_class: int = TEXTS_PER_CLASS, threshold:
     """
     docs = docs.drop("weak_label", "quality", "kept")
     pattern = F.array(*heuristic_votes(F.col("text")).values())
-    voted = docs.where("length(text) > 0").select("text", pattern.alias("votes"))
+    written = docs.where("length(text) > 0").select("text", F.xxhash64("text").alias("key"))
+    voted = saved(written.select("key", pattern.alias("votes")), "votes")
     counted = voted.groupBy("votes").count().toPandas()  # at most 3 to the power of the heuristics' number
     if counted.empty:
         return docs.withColumns({"weak_label": F.lit(0.0), "quality": F.lit(0.0), "kept": F.lit(False)})
@@ -133,12 +136,13 @@ def score_quality(docs: DataFrame, per_class: int = TEXTS_PER_CLASS, threshold:
     def posterior(votes: Column) -> Column:
         return F.element_at(label, F.array_join(votes.cast("array<string>"), ","))
 
-    by_hash = F.xxhash64("text")
-    start = F.pmod(by_hash, F.greatest(F.length("text") - CHUNK, F.lit(1))).cast("int") + 1
-    sample = (voted.select(posterior(F.col("votes")).alias("good"), by_hash.alias("order"),
-                           F.substring(F.col("text"), start, F.lit(CHUNK)).alias("text"))
-              .withColumn("n", F.row_number().over(Window.partitionBy(F.col("good") >= 0.5).orderBy("order")))
-              .where(F.col("n") <= per_class).orderBy("n", "order").toPandas())
+    chosen = (voted.select("key", posterior(F.col("votes")).alias("good")).distinct()
+              .withColumn("n", F.row_number().over(Window.partitionBy(F.col("good") >= 0.5).orderBy("key")))
+              .where(F.col("n") <= per_class).drop("n"))
+    start = F.pmod("key", F.greatest(F.length("text") - CHUNK, F.lit(1))).cast("int") + 1
+    sample = (written.join(F.broadcast(chosen), "key")
+              .groupBy("key").agg(F.first("good").alias("good"), F.first(F.substring(F.col("text"), start, F.lit(CHUNK))).alias("text"))
+              .orderBy("key").toPandas())
     one_class = (sample["good"] >= 0.5).nunique() < 2
     scorer = None if one_class else fit_scorer(sample["text"].tolist(), sample["good"].to_numpy("f4"))
 

@@ -86,7 +86,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, learned from heuristics that vote."""
-    return quality.score_quality(read_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+    return quality.score_quality(read_table(spark, sf_dir, "documents")).select("doc_id", "quality", "kept")
 
 
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
