@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType, DataT
 
 # Accepted shape: yyyy-MM-dd, optionally 'T' or one space and HH:mm:ss with up to six
 # fraction digits, optionally followed by 'Z' or an offset +HH:MM / -HH:MM.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Years outside this range are treated as sentinels (for example 0001-01-01) and give null.
 MIN_YEAR = 1678

@@ -10,14 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 
-_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# The parser ignores what follows a complete value.  As the first of exactly two elements of an
+# array, a payload has to be one complete value itself.
+_LAST = '{"last element": null}'
 
 
 def payload_map(payload: Column) -> Column:
     """Parse a JSON object to ``map<string,string>``; null when it is not an object."""
-    return F.from_json(payload, MapType(StringType(), StringType()), _STRICT)
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(f",{_LAST}]")),
+                       ArrayType(MapType(StringType(), StringType())), _STRICT)
+    # The transform names the parsed pair, so that it is parsed once.
+    return F.element_at(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), 1)
 
 
 # Spark writes doubles of 1e7 and above in scientific notation ('1.250253511E7') when it

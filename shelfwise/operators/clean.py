@@ -9,6 +9,7 @@ all, so a batch from an endpoint that never sends ``totalPrice`` is not emptied.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,30 +54,19 @@ def discover_keys(valid: DataFrame) -> list[str]:
     return [r["key"] for r in sorted(rows, key=lambda r: (r["pos"], -r["n"], r["key"]))]
 
 
-def present_keys(valid: DataFrame, candidates: Iterable[str], first_records: int = 200) -> list[str]:
-    """Which of the candidate keys at least one record carries.
+def present_keys(valid: DataFrame, candidates: Iterable[str]) -> list[str]:
+    """Which of the candidate keys at least one record carries, whatever the records' order.
 
-    The key sets of the first ``first_records`` records (a bounded, incrementally scanned
-    ``limit``) settle every key that is common.  Each remaining key gets a probe that stops at
-    its first hit, behind a substring test on the raw payload, so a key that is nowhere costs
-    one scan of the payload text without JSON parsing.
+    One record with all keys settles the question, and the search stops there.  Only if there is
+    none does one aggregate look at every record, for all keys together.
     """
     candidates = list(candidates)
+    has = {k: F.map_contains_key(F.col(PAYLOAD_MAP), F.lit(k)) for k in candidates}
     parsed = with_payload_map(valid)
-    seen: set[str] = set()
-    for row in parsed.select(F.map_keys(PAYLOAD_MAP).alias("k")).limit(first_records).collect():
-        seen.update(row["k"] or [])
-    found = [k for k in candidates if k in seen]
-    for k in candidates:
-        if k in seen:
-            continue
-        probe = valid
-        if "payload" in valid.columns:
-            probe = probe.where(F.col("payload").contains(f'"{k}"'))
-        probe = with_payload_map(probe).where(F.map_contains_key(F.col(PAYLOAD_MAP), F.lit(k)))
-        if not probe.isEmpty():
-            found.append(k)
-    return [k for k in candidates if k in found]
+    if not candidates or not parsed.where(reduce(Column.__and__, has.values())).isEmpty():
+        return candidates
+    found = parsed.agg(*[F.bool_or(h).alias(k) for k, h in has.items()]).first()
+    return [k for k in candidates if found[k]]
 
 
 # --------------------------------------------------------------------------- normalize
@@ -129,7 +119,7 @@ def bound_failures(df: DataFrame, rules: Sequence[str], keep: Sequence[str] = ("
     failures = F.array_compact(F.array(*[
         F.when(~bound_ok(f), F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")))
         for f in rules
-    ]))
+    ]).cast("array<struct<field:string,value:string>>"))
     return df.select(*keep, F.explode(failures).alias("f")).select(*keep, "f.field", "f.value")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import inputs, params
 from shelfwise.plans.preprocess import (
-    FeedRun, incremental_run, prepare_feed, run_feed, run_preprocessing,
+    FeedRun, incremental_run, prepare_feed, run_feed, run_preprocessing, staged_table,
 )
 from shelfwise.sources import layers
 from shelfwise.sources.workspace import new_workspace
@@ -23,7 +23,7 @@ def _stage_one(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     reference = inputs.reference_or_none(spark, base_dir) if FEEDS[name].costed else None
     run_feed(spark, inputs.feed(spark, base_dir, name), FEEDS[name], reference, root,
              params.LOADED_AT, stages=("stage",))
-    return layers.read_staging(spark, root, name, params.LOADED_AT).select(*STAGED_COLUMNS[name])
+    return staged_table(spark, root, name, params.LOADED_AT).select(*STAGED_COLUMNS[name])
 
 
 def staged_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def written_rows(spark: SparkSession, root: str) -> DataFrame:
     frames = [layers.read_raw(spark, root, loaded_at=params.LOADED_AT).select(
         F.lit("raw").alias("target"), "record_id")]
     for name in inputs.FEED_NAMES:
-        frames.append(layers.read_staging(spark, root, name, params.LOADED_AT).select(
+        frames.append(staged_table(spark, root, name, params.LOADED_AT).select(
             F.lit(name).alias("target"), "record_id"))
     return inputs.union_all(frames)
 

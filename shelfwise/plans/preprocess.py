@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -63,6 +64,19 @@ def prepare_feed(records: DataFrame, spec: FeedSpec, reference: DataFrame | None
     return rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
 
 
+def staged_table(spark: SparkSession, root: str, feed: str, loaded_at: datetime) -> DataFrame:
+    """A load's staged rows; an empty table with their columns if the load staged none."""
+    try:
+        return layers.read_staging(spark, root, feed, loaded_at)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    records = spark.createDataFrame([], "record_id bigint, payload string")
+    costs = spark.createDataFrame([], "nm_id string, cost_price double, valid_from timestamp")
+    rows = staged_rows(clean_feed(records, FEEDS[feed], ()), FEEDS[feed], costs)
+    return rows.withColumn("stg_loaded_at", F.lit(loaded_at).cast(TimestampType()))
+
+
 @dataclass
 class FeedRun:
     feed: str
@@ -84,17 +98,18 @@ def run_feed(
     since: datetime | None = None,
     stages: tuple[str, ...] = ("raw", "stage"),
     rules: tuple[str, ...] | None = None,
+    run: str = "",
 ) -> FeedRun:
     """Run one feed: land its extracted records raw, then stage its cleaned rows.
 
     ``stages`` limits the run to some of the two writes.  Writes already committed for this
     load are not redone.  ``rules``: the bounds rules to apply; by default those whose field
-    some valid record of the batch carries.  Discovering them costs one scan of the payload
-    text (no parsing) for each field absent from the batch, so a deployment that knows what
-    an endpoint sends can pass the rules and skip it.
+    some valid record of the batch carries.  Discovering them costs one more pass over the
+    batch if no record carries all of them, so a deployment that knows what an endpoint sends
+    can pass the rules and skip it.  ``run`` tells loads with the same load time apart.
     """
-    do_raw = "raw" in stages and not layers.raw_load_committed(spark, root, spec.name, loaded_at)
-    do_stage = "stage" in stages and not layers.staging_load_committed(spark, root, spec.name, loaded_at)
+    do_raw = "raw" in stages and not layers.raw_load_committed(spark, root, spec.name, loaded_at, run)
+    do_stage = "stage" in stages and not layers.staging_load_committed(spark, root, spec.name, loaded_at, run)
     if do_stage and rules is None:
         # Probe the input as stored: each probe stops at its first hit.
         rules = present_keys(validate_structure(select_changed(records, since), spec), spec.bound_rules)
@@ -105,7 +120,7 @@ def run_feed(
     cursor_expr = F.max(CHANGE_TIME) if since is not None else F.lit(None).cast("timestamp")
     if do_raw:
         obs = Observation(f"extract_{spec.name}")
-        layers.land_raw(extracted.observe(obs, cursor_expr.alias("cursor")), root, spec.name, loaded_at)
+        layers.land_raw(extracted.observe(obs, cursor_expr.alias("cursor")), root, spec.name, loaded_at, run)
         cursor = obs.get["cursor"]
 
     # Step counts between the writes come from metrics gathered while writing; the counts of
@@ -119,16 +134,16 @@ def run_feed(
         clean = clean_feed(valid, spec, rules, validated=True).observe(obs_c, F.count(F.lit(1)).alias("n"))
         rows = staged_rows(clean, spec, reference)
         rows = rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
-        layers.stage(rows, root, spec.name, loaded_at)
+        layers.stage(rows, root, spec.name, loaded_at, run)
         n_valid, n_clean = obs_v.get["n"], obs_c.get["n"]
 
     if "raw" in stages:
-        n_extracted = layers.committed_rows(spark, root, layers.RAW, spec.name, loaded_at)
+        n_extracted = layers.committed_rows(spark, root, layers.RAW, spec.name, loaded_at, run)
     else:
         n_extracted = extracted.count()
     if since is not None and cursor is None:
         cursor = extracted.agg(cursor_expr.alias("cursor")).first()["cursor"]
-    n_staged = layers.committed_rows(spark, root, layers.STAGING, spec.name, loaded_at) if "stage" in stages else 0
+    n_staged = layers.committed_rows(spark, root, layers.STAGING, spec.name, loaded_at, run) if "stage" in stages else 0
     return FeedRun(spec.name, since, n_extracted, n_valid, n_clean, n_staged,
                    cursor if cursor is not None else since)
 
@@ -142,6 +157,7 @@ def run_preprocessing(
     since: datetime | None | dict[str, datetime | None] = None,
     only: tuple[str, ...] | None = None,
     rules: dict[str, tuple[str, ...]] | None = None,
+    run: str = "",
 ) -> list[FeedRun]:
     """Run the feeds (orders, sales, stocks) with one load time; results come in that order.
 
@@ -155,7 +171,7 @@ def run_preprocessing(
     def one(name: str) -> FeedRun:
         feed_since = since.get(name) if isinstance(since, dict) else since
         return run_feed(spark, feeds[name], FEEDS[name], reference, root, loaded_at, feed_since,
-                        rules=(rules or {}).get(name))
+                        rules=(rules or {}).get(name), run=run)
 
     # The feeds are independent: their jobs are submitted side by side, so one feed's small
     # jobs and single-task stages overlap with another's.
@@ -174,10 +190,12 @@ def incremental_run(
     """Preprocess what changed since each feed's stored cursor, then store the next cursors.
 
     Cursors are stored only after every feed is staged, so a run that stops earlier is
-    repeated from the old cursors.
+    repeated from the old cursors.  It then also keeps its number, finds what it had written and
+    does the rest; the next run has a new number and adds its own load, even at the same load time.
     """
+    run = layers.finished_runs(spark, root) + 1
     stored = layers.read_cursors(spark, root)
     since = {name: stored.get(name, initial_cursor) for name in feeds}
-    runs = run_preprocessing(spark, feeds, reference, root, loaded_at, since)
-    layers.store_cursors(spark, root, {r.feed: r.next_cursor for r in runs})
+    runs = run_preprocessing(spark, feeds, reference, root, loaded_at, since, run=str(run))
+    layers.store_cursors(spark, root, {r.feed: r.next_cursor for r in runs}, run)
     return runs

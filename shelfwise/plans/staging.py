@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -60,7 +62,7 @@ def appended_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     root = new_workspace(spark, "staging_append")
     layers.stage_existing(_parsed_dates(inputs.staged(spark, base_dir, "sales")), root, "sales")
-    layers.stage(_sales_batch(spark, base_dir), root, "sales", params.LOADED_AT)
+    layers.stage(_sales_batch(spark, base_dir), root, "sales", params.LOADED_AT, run=uuid.uuid4().hex)
     table = layers.read_staging(spark, root, "sales")
     return table.select(*[F.col(c) if c in table.columns else F.lit(None).alias(c) for c in SALES_TABLE_COLUMNS])
 
@@ -118,14 +120,13 @@ def load_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_key_uniqueness(spark: SparkSession, base_dir: str, lg_config_k: int = 16,
-                          buckets: int = 1024) -> DataFrame:
+                          buckets: int = 64) -> DataFrame:
     """Uniqueness estimated from an HLL sketch of the distinct keys (exact row count).
 
     Keys are hashed with a null marker per part, so null parts compare equal and
     ('a', null) differs from (null, 'a').  With ``lg_config_k`` 16 the relative standard
-    error is about 0.4%.  Sketches are merged in two levels: per hash bucket of the key
-    (disjoint key sets), then one union of ``buckets`` small sketches, so no single task
-    receives one sketch from every map task of a very large table.
+    error is about 0.4%.  Every task makes one sketch, and sketches are merged in two levels, so
+    that no task receives one from every other task of a very large table.
     """
     frames = []
     for n in inputs.FEED_NAMES:
@@ -135,7 +136,7 @@ def approx_key_uniqueness(spark: SparkSession, base_dir: str, lg_config_k: int =
         for k in keys:
             parts += [F.col(k), F.col(k).isNull()]
         h = F.xxhash64(*parts) if parts else F.lit(0)
-        per_bucket = df.groupBy(F.pmod(h, F.lit(buckets)).alias("_bucket")).agg(
+        per_bucket = df.groupBy((F.spark_partition_id() % buckets).alias("_bucket")).agg(
             F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg(h, lg_config_k).alias("_sketch"))
         frames.append(per_bucket.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),

@@ -24,9 +24,12 @@ CURSORS = "_cursors"
 QUALITY_LOG = "quality_log"
 
 
-def load_id(loaded_at: datetime) -> str:
-    """Partition value naming one load, e.g. '20260701T060000000000Z'."""
-    return loaded_at.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+def load_id(loaded_at: datetime, run: str = "") -> str:
+    """Partition value naming one load, e.g. '20260701T060000000000Z'.
+
+    Loads that share a load time are told apart by ``run``.
+    """
+    return loaded_at.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + (run and f"-{run}")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -39,13 +42,15 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 # --------------------------------------------------------------------------- raw layer
 
-def land_raw(records: DataFrame, root: str, source_type: str, loaded_at: datetime) -> None:
+def land_raw(records: DataFrame, root: str, source_type: str, loaded_at: datetime, run: str = "") -> None:
     """Land fetched records before any validation: ``record_id, loaded_at, payload``.
 
     The payload text is kept exactly as fetched (truncated JSON and non-ASCII included).
@@ -55,7 +60,7 @@ def land_raw(records: DataFrame, root: str, source_type: str, loaded_at: datetim
         F.lit(loaded_at).cast(TimestampType()).alias("loaded_at"),
         "payload",
         F.lit(source_type).alias("source_type"),
-        F.lit(load_id(loaded_at)).alias("load_id"),
+        F.lit(load_id(loaded_at, run)).alias("load_id"),
     )
     _overwrite_partitions(out, os.path.join(root, RAW), ["source_type", "load_id"])
 
@@ -67,7 +72,7 @@ def read_raw(spark: SparkSession, root: str, source_type: str | None = None,
     if source_type is not None:
         df = df.where(F.col("source_type") == source_type)
     if loaded_at is not None:
-        df = df.where(F.col("load_id") == load_id(loaded_at))
+        df = df.where(F.col("load_id").startswith(load_id(loaded_at)))
     return df
 
 
@@ -77,13 +82,14 @@ def staging_path(root: str, feed: str) -> str:
     return os.path.join(root, STAGING, feed)
 
 
-def stage(batch: DataFrame, root: str, feed: str, loaded_at: datetime) -> None:
+def stage(batch: DataFrame, root: str, feed: str, loaded_at: datetime, run: str = "") -> None:
     """Append one load of a feed's staged rows, stamped ``stg_loaded_at = loaded_at``.
 
-    Timestamps are stored as timestamps.  Rewriting the same load replaces it.
+    Timestamps are stored as timestamps.  Rewriting the same load and run replaces it; a batch
+    under another ``run`` is added, even with the same load time.
     """
     out = batch.withColumn("stg_loaded_at", F.lit(loaded_at).cast(TimestampType())).withColumn(
-        "load_id", F.lit(load_id(loaded_at)))
+        "load_id", F.lit(load_id(loaded_at, run)))
     _overwrite_partitions(out, staging_path(root, feed), ["load_id"])
 
 
@@ -98,16 +104,19 @@ def read_staging(spark: SparkSession, root: str, feed: str, loaded_at: datetime
     """All loads of a staging table (merging schemas across loads), or one load."""
     df = spark.read.option("mergeSchema", "true").parquet(staging_path(root, feed))
     if loaded_at is not None:
-        df = df.where(F.col("load_id") == load_id(loaded_at))
+        df = df.where(F.col("load_id").startswith(load_id(loaded_at)))
     return df.drop("load_id")
 
 
 # --------------------------------------------------------------------------- cursors
 
-def store_cursors(spark: SparkSession, root: str, cursors: dict[str, datetime]) -> None:
-    """Store each feed's next cursor (one partition per feed, replaced on each store)."""
-    rows = [(feed, ts) for feed, ts in cursors.items()]
-    df = spark.createDataFrame(rows, "feed string, cursor timestamp")
+def store_cursors(spark: SparkSession, root: str, cursors: dict[str, datetime], run: int = 0) -> None:
+    """Store each feed's next cursor and the number of the run that got there.
+
+    There is one partition per feed, replaced on each store.
+    """
+    rows = [(feed, ts, run) for feed, ts in cursors.items()]
+    df = spark.createDataFrame(rows, "feed string, cursor timestamp, run bigint")
     _overwrite_partitions(df, os.path.join(root, CURSORS), ["feed"])
 
 
@@ -118,6 +127,12 @@ def read_cursors(spark: SparkSession, root: str) -> dict[str, datetime]:
     return {r["feed"]: r["cursor"] for r in df.collect()}
 
 
+def finished_runs(spark: SparkSession, root: str) -> int:
+    """The number of the last run that stored its cursors; 0 before the first."""
+    df = _read_if_exists(spark, os.path.join(root, CURSORS))
+    return 0 if df is None else df.agg(F.max("run")).first()[0]
+
+
 # --------------------------------------------------------------------------- quarantine
 
 def quarantine(rejects: DataFrame, root: str, kind: str, loaded_at: datetime) -> None:
@@ -134,31 +149,32 @@ def read_quarantine(spark: SparkSession, root: str, kind: str, schema: StructTyp
 
 # --------------------------------------------------------------------------- commits
 
-def _raw_load_path(root: str, source_type: str, loaded_at: datetime) -> str:
-    return os.path.join(root, RAW, f"source_type={source_type}", f"load_id={load_id(loaded_at)}")
+def _raw_load_path(root: str, source_type: str, loaded_at: datetime, run: str = "") -> str:
+    return os.path.join(root, RAW, f"source_type={source_type}", f"load_id={load_id(loaded_at, run)}")
 
 
-def _staging_load_path(root: str, feed: str, loaded_at: datetime) -> str:
-    return os.path.join(staging_path(root, feed), f"load_id={load_id(loaded_at)}")
+def _staging_load_path(root: str, feed: str, loaded_at: datetime, run: str = "") -> str:
+    return os.path.join(staging_path(root, feed), f"load_id={load_id(loaded_at, run)}")
 
 
-def raw_load_committed(spark: SparkSession, root: str, source_type: str, loaded_at: datetime) -> bool:
+def raw_load_committed(spark: SparkSession, root: str, source_type: str, loaded_at: datetime, run: str = "") -> bool:
     """Whether this load of a feed is in the raw layer.  A partition appears only when its
     write commits, so a cut-off write leaves no trace and counts as not done."""
-    return _read_if_exists(spark, _raw_load_path(root, source_type, loaded_at)) is not None
+    return _read_if_exists(spark, _raw_load_path(root, source_type, loaded_at, run)) is not None
 
 
-def staging_load_committed(spark: SparkSession, root: str, feed: str, loaded_at: datetime) -> bool:
+def staging_load_committed(spark: SparkSession, root: str, feed: str, loaded_at: datetime, run: str = "") -> bool:
     """Whether this load of a feed is in its staging table (see :func:`raw_load_committed`)."""
-    return _read_if_exists(spark, _staging_load_path(root, feed, loaded_at)) is not None
+    return _read_if_exists(spark, _staging_load_path(root, feed, loaded_at, run)) is not None
 
 
-def committed_rows(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime) -> int:
+def committed_rows(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime,
+                   run: str = "") -> int:
     """Rows of one committed load ('raw' or 'stg'), counted from the written files; 0 when the
     load wrote nothing.  Unlike metrics gathered while writing, this count stays exact when
     tasks or stages were re-run after a lost executor."""
-    path = (_raw_load_path(root, feed, loaded_at) if layer == RAW
-            else _staging_load_path(root, feed, loaded_at))
+    path = (_raw_load_path(root, feed, loaded_at, run) if layer == RAW
+            else _staging_load_path(root, feed, loaded_at, run))
     df = _read_if_exists(spark, path)
     return 0 if df is None else df.count()
 
@@ -166,10 +182,9 @@ def committed_rows(spark: SparkSession, root: str, layer: str, feed: str, loaded
 # --------------------------------------------------------------------------- quality log
 
 def append_quality_log(entry: DataFrame, root: str) -> None:
-    """Append one log entry (``checked_at, report``); re-logging the same check replaces it."""
-    out = entry.withColumn("check_id", F.date_format("checked_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'"))
-    _overwrite_partitions(out, os.path.join(root, QUALITY_LOG), ["check_id"])
+    """Append one log entry (``checked_at, report``); earlier entries stay, whatever their check time."""
+    entry.write.mode("append").parquet(os.path.join(root, QUALITY_LOG))
 
 
 def read_quality_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, QUALITY_LOG)).drop("check_id")
+    return spark.read.parquet(os.path.join(root, QUALITY_LOG))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import inputs
 from shelfwise.plans.jobs import written_rows
-from shelfwise.plans.preprocess import incremental_run, run_feed, run_preprocessing
+from shelfwise.plans.preprocess import incremental_run, run_feed, run_preprocessing, staged_table
 from shelfwise.plans.staging import merge_batch
 from shelfwise.sources import layers
-from shelfwise.specs import FEEDS, SALES
+from shelfwise.specs import FEEDS, SALES, STAGED_COLUMNS
 
 LOADED_AT = datetime(2026, 7, 1, 6, 0, tzinfo=timezone.utc)
 
@@ -105,3 +105,33 @@ def test_upsert_is_idempotent_and_keeps_one_row_per_key(spark):
     twice = merge_batch(once, batch, SALES.business_key)
     assert sorted(map(tuple, twice.select(*once.columns).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
     assert once.groupBy(*SALES.business_key).count().where(F.col("count") > 1).count() == 0
+
+
+def test_runs_with_one_load_time_all_stay(spark, small):
+    root = _root()
+    feeds, ref = inputs.feeds(spark, small), inputs.reference(spark, small)
+    start = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    first = incremental_run(spark, feeds, ref, root, LOADED_AT, start)
+    second = incremental_run(spark, feeds, ref, root, LOADED_AT, start)
+    for a, b in zip(first, second, strict=True):
+        assert b.since.replace(tzinfo=None) == a.next_cursor.replace(tzinfo=None) and b.rows_extracted < a.rows_extracted
+        assert layers.read_staging(spark, root, a.feed).count() == a.rows_staged + b.rows_staged
+
+
+def test_quality_log_keeps_entries_with_the_same_check_time(spark):
+    root = _root()
+    entry = spark.sql("select timestamp'2026-07-01 06:00:00' as checked_at, '{}' as report")
+    for _ in range(2):
+        layers.append_quality_log(entry, root)
+    assert layers.read_quality_log(spark, root).count() == 2
+
+
+def test_an_empty_feed_stages_an_empty_table(spark, small):
+    root, feeds = _root(), {}
+    for name, frame in inputs.feeds(spark, small).items():
+        frame.where("record_id < 0").write.parquet(f"{root}/empty/{name}")
+        feeds[name] = spark.read.schema(frame.schema).parquet(f"{root}/empty/{name}")
+    runs = run_preprocessing(spark, feeds, inputs.reference(spark, small), root, LOADED_AT)
+    assert [(r.rows_extracted, r.rows_staged) for r in runs] == [(0, 0)] * 3
+    for name in feeds:
+        assert staged_table(spark, root, name, LOADED_AT).select(*STAGED_COLUMNS[name]).count() == 0

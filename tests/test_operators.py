@@ -8,9 +8,11 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import parse_iso_utc
+from shelfwise.functions.json import payload_map
 from shelfwise.operators import quality as Q
 from shelfwise.operators.asof import asof_cost_join
-from shelfwise.operators.clean import clean_feed, normalize_dates, normalize_ids
+from shelfwise.operators.clean import clean_feed, normalize_dates, normalize_ids, present_keys
 from shelfwise.operators.cost import cost_intervals, cost_quarantine, cost_reference
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import structure_quarantine, validate_structure
@@ -234,3 +236,25 @@ def test_older_valid_version_survives_invalid_newest(spark):
                          sale(lastChangeDate="2026-01-02T00:00:00", priceWithDisc=-5.0)])
     staged = dedup_latest(clean_feed(df, SALES), SALES.business_key)
     assert [(r.record_id, r.priceWithDisc) for r in staged.collect()] == [(1, 5.0)]
+
+
+def test_one_complete_json_object_is_asked_for(spark):
+    # Payloads made up for the test: several are deliberately corrupted.
+    good = ['{"a": 1, "b": null}', ' {"a": "]"} ', '{"a": {"c": [1]}}']
+    bad = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}],[{"a": 2}', '{"a": NaN}', "[1]", "1", "", '{"a": 1', None]
+    rows = spark.createDataFrame([(p,) for p in good + bad], "payload string").select(payload_map(F.col("payload")).alias("m")).collect()
+    assert [r.m is not None for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert rows[0].m == {"a": "1", "b": None}
+
+
+def test_a_line_end_after_a_date_is_no_date(spark):
+    row = spark.sql("select '2026-01-05T10:00:00\\n' as a, '2026-01-05T10:00:00' as b")
+    assert row.select(parse_iso_utc(F.col("a")).isNull(), parse_iso_utc(F.col("b")).isNotNull()).first() == (True, True)
+
+
+def test_bounds_rules_do_not_depend_on_the_order_of_records(spark):
+    # One record of many carries the key, written with an escape; made up for the test.
+    payloads = ['{"quantity": 1}'] * 300 + ['{"total\\u0050rice": 5}']
+    for order in (payloads, payloads[::-1]):
+        frame = spark.createDataFrame([(p,) for p in order], "payload string")
+        assert present_keys(frame, ["quantity", "totalPrice", "discountPercent"]) == ["quantity", "totalPrice"]
