@@ -91,7 +91,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "item_id", "words", (F.col("place") - F.col("item_place")).alias("shift"))).alias("_matches")),
         "benchmark-matches")
     hits = F.filter(F.transform("_matches", lambda m: _hits(F.col("_words"), m)), lambda h: F.size(h["places"]) > 0)
-    return (keyed.join(matches, "_key", "left")
+    # The same plan at every size: the matches grow with the documents and are not for broadcasting.
+    return (keyed.join(matches.hint("merge"), "_key", "left")
             .withColumn("_words", words(F.col("text")))
             .withColumn("_hits", F.coalesce(hits, F.array().cast("array<struct<item_id:bigint,places:array<int>>>")))
             .select(*docs.columns, F.size("_words").cast("long").alias("n_words"),
