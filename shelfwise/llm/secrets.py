@@ -136,7 +136,8 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     ranked = F.array_sort(F.transform(F.concat(*by_rule), lambda s: F.struct(
         s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     spans = F.transform(ranked, lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return (keyed.join(found, "_key", "left")
+    # The same plan at every size: the candidates grow with the documents and are not for broadcasting.
+    return (keyed.join(found.hint("merge"), "_key", "left")
             .withColumn("secrets", F.when(F.col("text").isNull(), none).otherwise(spans))
             .select(*docs.columns, "secrets"))
 
