@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import saved
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -58,7 +60,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def _strength(level: DataFrame) -> Column:
+def _strength() -> Column:
     """The prior's weight in pages, from the spread of the members' shares around their parents'.
 
     Sampling alone gives a member's share the variance p(1 - p) / n.  What is seen beyond that is
@@ -77,8 +79,8 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     it.  Hosts without labelled pages take over their domain's estimate, and so on up to all pages.
     """
     counts = (F.count("bad").alias("labelled"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
-    hosts = pages.groupBy("host").agg(*counts).withColumns({
-        "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    hosts = saved(pages.groupBy("host").agg(*counts).withColumns({
+        "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}), "hosts")
     total = (F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     # All pages together start from an even prior of two pages.
     shares = hosts.agg(*total).select(F.lit("").alias("top"), (
@@ -88,10 +90,10 @@ def host_reputation(pages: DataFrame) -> DataFrame:
                        (hosts.groupBy("suffix", "domain").agg(*total), "domain"),
                        (hosts, "host")):
         level = level.join(shares, parent)
-        strength = level.where("labelled > 0").agg(_strength(level).alias("strength"))
-        a = F.col("bad") + F.col("strength") * F.col("parent_share")
-        n = F.col("labelled") + F.col("strength")
-        estimate = level.join(F.broadcast(strength)).withColumns({"bad_share": a / n, "pages": n})
+        strength = level.where("labelled > 0").agg(_strength()).first()[0]
+        a = F.col("bad") + strength * F.col("parent_share")
+        n = F.col("labelled") + strength
+        estimate = level.withColumns({"bad_share": a / n, "pages": n})
         shares, parent = estimate.select(key, F.col("bad_share").alias("parent_share")), key
     deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("pages") + 1))
     return estimate.select("host", "labelled", "bad_share",
