@@ -119,14 +119,20 @@ def has_letter(text: Column) -> Column:
 def train_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
     """Learn from ``text`` and ``lang``; None if no row has both.
 
-    One window from each of at most ``per_language`` texts of every language comes to the driver,
-    chosen by a hash of the text.
+    One window from each of at most ``per_language`` different texts of every language comes to the
+    driver, chosen by a hash of the text.
     """
     by_hash = F.xxhash64("text")
     first = F.pmod(by_hash, F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    sample = (labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-              .select("lang", F.substring(F.col("text"), first, F.lit(WINDOW)).alias("text"), by_hash.alias("order"))
-              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
+    known = (labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+             .select("lang", F.substring(F.col("text"), first, F.lit(WINDOW)).alias("text"), by_hash.alias("order")))
+    # One row per language.  Its share lets about four times the wanted texts through, so that the
+    # ranking below never gathers a whole language in one task.
+    shares = known.groupBy("lang").agg((4.0 * per_language / F.approx_count_distinct("order")).alias("share"))
+    sample = (known.join(F.broadcast(shares), "lang")
+              .where(F.shiftrightunsigned("order", 11) / float(1 << 53) < F.col("share"))
+              .select("lang", "text", "order").distinct()
+              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
               .where(F.col("n") <= per_language).orderBy("lang", "n").toPandas())
     if sample.empty:
         return None
