@@ -26,6 +26,9 @@ from shelfwise.specs import AUDIT_BOUNDS, FeedSpec
 
 MICROS_PER_DAY = 86_400_000_000
 
+#: What a profile can hold besides the row count.
+FIGURES = frozenset({"filled", "keys", "ranges", "dates", "future", "span", "cost"})
+
 
 def numeric_value(col: Column, data_type: DataType) -> Column:
     """A column as a finite double: numbers as they are (NaN nulled), text leniently parsed."""
@@ -90,47 +93,49 @@ class SourceProfile:
 
 
 def profile_source(df: DataFrame, spec: FeedSpec, now: datetime | None = None,
-                   with_keys: bool = True) -> SourceProfile:
-    """Compute every figure of one source in a single aggregate."""
+                   figures: frozenset[str] = FIGURES) -> SourceProfile:
+    """Compute the wanted figures of one source in a single aggregate.
+
+    Only the columns behind ``figures`` are read; the other figures keep their defaults.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     exprs: list[Column] = [F.count(F.lit(1)).alias("total")]
-    required_present = [c for c in spec.analytics_required if c in types]
+    required_present = [c for c in spec.analytics_required if c in types and "filled" in figures]
     for i, c in enumerate(required_present):
         exprs.append(F.count_if(filled(F.col(c), types[c])).alias(f"filled_{i}"))
-    keys = [k for k in spec.business_key if k in types]
-    if with_keys and keys:
+    keys = [k for k in spec.business_key if k in types and "keys" in figures]
+    if keys:
         exprs.append(F.count_distinct(F.struct(*[F.col(k) for k in keys])).alias("n_keys"))
-    bounded = [c for c in AUDIT_BOUNDS if c in types]
+    bounded = [c for c in AUDIT_BOUNDS if c in types and "ranges" in figures]
     for i, c in enumerate(bounded):
         lo, hi = AUDIT_BOUNDS[c]
         x = numeric_value(F.col(c), types[c])
         exprs.append(F.count_if((x < F.lit(float(lo))) | (x > F.lit(float(hi)))).alias(f"oor_{i}"))
-    dates = date_columns(df)
+    dates = date_columns(df) if "dates" in figures else []
     for i, c in enumerate(dates):
         exprs.append(F.count_if(to_utc_timestamp_column(F.col(c), types[c]).isNull()).alias(f"bad_{i}"))
     is_sales = spec.name == "sales"
     if is_sales and "date" in types:
         d = to_utc_timestamp_column(F.col("date"), types["date"])
-        if now is not None:
+        if now is not None and "future" in figures:
             exprs.append(F.count_if(d > F.lit(now).cast(TimestampType())).alias("n_future"))
-        exprs.append(F.min(F.unix_micros(d)).alias("min_d"))
-        exprs.append(F.max(F.unix_micros(d)).alias("max_d"))
-    if is_sales and "cost_price" in types:
+        if "span" in figures:
+            exprs.append(F.min(F.unix_micros(d)).alias("min_d"))
+            exprs.append(F.max(F.unix_micros(d)).alias("max_d"))
+    if is_sales and "cost_price" in types and "cost" in figures:
         exprs.append(F.count_if(filled(F.col("cost_price"), types["cost_price"])).alias("n_cost"))
 
     row = df.agg(*exprs).first().asDict()
     p = SourceProfile(spec.name, list(df.columns), total=row["total"])
     p.n_required = len(spec.analytics_required) * p.total
     p.n_filled = sum(row[f"filled_{i}"] for i in range(len(required_present)))
-    if with_keys and keys:
+    if keys:
         p.n_keys = row["n_keys"]
     p.out_of_range = {c: row[f"oor_{i}"] for i, c in enumerate(bounded)}
     p.invalid_dates = {c: row[f"bad_{i}"] for i, c in enumerate(dates)}
-    if is_sales and "date" in types:
-        p.n_future = row.get("n_future")
-        p.min_date_micros, p.max_date_micros = row["min_d"], row["max_d"]
-    if is_sales and "cost_price" in types:
-        p.n_with_cost = row["n_cost"]
+    p.n_future = row.get("n_future")
+    p.min_date_micros, p.max_date_micros = row.get("min_d"), row.get("max_d")
+    p.n_with_cost = row.get("n_cost")
     return p
 
 

@@ -44,16 +44,16 @@ def _staged_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def _profiles(tables: dict[str, DataFrame], now: datetime | None = params.CHECKED_AT,
-              with_keys: bool = True) -> dict[str, Q.SourceProfile]:
+              figures: frozenset[str] = Q.FIGURES) -> dict[str, Q.SourceProfile]:
     """Profile the sources side by side (one aggregate job each, submitted concurrently)."""
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = {n: pool.submit(Q.profile_source, df, FEEDS[n], now, with_keys) for n, df in tables.items()}
+        futures = {n: pool.submit(Q.profile_source, df, FEEDS[n], now, figures) for n, df in tables.items()}
         return {n: f.result() for n, f in futures.items()}
 
 
 def completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filled analytics cells over required cells, per staging table."""
-    ps = _profiles(_staged_tables(spark, base_dir), with_keys=False)
+    ps = _profiles(_staged_tables(spark, base_dir), figures=frozenset({"filled"}))
     return spark.createDataFrame(
         [(n, p.n_required, p.n_filled, p.k_completeness) for n, p in ps.items()],
         "source string, n_required bigint, n_filled bigint, k_completeness double")
@@ -61,7 +61,7 @@ def completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
     """One minus the share of rows repeating a business key, per staging table."""
-    ps = _profiles(_staged_tables(spark, base_dir))
+    ps = _profiles(_staged_tables(spark, base_dir), figures=frozenset({"keys"}))
     return spark.createDataFrame(
         [(n, p.n_duplicates, p.k_uniqueness) for n, p in ps.items()],
         "source string, n_duplicates bigint, k_uniqueness double")
@@ -75,26 +75,26 @@ def schema_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def range_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    ps = _profiles(_staged_tables(spark, base_dir), with_keys=False)
+    ps = _profiles(_staged_tables(spark, base_dir), figures=frozenset({"ranges"}))
     return spark.createDataFrame(
         [(n, c, k) for n, p in ps.items() for c, k in p.out_of_range.items()],
         "source string, column string, n_out bigint")
 
 
 def invalid_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    ps = _profiles(_staged_tables(spark, base_dir), with_keys=False)
+    ps = _profiles(_staged_tables(spark, base_dir), figures=frozenset({"dates"}))
     return spark.createDataFrame(
         [(n, c, k) for n, p in ps.items() for c, k in p.invalid_dates.items()],
         "source string, column string, n_invalid bigint")
 
 
 def future_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = Q.profile_source(inputs.staged(spark, base_dir, "sales"), FEEDS["sales"], params.CHECKED_AT, False)
+    sales = Q.profile_source(inputs.staged(spark, base_dir, "sales"), FEEDS["sales"], params.CHECKED_AT, frozenset({"future"}))
     return spark.createDataFrame([(sales.n_future or 0,)], "n_future bigint")
 
 
 def logical_validity(spark: SparkSession, base_dir: str) -> DataFrame:
-    ps = _profiles(_staged_tables(spark, base_dir), with_keys=False)
+    ps = _profiles(_staged_tables(spark, base_dir), figures=frozenset({"ranges", "dates", "future"}))
     return spark.createDataFrame(
         [(n, sum(p.out_of_range.values()), sum(p.invalid_dates.values()), Q.logical_errors(p))
          for n, p in ps.items()],
@@ -110,7 +110,7 @@ def missing_for_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_date_span(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = Q.profile_source(inputs.staged(spark, base_dir, "sales"), FEEDS["sales"], None, False)
+    p = Q.profile_source(inputs.staged(spark, base_dir, "sales"), FEEDS["sales"], None, frozenset({"span"}))
     to_ts = (lambda m: None if m is None else datetime.fromtimestamp(m / 1e6, tz=params.CHECKED_AT.tzinfo))
     return spark.createDataFrame(
         [(to_ts(p.min_date_micros), to_ts(p.max_date_micros), p.span_days)],
@@ -123,7 +123,7 @@ def _reference_rows(spark: SparkSession, base_dir: str) -> int | None:
 
 
 def analytics_readiness(spark: SparkSession, base_dir: str) -> DataFrame:
-    ps = _profiles(_staged_tables(spark, base_dir), with_keys=False)
+    ps = _profiles(_staged_tables(spark, base_dir), figures=frozenset({"span", "cost"}))
     issues = Q.readiness_issues(ps, _reference_rows(spark, base_dir))
     return spark.createDataFrame([(not issues, issues)], "ready boolean, issues array<string>")
 

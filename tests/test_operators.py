@@ -196,6 +196,8 @@ def test_future_dates_only_for_sales(spark):
     df = spark.createDataFrame([(now,), (now + timedelta(seconds=1),)], "date timestamp")
     assert Q.profile_source(df, SALES, now).n_future == 1
     assert Q.profile_source(df, ORDERS, now).n_future is None
+    only = Q.profile_source(df, SALES, now, frozenset({"future"}))
+    assert (only.n_future, only.n_keys, only.span_days, only.invalid_dates) == (1, None, None, {})
 
 
 @pytest.mark.parametrize("span, coverage, issues", [
