@@ -18,3 +18,13 @@ def truthy_flag(value: Column) -> Column:
     """True only for the JSON value true or the text 'true' (any case, blanks around);
     false for everything else, including null and absent values."""
     return F.coalesce(F.lower(strip_unicode_space(value)) == F.lit("true"), F.lit(False))
+
+
+def product_id(value: Column) -> Column:
+    """The product that a stored id stands for.
+
+    Some loads wrote ids as decimal numbers ('61000017.0') and missing ids as 'None' or 'nan'.
+    Applying this again changes nothing.
+    """
+    text = strip_unicode_space(value)
+    return F.when(~text.isin("None", "nan"), F.regexp_replace(text, r"^(\d+)\.0+\z", "$1"))

@@ -19,7 +19,7 @@ from shelfwise.functions.dates import is_date_column, parse_iso_utc
 from shelfwise.functions.json import plain_number_text
 from shelfwise.functions.numbers import lenient_double
 from shelfwise.functions.text import strip_unicode_space, truthy_flag
-from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
+from shelfwise.operators.validate import PAYLOAD_MAP, is_structurally_valid, validate_structure, with_payload_map
 from shelfwise.sources.tables import spread_small_input
 from shelfwise.specs import CLEAN_COLUMNS, INGEST_BOUNDS, FeedSpec
 
@@ -123,6 +123,16 @@ def bound_failures(df: DataFrame, rules: Sequence[str], keep: Sequence[str] = ("
     return df.select(*keep, F.explode(failures).alias("f")).select(*keep, "f.field", "f.value")
 
 
+def reject_reasons(spec: FeedSpec, rules: Sequence[str]) -> Column:
+    """Why a parsed record is rejected: 'structure', or 'bound:<field>' for every rule it fails.
+
+    The array is empty for a record that passes.
+    """
+    valid = is_structurally_valid(spec)
+    bounds = [F.when(valid & ~bound_ok(f, F.element_at(F.col(PAYLOAD_MAP), F.lit(f))), F.lit(f"bound:{f}")) for f in rules]
+    return F.array_compact(F.array(F.when(~valid, F.lit("structure")), *bounds))
+
+
 # --------------------------------------------------------------------------- derived
 
 def cancel_flag(df: DataFrame, source: str = "isCancel") -> DataFrame:

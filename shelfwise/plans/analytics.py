@@ -9,25 +9,21 @@ both; rows of unknown type are counted but not summed.  Weeks start on Monday (U
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import to_utc_timestamp_column
+from shelfwise.functions.text import product_id
 from shelfwise.operators.asof import asof_cost_join
-from shelfwise.plans import inputs
+from shelfwise.operators.clean import clean_feed
 from shelfwise.operators.dedup import dedup_latest
-from shelfwise.specs import SALES
-
-
-def canonical_product_id(nm_id):
-    """Product id as digits: drop a float-style '.0' suffix; 'None', 'nan' and '' become null."""
-    trimmed = F.regexp_replace(F.trim(nm_id), r"\.0+$", "")
-    return F.when(~F.lower(trimmed).isin("none", "nan", ""), trimmed)
+from shelfwise.plans import inputs
+from shelfwise.specs import ORDERS, SALES
 
 
 def current_sales_by_product(staged: DataFrame) -> DataFrame:
     """Newest version per sales key across loads, keys compared on canonical product ids."""
-    canon = staged.withColumn("nmId", canonical_product_id(F.col("nmId")))
+    canon = staged.withColumn("nmId", product_id(F.col("nmId")))
     version = to_utc_timestamp_column(F.col("lastChangeDate"), staged.schema["lastChangeDate"].dataType)
     return dedup_latest(canon, SALES.business_key, version,
                         tiebreak=[F.col("stg_loaded_at").desc_nulls_last()])
@@ -60,3 +56,52 @@ def weekly_profit_by_product(sales: DataFrame, reference: DataFrame | None) -> D
 def weekly_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     sales = current_sales_by_product(inputs.staged(spark, base_dir, "sales"))
     return weekly_profit_by_product(sales, inputs.reference_or_none(spark, base_dir))
+
+
+def stock_by_day(staged: DataFrame) -> DataFrame:
+    """Stock per product and warehouse at the end of each UTC day that the loads span.
+
+    A row counts from its change time on, or from its load if it has none.  The newest change
+    among the counting rows gives the day's stock, which is repeated until the next change.
+    """
+    changed = to_utc_timestamp_column(F.col("lastChangeDate"), staged.schema["lastChangeDate"].dataType)
+    key = ["nmId", "warehouseName"]
+    first, last = staged.agg(F.to_date(F.min("stg_loaded_at")), F.to_date(F.max("stg_loaded_at"))).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    version = F.struct(changed.alias("lastChangeDate"), "stg_loaded_at", F.col("quantity").cast("long").alias("quantity"))
+    newest = (staged.select(product_id(F.col("nmId")).alias("nmId"), "warehouseName", version.alias("version"),
+                            F.greatest(F.to_date(F.coalesce(changed, "stg_loaded_at")), first).alias("day"))
+              .where(F.col("day") <= last)
+              .groupBy(*key, "day").agg(F.max("version").alias("version")))
+    days = Window.partitionBy(*key).orderBy("day")
+    return (newest.select(
+                *key, F.max("version").over(days).alias("version"), "day",
+                F.coalesce(F.date_sub(F.lead("day").over(days), 1), last).alias("until"))
+            .select(F.explode(F.sequence("day", "until")).alias("snapshot_date"), *key, "version.quantity", "version.lastChangeDate"))
+
+
+def daily_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock per product and warehouse at the end of each day, from all staged loads."""
+    return stock_by_day(inputs.staged(spark, base_dir, "stocks"))
+
+
+def follow_orders(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per ``srid`` of cleaned orders and sales: what became of the order.
+
+    Whether it was cancelled is what its newest record says; of records equally new, one that says so is enough.
+    """
+    newest = F.max(F.struct("lastChangeDate", "is_cancel"))
+    ordered = orders.where("srid is not null").groupBy("srid").agg(newest["is_cancel"].alias("is_cancel"))
+    sold = (sales.where("srid is not null").select("srid", "saleID", "operation_type").distinct()
+            .groupBy("srid").agg(F.count_if(F.col("operation_type") == "sale").alias("n_sales"),
+                                 F.count_if(F.col("operation_type") == "return").alias("n_returns")))
+    both = ordered.join(sold, "srid", "full").fillna(0, ["n_sales", "n_returns"])
+    return both.withColumn("outcome", F.when(F.col("is_cancel").isNull(), "no_order")
+                           .when(F.col("n_returns") > 0, "returned").when(F.col("n_sales") > 0, "sold")
+                           .when(F.col("is_cancel"), "cancelled").otherwise("open"))
+
+
+def order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order followed to its sales and returns, and the sales that have no order."""
+    return follow_orders(clean_feed(inputs.feed(spark, base_dir, "orders"), ORDERS),
+                         clean_feed(inputs.feed(spark, base_dir, "sales"), SALES))

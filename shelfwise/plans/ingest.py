@@ -6,19 +6,21 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import clean as C
 from shelfwise.operators import feed_metrics
 from shelfwise.operators.validate import structure_quarantine as quarantine_records
-from shelfwise.operators.validate import validate_structure
+from shelfwise.operators.validate import validate_structure, with_payload_map
 from shelfwise.plans import inputs, params
 from shelfwise.plans.preprocess import CHANGE_TIME, select_changed
 from shelfwise.sources import layers
 from shelfwise.sources.tables import spread_small_input
 from shelfwise.sources.workspace import new_workspace
-from shelfwise.specs import FEEDS, ORDERS, SALES, STOCKS
+from shelfwise.specs import FEEDS, ORDERS, SALES, STOCKS, FeedSpec
 
 
 def valid_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,6 +93,30 @@ def bounds_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.read_quarantine(spark, root, "bounds", schema).select("feed", "record_id", "field", "value")
 
 
+def lost_records(records: DataFrame, spec: FeedSpec, rules: Sequence[str], id_key: str) -> DataFrame:
+    """The ids (payload key ``id_key``) of which every record was rejected, with the reasons."""
+    judged = with_payload_map(records).select(
+        F.element_at(C.PAYLOAD_MAP, F.lit(id_key)).alias("id"), "fetched_at", C.reject_reasons(spec, rules).alias("reasons"))
+    # There are only a few different lists of reasons, so an id's set of them stays small.
+    return (judged.where("id is not null").groupBy("id")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.collect_set("reasons").alias("reasons"),
+                 F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
+            .where(F.forall("reasons", lambda r: F.size(r) > 0))
+            .select(F.lit(spec.name).alias("feed"), "id", "n_records",
+                    F.array_sort(F.array_distinct(F.flatten("reasons"))).alias("reasons"), "first_fetched_at", "last_fetched_at"))
+
+
+def never_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders, sales and returns that preprocessing loses altogether, and why."""
+    def lost(name: str) -> DataFrame:
+        rules = C.present_keys(_valid(spark, base_dir, name, spread=False), FEEDS[name].bound_rules)
+        return lost_records(spread_small_input(inputs.feed(spark, base_dir, name)), FEEDS[name], rules,
+                            "srid" if name == "orders" else "saleID")
+
+    frames = inputs.per_feed(lost, ("orders", "sales"))
+    return frames["orders"].unionByName(frames["sales"])
+
+
 def order_cancel_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     df = C.parse_records(_valid(spark, base_dir, "orders"), ["isCancel"])
     return C.cancel_flag(df).select("record_id", "is_cancel")

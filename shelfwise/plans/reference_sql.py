@@ -668,3 +668,83 @@ SALES_AS_COLUMNS_SQL = f"""WITH {_valid_ctes('sales')}
 SELECT record_id, {", ".join(f"{_j(k)} AS {k}" for k in _SALES_KEYS)} FROM sales_valid"""
 
 ORACLE_SQL["parse_records"] = SALES_AS_COLUMNS_SQL
+
+
+def _product(x: str) -> str:
+    return (f"(CASE WHEN {_trim(x)} NOT IN ('None', 'nan') THEN CASE WHEN regexp_full_match({_trim(x)}, '[0-9]+\\.0+') "
+            f"THEN split_part({_trim(x)}, '.', 1) ELSE {_trim(x)} END END)")
+
+
+STAGED_PRODUCT_IDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{source}' AS source, {srid} AS srid, {sale} AS saleID, {date} AS date, warehouseName,
+  nmId AS stored_nmId, {_product('nmId')} AS nmId, stg_loaded_at FROM staged_{source}"""
+    for source, srid, sale, date in (("orders", "srid", "NULL", "date"), ("sales", "srid", "saleID", "date"),
+                                     ("stocks", "NULL", "NULL", "NULL")))
+
+ORACLE_SQL["staging_canonical_ids"] = STAGED_PRODUCT_IDS_SQL
+
+
+def _restated(source: str, sale: str) -> str:
+    return f"""SELECT '{source}' AS source, srid, {sale} AS saleID, nmId, date, stg_loaded_at, old_cost_price, cost_price,
+  old_cost_price IS DISTINCT FROM cost_price AS changed
+FROM (SELECT f.* EXCLUDE (cost_price), f.cost_price AS old_cost_price,
+        CASE WHEN (SELECT count(*) FROM cost_ref) = 0 THEN f.cost_price
+             WHEN {_ts('f.date')} IS NOT NULL THEN
+               (SELECT c.cost_price FROM cost_ref c WHERE c.nm_id = {_product('f.nmId')} AND c.valid_from <= {_ts('f.date')}
+                ORDER BY c.valid_from DESC, c.cost_price DESC LIMIT 1)
+             ELSE (SELECT c.cost_price FROM cost_ref c WHERE c.nm_id = {_product('f.nmId')}
+                   ORDER BY (c.valid_from IS NULL) DESC, c.valid_from DESC, c.cost_price DESC LIMIT 1) END AS cost_price
+      FROM staged_{source} f)"""
+
+
+RESTATED_COSTS_SQL = f"WITH {_COST_REF_CTE}\n{_restated('orders', 'NULL')}\nUNION ALL\n{_restated('sales', 'saleID')}"
+
+ORACLE_SQL["restate_costs"] = RESTATED_COSTS_SQL
+
+DAILY_STOCK_SQL = f"""WITH rows_seen AS (
+  SELECT {_product('nmId')} AS nmId, warehouseName, quantity, {_ts('lastChangeDate')} AS lastChangeDate, stg_loaded_at
+  FROM staged_stocks),
+days AS (
+  SELECT CAST(unnest(generate_series(min(date_trunc('day', stg_loaded_at)), max(date_trunc('day', stg_loaded_at)),
+                                     INTERVAL 1 DAY)) AS DATE) AS snapshot_date FROM staged_stocks)
+SELECT snapshot_date, nmId, warehouseName, quantity, lastChangeDate FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, nmId, warehouseName
+                               ORDER BY lastChangeDate DESC NULLS LAST, stg_loaded_at DESC, quantity DESC NULLS LAST) AS rn
+  FROM days JOIN rows_seen ON coalesce(lastChangeDate, stg_loaded_at) < snapshot_date + INTERVAL 1 DAY)
+WHERE rn = 1"""
+
+ORACLE_SQL["current_stock_snapshot_by_day"] = DAILY_STOCK_SQL
+
+ORDER_OUTCOMES_SQL = f"""WITH {_clean_ctes('orders')}, {_clean_ctes('sales')},
+ranked AS (
+  SELECT srid, is_cancel, rank() OVER (PARTITION BY srid ORDER BY lastChangeDate DESC NULLS LAST) AS r
+  FROM orders_clean WHERE srid IS NOT NULL),
+ordered AS (SELECT srid, bool_or(is_cancel) AS is_cancel FROM ranked WHERE r = 1 GROUP BY srid),
+sold AS (
+  SELECT srid, count(DISTINCT saleID) FILTER (operation_type = 'sale') AS n_sales,
+         count(DISTINCT saleID) FILTER (operation_type = 'return') AS n_returns
+  FROM sales_clean WHERE srid IS NOT NULL GROUP BY srid)
+SELECT srid, is_cancel, coalesce(n_sales, 0) AS n_sales, coalesce(n_returns, 0) AS n_returns,
+  CASE WHEN is_cancel IS NULL THEN 'no_order' WHEN n_returns > 0 THEN 'returned' WHEN n_sales > 0 THEN 'sold'
+       WHEN is_cancel THEN 'cancelled' ELSE 'open' END AS outcome
+FROM ordered FULL JOIN sold USING (srid)"""
+
+ORACLE_SQL["order_outcomes"] = ORDER_OUTCOMES_SQL
+
+
+def _never_staged(feed: str, key: str) -> str:
+    failed = ", ".join(f"CASE WHEN is_ok AND r_{r} AND NOT {_ok(r, *_BOUNDS[r])} THEN 'bound:{r}' END" for r in _RULES[feed])
+    required = ", ".join(f"'{k}'" for k in _REQUIRED[feed])
+    return f"""SELECT '{feed}' AS feed, id, count(DISTINCT record_id) AS n_records,
+  list_sort(list_distinct(flatten(list(reasons)))) AS reasons,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM (SELECT *, {_j(key)} AS id,
+        list_filter([CASE WHEN NOT is_ok THEN 'structure' END, {failed}], lambda x: x IS NOT NULL) AS reasons
+      FROM (SELECT *, list_has_all(keys, [{required}]) AS is_ok FROM {feed}_keys WHERE is_obj), {feed}_rules)
+WHERE id IS NOT NULL GROUP BY id HAVING min(len(reasons)) > 0"""
+
+
+NEVER_STAGED_SQL = f"WITH {_valid_ctes('orders')}, {_valid_ctes('sales')}\n" \
+                   f"{_never_staged('orders', 'srid')}\nUNION ALL\n{_never_staged('sales', 'saleID')}"
+
+ORACLE_SQL["never_staged"] = NEVER_STAGED_SQL

@@ -6,9 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from shelfwise.functions.dates import to_utc_timestamp_column
+from shelfwise.functions.text import product_id
+from shelfwise.operators.asof import asof_cost_join
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.plans import inputs, params
 from shelfwise.plans.preprocess import prepare_feed
@@ -58,12 +60,15 @@ def _sales_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def appended_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales staging table after appending a new batch as one more load.
 
-    Existing loads are brought in with their date texts stored as timestamps.
+    Only the batch is written.  Date texts of existing loads are parsed as they are read.
     """
     root = new_workspace(spark, "staging_append")
-    layers.stage_existing(_parsed_dates(inputs.staged(spark, base_dir, "sales")), root, "sales")
-    layers.stage(_sales_batch(spark, base_dir), root, "sales", params.LOADED_AT, run=uuid.uuid4().hex)
-    table = layers.read_staging(spark, root, "sales")
+    existing = _parsed_dates(inputs.staged(spark, base_dir, "sales"))
+    batch = _sales_batch(spark, base_dir)
+    layers.stage(batch, root, "sales", params.LOADED_AT, run=uuid.uuid4().hex)
+    schema = StructType([*batch.schema, StructField("stg_loaded_at", TimestampType())])
+    added = layers.read_staging(spark, root, "sales", schema=schema)
+    table = existing.unionByName(added, allowMissingColumns=True)
     return table.select(*[F.col(c) if c in table.columns else F.lit(None).alias(c) for c in SALES_TABLE_COLUMNS])
 
 
@@ -86,17 +91,65 @@ def merge_batch(current: DataFrame, batch: DataFrame, keys: tuple[str, ...],
 def upserted_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales staging table after merging a new batch by business key (one row per key).
 
-    The merged table is written as a new version of the table in one job commit.
+    The merged rows replace the table's contents as one commit.
     """
     current = _parsed_dates(inputs.staged(spark, base_dir, "sales"))
     if "record_id" not in current.columns:
         current = current.withColumn("record_id", F.lit(None).cast("bigint"))
     batch = _sales_batch(spark, base_dir).withColumn(
         "stg_loaded_at", F.lit(params.LOADED_AT).cast(TimestampType()))
-    merged = merge_batch(current, batch, FEEDS["sales"].business_key)
+    merged = merge_batch(current, batch, FEEDS["sales"].business_key).select(*UPSERT_COLUMNS)
     root = new_workspace(spark, "staging_upsert")
-    merged.select(*UPSERT_COLUMNS).write.mode("overwrite").parquet(f"{root}/sales")
-    return spark.read.parquet(f"{root}/sales")
+    layers.replace_staging(merged, root, "sales")
+    return layers.read_staging(spark, root, "sales", schema=merged.schema)
+
+
+def staged_product_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every staged row with the product id it was stored with and the product that stands for."""
+    def part(name: str) -> DataFrame:
+        df = inputs.staged(spark, base_dir, name)
+        texts = [(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c)
+                 for c in ("srid", "saleID", "date", "warehouseName")]
+        return df.select(F.lit(name).alias("source"), *texts, F.col("nmId").alias("stored_nmId"),
+                         product_id(F.col("nmId")).alias("nmId"), "stg_loaded_at")
+
+    return inputs.union_all([part(n) for n in inputs.FEED_NAMES])
+
+
+def restate_costs(staged: DataFrame, reference: DataFrame) -> DataFrame:
+    """Staged rows with the cost in force by ``reference`` beside ``old_cost_price``.
+
+    All other columns stay as they are.  An empty reference leaves the costs as well.
+    """
+    columns = [c for c in staged.columns if c != "cost_price"]
+    facts = staged.withColumnRenamed("cost_price", "old_cost_price").withColumns({
+        "_product": product_id(F.col("nmId")),
+        "_date": to_utc_timestamp_column(F.col("date"), staged.schema["date"].dataType)})
+    if reference.isEmpty():
+        restated = facts.withColumn("cost_price", F.col("old_cost_price"))
+    else:
+        restated = asof_cost_join(facts, reference, key="_product", period="_date", salt_column="srid")
+    return restated.select(*columns, "old_cost_price", "cost_price")
+
+
+def restated_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All staged orders and sales with their costs by the present cost sheet, old and new.
+
+    The restated rows replace each staging table's contents.
+    """
+    root = new_workspace(spark, "restated_costs")
+    reference = inputs.reference(spark, base_dir)
+
+    def restate(name: str) -> DataFrame:
+        rows = restate_costs(inputs.staged(spark, base_dir, name), reference)
+        layers.replace_staging(rows.drop("old_cost_price"), root, name)
+        return rows.select(
+            F.lit(name).alias("source"), "srid", (F.col("saleID") if name == "sales" else F.lit(None).cast("string")).alias("saleID"),
+            "nmId", "date", "stg_loaded_at", "old_cost_price", "cost_price",
+            (~F.col("old_cost_price").eqNullSafe(F.col("cost_price"))).alias("changed"))
+
+    restated = inputs.per_feed(restate, ("orders", "sales"))
+    return restated["orders"].unionByName(restated["sales"])
 
 
 def load_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

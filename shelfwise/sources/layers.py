@@ -10,17 +10,19 @@ commits, which is how a resumed run tells what a stopped attempt already finishe
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 RAW = "raw"
 STAGING = "stg"
 QUARANTINE = "quarantine"
 CURSORS = "_cursors"
+VERSIONS = "_versions"
 QUALITY_LOG = "quality_log"
 
 
@@ -78,8 +80,32 @@ def read_raw(spark: SparkSession, root: str, source_type: str | None = None,
 
 # --------------------------------------------------------------------------- staging
 
-def staging_path(root: str, feed: str) -> str:
-    return os.path.join(root, STAGING, feed)
+def staging_path(spark: SparkSession, root: str, feed: str) -> str:
+    """The folder that holds a staging table's current version."""
+    versions = _read_if_exists(spark, os.path.join(root, VERSIONS, feed))
+    folder = feed if versions is None else versions.agg(F.max_by("folder", "version")).first()[0]
+    return os.path.join(root, STAGING, folder)
+
+
+def replace_staging(rows: DataFrame, root: str, feed: str) -> None:
+    """Replace the contents of a staging table as one commit.
+
+    The rows are written to a folder of their own.  One small file then names it as the newest
+    version, so readers find the old contents or the new ones, never a mix.
+    """
+    spark = rows.sparkSession
+    versions = _read_if_exists(spark, os.path.join(root, VERSIONS, feed))
+    version = 1 if versions is None else versions.agg(F.max("version")).first()[0] + 1
+    folder = f"{feed}-{version}-{uuid.uuid4().hex[:12]}"
+    _with_load_id(rows).write.partitionBy("load_id").parquet(os.path.join(root, STAGING, folder))
+    (spark.createDataFrame([(version, folder)], "version bigint, folder string").coalesce(1)
+     .write.mode("append").parquet(os.path.join(root, VERSIONS, feed)))
+
+
+def _with_load_id(rows: DataFrame, *run: str) -> DataFrame:
+    """Name each row's load by its ``stg_loaded_at`` and the columns ``run``."""
+    stamp = F.date_format("stg_loaded_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'")
+    return rows.withColumn("load_id", F.concat_ws("-", stamp, *run))
 
 
 def stage(batch: DataFrame, root: str, feed: str, loaded_at: datetime, run: str = "") -> None:
@@ -90,19 +116,24 @@ def stage(batch: DataFrame, root: str, feed: str, loaded_at: datetime, run: str
     """
     out = batch.withColumn("stg_loaded_at", F.lit(loaded_at).cast(TimestampType())).withColumn(
         "load_id", F.lit(load_id(loaded_at, run)))
-    _overwrite_partitions(out, staging_path(root, feed), ["load_id"])
+    _overwrite_partitions(out, staging_path(batch.sparkSession, root, feed), ["load_id"])
 
 
-def stage_existing(existing: DataFrame, root: str, feed: str) -> None:
-    """Seed a staging table with loads written elsewhere, one partition per ``stg_loaded_at``."""
-    out = existing.withColumn(
-        "load_id", F.date_format(F.col("stg_loaded_at"), "yyyyMMdd'T'HHmmssSSSSSS'Z'"))
-    _overwrite_partitions(out, staging_path(root, feed), ["load_id"])
+def stage_loads(rows: DataFrame, root: str, feed: str, run: str) -> None:
+    """Append many loads at once: one for each ``stg_loaded_at`` and value of the column ``run``."""
+    _overwrite_partitions(_with_load_id(rows, run), staging_path(rows.sparkSession, root, feed), ["load_id"])
 
 
-def read_staging(spark: SparkSession, root: str, feed: str, loaded_at: datetime | None = None) -> DataFrame:
-    """All loads of a staging table (merging schemas across loads), or one load."""
-    df = spark.read.option("mergeSchema", "true").parquet(staging_path(root, feed))
+def read_staging(spark: SparkSession, root: str, feed: str, loaded_at: datetime | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """All loads of a staging table (merging schemas across loads), or one load.
+
+    A table that may be empty needs its ``schema``.
+    """
+    reader = spark.read.option("mergeSchema", "true")
+    if schema:
+        reader = reader.schema(StructType([*schema, StructField("load_id", StringType())]))
+    df = reader.parquet(staging_path(spark, root, feed))
     if loaded_at is not None:
         df = df.where(F.col("load_id").startswith(load_id(loaded_at)))
     return df.drop("load_id")
@@ -135,9 +166,9 @@ def finished_runs(spark: SparkSession, root: str) -> int:
 
 # --------------------------------------------------------------------------- quarantine
 
-def quarantine(rejects: DataFrame, root: str, kind: str, loaded_at: datetime) -> None:
+def quarantine(rejects: DataFrame, root: str, kind: str, loaded_at: datetime, run: str = "") -> None:
     """Set rejected records aside in ``quarantine/<kind>``, one partition per feed and load."""
-    out = rejects.withColumn("load_id", F.lit(load_id(loaded_at)))
+    out = rejects.withColumn("load_id", F.lit(load_id(loaded_at, run)))
     _overwrite_partitions(out, os.path.join(root, QUARANTINE, kind), ["feed", "load_id"])
 
 
@@ -153,8 +184,8 @@ def _raw_load_path(root: str, source_type: str, loaded_at: datetime, run: str =
     return os.path.join(root, RAW, f"source_type={source_type}", f"load_id={load_id(loaded_at, run)}")
 
 
-def _staging_load_path(root: str, feed: str, loaded_at: datetime, run: str = "") -> str:
-    return os.path.join(staging_path(root, feed), f"load_id={load_id(loaded_at, run)}")
+def _staging_load_path(spark: SparkSession, root: str, feed: str, loaded_at: datetime, run: str = "") -> str:
+    return os.path.join(staging_path(spark, root, feed), f"load_id={load_id(loaded_at, run)}")
 
 
 def raw_load_committed(spark: SparkSession, root: str, source_type: str, loaded_at: datetime, run: str = "") -> bool:
@@ -165,7 +196,7 @@ def raw_load_committed(spark: SparkSession, root: str, source_type: str, loaded_
 
 def staging_load_committed(spark: SparkSession, root: str, feed: str, loaded_at: datetime, run: str = "") -> bool:
     """Whether this load of a feed is in its staging table (see :func:`raw_load_committed`)."""
-    return _read_if_exists(spark, _staging_load_path(root, feed, loaded_at, run)) is not None
+    return _read_if_exists(spark, _staging_load_path(spark, root, feed, loaded_at, run)) is not None
 
 
 def committed_rows(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime,
@@ -174,7 +205,7 @@ def committed_rows(spark: SparkSession, root: str, layer: str, feed: str, loaded
     load wrote nothing.  Unlike metrics gathered while writing, this count stays exact when
     tasks or stages were re-run after a lost executor."""
     path = (_raw_load_path(root, feed, loaded_at, run) if layer == RAW
-            else _staging_load_path(root, feed, loaded_at, run))
+            else _staging_load_path(spark, root, feed, loaded_at, run))
     df = _read_if_exists(spark, path)
     return 0 if df is None else df.count()
 

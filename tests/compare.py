@@ -29,7 +29,7 @@ def _norm(v):
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.date)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

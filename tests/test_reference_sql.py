@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import audit, costing, ingest, jobs, staging
+from shelfwise.plans import analytics, audit, costing, ingest, jobs, staging
 from shelfwise.plans.reference_sql import ORACLE_SQL
 from shelfwise.streaming import landing, rejects
 from tests.compare import compare
@@ -63,6 +63,11 @@ QUERIES = {
     "quality_report": audit.batch_quality_report,
     "incremental_run": jobs.cursor_run,
     "parse_records": ingest.sales_as_columns,
+    "staging_canonical_ids": staging.staged_product_ids,
+    "restate_costs": staging.restated_costs,
+    "current_stock_snapshot_by_day": analytics.daily_stock,
+    "order_outcomes": analytics.order_outcomes,
+    "never_staged": ingest.never_staged,
 }
 
 
