@@ -21,7 +21,7 @@ from shelfwise.functions.numbers import lenient_double
 from shelfwise.functions.text import strip_unicode_space, truthy_flag
 from shelfwise.operators.validate import PAYLOAD_MAP, is_structurally_valid, validate_structure, with_payload_map
 from shelfwise.sources.tables import spread_small_input
-from shelfwise.specs import CLEAN_COLUMNS, INGEST_BOUNDS, FeedSpec
+from shelfwise.specs import CLEAN_COLUMNS, INGEST_BOUNDS, STAGED_COLUMNS, FeedSpec
 
 _NUMERIC_TYPES = {"double": DoubleType(), "bigint": LongType()}
 
@@ -152,27 +152,46 @@ def operation_type(df: DataFrame, source: str = "saleID") -> DataFrame:
 
 # --------------------------------------------------------------------------- the chain
 
-def typed_fields(valid: DataFrame, spec: FeedSpec) -> DataFrame:
+def typed_fields(valid: DataFrame, spec: FeedSpec, keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """Project the spec's fields from the payload as text, then normalize ids and dates."""
     keys = [k for k, _ in spec.fields]
-    df = parse_records(valid, keys)
+    df = parse_records(valid, keys, keep)
     df = normalize_ids(df, [k for k, t in spec.fields if t == "id"])
     df = normalize_dates(df, [k for k, t in spec.fields if t == "timestamp" or is_date_column(k)])
     return df
 
 
+def undeclared_fields(valid: DataFrame, spec: FeedSpec) -> list[str]:
+    """The keys found in any record that the feed's specification doesn't name.
+
+    A key that differs from a staged column only in upper or lower case is left out, since a
+    table can't hold both.
+    """
+    taken = {c.lower() for c in [*dict(spec.fields), *STAGED_COLUMNS[spec.name], "load_id"]}
+    extra = []
+    for key in discover_keys(valid):
+        if key.lower() not in taken:
+            taken.add(key.lower())
+            extra.append(key)
+    return extra
+
+
 def clean_feed(records: DataFrame, spec: FeedSpec, rules: Sequence[str] | None = None,
-               validated: bool = False) -> DataFrame:
+               validated: bool = False, keep: Sequence[str] = ("record_id",),
+               extra: Sequence[str] | None = None) -> DataFrame:
     """Validate (unless already done), parse, normalize, bound and derive, in one narrow stage.
 
     ``rules``: the bounds rules applying to this batch; by default discovered from it.
+    ``keep``: columns of ``records`` that stay.  ``extra``: further payload keys, which become
+    text columns, or timestamps if their name says date; with them come all fields that the
+    specification declares.
     """
     if rules is None:
         rules = present_keys(records if validated else validate_structure(records, spec), spec.bound_rules)
     # Probes above read the input as stored (they stop at the first hit); the parse below is
     # the heavy part, so a small input is first spread over all cores.
     valid = records if validated else validate_structure(spread_small_input(records), spec)
-    df = typed_fields(valid, spec)
+    df = typed_fields(valid, spec, keep)
     df = filter_bounds(df, rules)
     df = coerce_numbers(df, {k: t for k, t in spec.fields if t in _NUMERIC_TYPES})
     if spec.name == "orders":
@@ -182,7 +201,12 @@ def clean_feed(records: DataFrame, spec: FeedSpec, rules: Sequence[str] | None =
     columns = CLEAN_COLUMNS.get(spec.name)
     if columns is None:
         return df.drop(PAYLOAD_MAP)
-    return df.select(*[_typed_or_null(df, c, spec) for c in columns])
+    wanted = dict.fromkeys([*keep, *columns])
+    if extra is not None:
+        wanted |= dict.fromkeys(k for k, t in spec.fields if t != "flag")
+    texts = {k: plain_number_text(F.element_at(PAYLOAD_MAP, F.lit(k))) for k in extra or ()}
+    return df.select(*[_typed_or_null(df, c, spec) for c in wanted],
+                     *[(parse_iso_utc(v) if is_date_column(k) else v).alias(k) for k, v in texts.items()])
 
 
 def _typed_or_null(df: DataFrame, c: str, spec: FeedSpec) -> Column:

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from shelfwise.operators import quality as Q
 from shelfwise.plans import inputs, params
-from shelfwise.plans.preprocess import prepare_feed
+from shelfwise.plans.preprocess import prepare_feed, run_preprocessing, scheduled_run, staged_table
 from shelfwise.sources import layers
 from shelfwise.sources.workspace import new_workspace
 from shelfwise.specs import FEEDS
@@ -180,14 +181,19 @@ def report_document(rows: list[tuple]) -> str:
     return json.dumps(doc, ensure_ascii=False)
 
 
+def audit_tables(spark: SparkSession, tables: dict[str, DataFrame], reference_rows: int | None, root: str,
+                 checked_at: datetime) -> list[tuple]:
+    """Audit the tables and append one entry to the quality log under ``root``; earlier entries stay."""
+    rows = report_rows(_profiles(tables, checked_at), tables, reference_rows, checked_at)
+    entry = spark.createDataFrame([(checked_at, report_document(rows))], "checked_at timestamp, report string")
+    layers.append_quality_log(entry, root)
+    return rows
+
+
 def _audit(spark: SparkSession, base_dir: str) -> tuple[list[tuple], str]:
     """Audit all staged loads, append one quality-log entry; return rows and the log root."""
-    tables = _staged_tables(spark, base_dir)
-    rows = _report(spark, tables, _reference_rows(spark, base_dir))
     root = new_workspace(spark, "quality_audit")
-    entry = spark.createDataFrame([(params.CHECKED_AT, report_document(rows))],
-                                  "checked_at timestamp, report string")
-    layers.append_quality_log(entry, root)
+    rows = audit_tables(spark, _staged_tables(spark, base_dir), _reference_rows(spark, base_dir), root, params.CHECKED_AT)
     return rows, root
 
 
@@ -201,3 +207,25 @@ def logged_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality-log entry an audit appends, read back from the log."""
     _, root = _audit(spark, base_dir)
     return layers.read_quality_log(spark, root).select("checked_at", "report")
+
+
+def audited_weekly_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two scheduled runs a week apart into the same layers, everything staged audited after each.
+
+    The first run takes all records that had arrived, the second those changed in the week before it.
+    """
+    root = new_workspace(spark, "weekly_runs")
+    feeds, reference = inputs.feeds(spark, base_dir), inputs.reference_or_none(spark, base_dir)
+    reference_rows = None if reference is None else reference.count()
+    counts = []
+    for loaded_at in (params.LOADED_AT - timedelta(days=7), params.LOADED_AT):
+        arrived = {n: df.where(F.col("fetched_at") <= F.lit(loaded_at)) for n, df in feeds.items()}
+        job = scheduled_run if counts else run_preprocessing
+        runs = job(spark, arrived, reference, root, loaded_at)
+        counts += [(loaded_at, r.feed, r.rows_extracted, r.rows_extracted - r.rows_clean, r.rows_staged) for r in runs]
+        audit_tables(spark, {n: staged_table(spark, root, n) for n in feeds}, reference_rows, root, loaded_at)
+    runs = spark.createDataFrame(
+        counts, "checked_at timestamp, source string, rows_extracted bigint, rows_rejected bigint, rows_staged bigint")
+    figures = F.from_json("report", "map<string, struct<total: bigint, n_duplicates: bigint, k_uniqueness: double>>")
+    return runs.join(layers.read_quality_log(spark, root), "checked_at").withColumn("audit", figures[F.col("source")]).select(
+        *runs.columns, "audit.*")

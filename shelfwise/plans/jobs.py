@@ -126,3 +126,13 @@ def rebuilt_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
             (F.col("cost_price") if "cost_price" in rows.columns else F.lit(None).cast("double")).alias("cost_price"),
         ))
     return inputs.union_all(frames)
+
+
+def sales_with_all_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged sales with every field that their records carry; orders and stocks are staged likewise."""
+    root = new_workspace(spark, "all_fields")
+    reference = inputs.reference_or_none(spark, base_dir)
+    inputs.per_feed(lambda name: run_feed(
+        spark, inputs.feed(spark, base_dir, name), FEEDS[name], reference if FEEDS[name].costed else None, root,
+        params.LOADED_AT, stages=("stage",), all_fields=True))
+    return staged_table(spark, root, "sales", params.LOADED_AT)

@@ -1,9 +1,8 @@
 """The preprocessing job: extract, land raw, validate, clean, deduplicate, attach cost, stage.
 
-Per feed the plan is two writes: the raw landing of the extracted records and the staging
-append of the deduplicated rows.  Counts of landed and staged rows are read from the
-committed loads; the counts between them come from ``observe`` on the staging write, so
-counting costs no extra pass over the feed.  One load time stamps the whole run.  A run
+Per feed the plan is three writes: the raw landing of the extracted records, the rejected
+records with their reasons, and the staging append of the deduplicated rows.  All row counts
+are read from what was committed.  One load time stamps the whole run.  A run
 started again with the same load time skips the writes whose load partition is already
 committed, and since every write replaces its own load partition, a write that was cut off
 halfway is simply redone.  Cursors are stored only after all staging writes.
@@ -11,18 +10,19 @@ halfway is simply redone.  Cursors are stored only after all staging writes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shelfwise.functions.dates import parse_iso_utc
 from shelfwise.operators.asof import asof_cost_join
-from shelfwise.operators.clean import clean_feed, present_keys
+from shelfwise.operators.clean import clean_feed, present_keys, reject_reasons, undeclared_fields
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
 from shelfwise.sources import layers
@@ -49,9 +49,16 @@ def select_changed(records: DataFrame, since: datetime | None) -> DataFrame:
                        | (F.col(CHANGE_TIME) >= F.lit(since).cast(TimestampType())))
 
 
-def staged_rows(clean: DataFrame, spec: FeedSpec, reference: DataFrame | None) -> DataFrame:
+def last_week(loaded_at: datetime) -> datetime:
+    """Midnight UTC seven days before the load's date: where a run starts if nothing else is said."""
+    day = loaded_at.astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+    return day - timedelta(days=7)
+
+
+def staged_rows(clean: DataFrame, spec: FeedSpec, reference: DataFrame | None,
+                tiebreak: Sequence[Column] | None = None) -> DataFrame:
     """Newest version per business key, then (orders, sales) the cost in force."""
-    rows = dedup_latest(clean, spec.business_key, spec.version_column)
+    rows = dedup_latest(clean, spec.business_key, spec.version_column, tiebreak)
     if spec.costed:
         rows = asof_cost_join(rows, reference)
     return rows
@@ -64,8 +71,8 @@ def prepare_feed(records: DataFrame, spec: FeedSpec, reference: DataFrame | None
     return rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
 
 
-def staged_table(spark: SparkSession, root: str, feed: str, loaded_at: datetime) -> DataFrame:
-    """A load's staged rows; an empty table with their columns if the load staged none."""
+def staged_table(spark: SparkSession, root: str, feed: str, loaded_at: datetime | None = None) -> DataFrame:
+    """The staged rows of all loads, or of one; an empty table with their columns if there are none."""
     try:
         return layers.read_staging(spark, root, feed, loaded_at)
     except AnalysisException as error:
@@ -82,8 +89,8 @@ class FeedRun:
     feed: str
     since: datetime | None
     rows_extracted: int
-    rows_valid: int | None
-    rows_clean: int | None
+    rows_valid: int
+    rows_clean: int
     rows_staged: int
     next_cursor: datetime | None
 
@@ -96,21 +103,24 @@ def run_feed(
     root: str,
     loaded_at: datetime,
     since: datetime | None = None,
-    stages: tuple[str, ...] = ("raw", "stage"),
+    stages: tuple[str, ...] = ("raw", "rejects", "stage"),
     rules: tuple[str, ...] | None = None,
     run: str = "",
+    all_fields: bool = False,
 ) -> FeedRun:
-    """Run one feed: land its extracted records raw, then stage its cleaned rows.
+    """Run one feed: land its extracted records raw, set rejected ones aside, stage its cleaned rows.
 
-    ``stages`` limits the run to some of the two writes.  Writes already committed for this
+    ``stages`` limits the run to some of the three writes.  Writes already committed for this
     load are not redone.  ``rules``: the bounds rules to apply; by default those whose field
     some valid record of the batch carries.  Discovering them costs one more pass over the
     batch if no record carries all of them, so a deployment that knows what an endpoint sends
     can pass the rules and skip it.  ``run`` tells loads with the same load time apart.
+    ``all_fields`` stages every field that the records carry, not only those the feed declares;
+    of a key's equally new records it keeps the one with the greatest ``record_id``.
     """
     do_raw = "raw" in stages and not layers.raw_load_committed(spark, root, spec.name, loaded_at, run)
     do_stage = "stage" in stages and not layers.staging_load_committed(spark, root, spec.name, loaded_at, run)
-    if do_stage and rules is None:
+    if rules is None and (do_stage or "rejects" in stages):
         # Probe the input as stored: each probe stops at its first hit.
         rules = present_keys(validate_structure(select_changed(records, since), spec), spec.bound_rules)
     extracted = select_changed(spread_small_input(records), since)
@@ -123,19 +133,22 @@ def run_feed(
         layers.land_raw(extracted.observe(obs, cursor_expr.alias("cursor")), root, spec.name, loaded_at, run)
         cursor = obs.get["cursor"]
 
-    # Step counts between the writes come from metrics gathered while writing; the counts of
-    # what was landed and staged are read from the committed loads, which stay exact even
-    # when stages were re-run after a lost executor.
-    n_valid = n_clean = None
+    n_structure = n_bounds = 0
+    if "rejects" in stages:
+        rejects = with_payload_map(extracted).select(
+            F.lit(spec.name).alias("feed"), "record_id", "payload", reject_reasons(spec, rules).alias("reasons"))
+        layers.quarantine(rejects.where(F.size("reasons") > 0), root, "rejects", loaded_at, run)
+        n_structure, n_bounds = layers.rejected_rows(spark, root, spec.name, loaded_at, run)
+
     if do_stage:
         valid = validate_structure(extracted, spec)
-        obs_v, obs_c = (Observation(f"{s}_{spec.name}") for s in ("valid", "clean"))
-        valid = valid.observe(obs_v, F.count(F.lit(1)).alias("n"))
-        clean = clean_feed(valid, spec, rules, validated=True).observe(obs_c, F.count(F.lit(1)).alias("n"))
-        rows = staged_rows(clean, spec, reference)
-        rows = rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
+        if all_fields:
+            clean = clean_feed(valid, spec, rules, validated=True, extra=undeclared_fields(valid, spec))
+            rows = staged_rows(clean, spec, reference, [F.col("record_id").desc()])
+        else:
+            rows = staged_rows(clean_feed(valid, spec, rules, validated=True), spec, reference)
+            rows = rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
         layers.stage(rows, root, spec.name, loaded_at, run)
-        n_valid, n_clean = obs_v.get["n"], obs_c.get["n"]
 
     if "raw" in stages:
         n_extracted = layers.committed_rows(spark, root, layers.RAW, spec.name, loaded_at, run)
@@ -144,7 +157,8 @@ def run_feed(
     if since is not None and cursor is None:
         cursor = extracted.agg(cursor_expr.alias("cursor")).first()["cursor"]
     n_staged = layers.committed_rows(spark, root, layers.STAGING, spec.name, loaded_at, run) if "stage" in stages else 0
-    return FeedRun(spec.name, since, n_extracted, n_valid, n_clean, n_staged,
+    n_valid = n_extracted - n_structure
+    return FeedRun(spec.name, since, n_extracted, n_valid, n_valid - n_bounds, n_staged,
                    cursor if cursor is not None else since)
 
 
@@ -179,6 +193,18 @@ def run_preprocessing(
         return list(pool.map(one, names))
 
 
+def scheduled_run(
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    reference: DataFrame | None,
+    root: str,
+    loaded_at: datetime,
+    since: datetime | None = None,
+) -> list[FeedRun]:
+    """Preprocess what changed since ``since``, by default in the week before the load."""
+    return run_preprocessing(spark, feeds, reference, root, loaded_at, since or last_week(loaded_at))
+
+
 def incremental_run(
     spark: SparkSession,
     feeds: dict[str, DataFrame],

@@ -748,3 +748,60 @@ NEVER_STAGED_SQL = f"WITH {_valid_ctes('orders')}, {_valid_ctes('sales')}\n" \
                    f"{_never_staged('orders', 'srid')}\nUNION ALL\n{_never_staged('sales', 'saleID')}"
 
 ORACLE_SQL["never_staged"] = NEVER_STAGED_SQL
+
+SALES_WITH_ALL_FIELDS_SQL = f"""WITH {_clean_ctes('sales')}, {_COST_REF_CTE},
+newest AS (
+  SELECT * FROM sales_clean
+  QUALIFY row_number() OVER (PARTITION BY {_KEY['sales']} ORDER BY lastChangeDate DESC NULLS LAST, record_id DESC) = 1),
+{_costed('sales').replace('sales_latest', 'newest')}
+SELECT c.*, {_num(_j('forPay'))} AS forPay, {", ".join(f"{_j(k)} AS {k}" for k in ('finishedPrice', 'spp', 'barcode', 'incomeID', 'gNumber'))},
+  {_LOADED_AT} AS stg_loaded_at
+FROM sales_costed c JOIN sale_feed USING (record_id)"""
+
+ORACLE_SQL["stage_full_records"] = SALES_WITH_ALL_FIELDS_SQL
+
+
+def _history(feed: str) -> str:
+    has = ", ".join(f"bool_or(list_contains(keys, '{r}')) AS r_{r}" for r in _RULES[feed])
+    return f"""SELECT fetch_id, '{feed}' AS feed, loaded_at, rows_extracted, coalesce(rows_valid, 0) AS rows_valid,
+  coalesce(rows_clean, 0) AS rows_clean, coalesce(rows_staged, 0) AS rows_staged, coalesce(new_keys, 0) AS new_keys
+FROM (
+  WITH {_valid_ctes(feed)},
+  valid AS (SELECT v.*, t.fetch_id FROM {feed}_valid v JOIN {_TABLE[feed]} t USING (record_id)),
+  rules AS (SELECT fetch_id, {has} FROM valid GROUP BY fetch_id),
+  clean AS (SELECT fetch_id, {_CLEAN_SELECT[feed]} FROM valid JOIN rules USING (fetch_id) WHERE {_bounds_pass(feed)}),
+  staged AS (SELECT DISTINCT fetch_id, {_KEY[feed]} FROM clean),
+  first_seen AS (SELECT min(fetch_id) AS fetch_id FROM staged GROUP BY {_KEY[feed]})
+  SELECT * FROM (SELECT fetch_id, count(*) AS rows_extracted FROM {_TABLE[feed]} GROUP BY 1)
+  LEFT JOIN (SELECT fetch_id, count(*) AS rows_valid FROM valid GROUP BY 1) USING (fetch_id)
+  LEFT JOIN (SELECT fetch_id, count(*) AS rows_clean FROM clean GROUP BY 1) USING (fetch_id)
+  LEFT JOIN (SELECT fetch_id, count(*) AS rows_staged FROM staged GROUP BY 1) USING (fetch_id)
+  LEFT JOIN (SELECT fetch_id, count(*) AS new_keys FROM first_seen GROUP BY 1) USING (fetch_id))
+JOIN stamps USING (fetch_id)"""
+
+
+STAGING_HISTORY_SQL = "WITH stamps AS (SELECT fetch_id, max(fetched_at) AS loaded_at FROM (" + " UNION ALL ".join(
+    f"SELECT fetch_id, fetched_at FROM {t}" for t in _TABLE.values()) + ") GROUP BY 1)\n" + \
+    "\nUNION ALL\n".join(_history(f) for f in _TABLE)
+
+ORACLE_SQL["backfill_by_fetch"] = STAGING_HISTORY_SQL
+
+
+def _weekly_audit(feed: str) -> str:
+    changed = (f"CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN {_ts(_j('lastChangeDate'))} END")
+    loads = (("2026-06-24 06:00:00", "true"),
+             ("2026-07-01 06:00:00", f"coalesce({changed} >= TIMESTAMP '2026-06-24 00:00:00', true)"))
+    runs = " UNION ALL ".join(f"""SELECT * FROM (
+    WITH {_clean_ctes(feed, f"(SELECT * FROM {_TABLE[feed]} WHERE fetched_at <= TIMESTAMP '{at}' AND {taken})")}
+    SELECT TIMESTAMP '{at}' AS checked_at, (SELECT count(*) FROM {feed}_obj) AS rows_extracted,
+      (SELECT count(*) FROM {feed}_clean) AS rows_clean,
+      (SELECT list(({_KEY[feed]})) FROM {feed}_latest) AS keys)""" for at, taken in loads)
+    return f"""SELECT checked_at, '{feed}' AS source, rows_extracted, rows_extracted - rows_clean AS rows_rejected,
+  len(keys) AS rows_staged, len(all_keys) AS total, len(all_keys) - len(list_distinct(all_keys)) AS n_duplicates,
+  round(1 - (len(all_keys) - len(list_distinct(all_keys))) / len(all_keys), 4) AS k_uniqueness
+FROM (SELECT *, flatten(list(keys) OVER (ORDER BY checked_at)) AS all_keys FROM ({runs}))"""
+
+
+AUDITED_WEEKLY_RUNS_SQL = "\nUNION ALL\n".join(_weekly_audit(f) for f in _TABLE)
+
+ORACLE_SQL["preprocess_and_audit"] = AUDITED_WEEKLY_RUNS_SQL

@@ -178,6 +178,15 @@ def read_quarantine(spark: SparkSession, root: str, kind: str, schema: StructTyp
     return spark.createDataFrame([], schema) if df is None else df.drop("load_id")
 
 
+def rejected_rows(spark: SparkSession, root: str, feed: str, loaded_at: datetime, run: str = "") -> tuple[int, int]:
+    """How many records of a load were set aside for their structure, and for a bound."""
+    df = _read_if_exists(spark, os.path.join(root, QUARANTINE, "rejects", f"feed={feed}", f"load_id={load_id(loaded_at, run)}"))
+    if df is None:
+        return 0, 0
+    structure = F.array_contains("reasons", "structure")
+    return tuple(df.agg(F.count_if(structure), F.count_if(~structure)).first())
+
+
 # --------------------------------------------------------------------------- commits
 
 def _raw_load_path(root: str, source_type: str, loaded_at: datetime, run: str = "") -> str:

@@ -135,3 +135,37 @@ def test_an_empty_feed_stages_an_empty_table(spark, small):
     assert [(r.rows_extracted, r.rows_staged) for r in runs] == [(0, 0)] * 3
     for name in feeds:
         assert staged_table(spark, root, name, LOADED_AT).select(*STAGED_COLUMNS[name]).count() == 0
+
+
+def test_rejected_records_are_kept_with_their_reasons(spark, small):
+    root = _root()
+    runs = run_preprocessing(spark, inputs.feeds(spark, small), inputs.reference(spark, small), root, LOADED_AT)
+    kept = layers.read_quarantine(spark, root, "rejects", None)
+    counts = {r.feed: r["count"] for r in kept.groupBy("feed").count().collect()}
+    assert counts == {r.feed: r.rows_extracted - r.rows_clean for r in runs}
+    assert kept.where("size(reasons) = 0 or payload is null").isEmpty()
+
+
+def test_new_fields_become_columns_of_the_staging_table(spark):
+    root = _root()
+    # The sales below are made up for the test.
+    base = '"srid": "s%d", "date": "2026-06-01", "nmId": 7, "supplierArticle": "a", "priceWithDisc": 5, "saleID": "S%d"'
+    for day, extra in ((1, '"barcode": " 007 "'), (2, '"barcode": null, "giftDate": "2026-06-02", "weight": 12502535.25')):
+        records = spark.createDataFrame([(day, "{" + base % (day, day) + ", " + extra + "}")], "record_id long, payload string")
+        run_feed(spark, records, SALES, None, root, LOADED_AT.replace(day=day), stages=("stage",), all_fields=True)
+    rows = layers.read_staging(spark, root, "sales").orderBy("record_id").select("barcode", "giftDate", "weight").collect()
+    assert [tuple(r) for r in rows] == [(" 007 ", None, None), (None, datetime(2026, 6, 2), "12502535.25")]
+
+
+def test_a_replaced_table_takes_further_loads(spark):
+    root = _root()
+    # One-row batches made up for the test.
+    row = spark.sql("select 'a' as srid, timestamp'2026-06-01 00:00:00' as stg_loaded_at")
+    layers.stage(row, root, "sales", LOADED_AT)
+    before = layers.read_staging(spark, root, "sales")
+    layers.replace_staging(row.withColumn("srid", F.lit("b")), root, "sales")
+    assert [r.srid for r in before.collect()] == ["a"]
+    layers.stage(row.withColumn("srid", F.lit("c")), root, "sales", LOADED_AT)
+    assert sorted(r.srid for r in layers.read_staging(spark, root, "sales").collect()) == ["b", "c"]
+    layers.replace_staging(row.limit(0), root, "sales")
+    assert layers.read_staging(spark, root, "sales", schema=row.schema).isEmpty()

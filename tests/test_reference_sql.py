@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import analytics, audit, costing, ingest, jobs, staging
+from shelfwise.plans import analytics, audit, backfill, costing, ingest, jobs, staging
 from shelfwise.plans.reference_sql import ORACLE_SQL
 from shelfwise.streaming import landing, rejects
 from tests.compare import compare
@@ -68,6 +68,9 @@ QUERIES = {
     "current_stock_snapshot_by_day": analytics.daily_stock,
     "order_outcomes": analytics.order_outcomes,
     "never_staged": ingest.never_staged,
+    "stage_full_records": jobs.sales_with_all_fields,
+    "backfill_by_fetch": backfill.staging_history,
+    "preprocess_and_audit": audit.audited_weekly_runs,
 }
 
 
