@@ -8,6 +8,8 @@ object -- truncated text, arrays, scalars -- parse to null.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
@@ -26,16 +28,22 @@ def payload_map(payload: Column) -> Column:
     return F.element_at(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), 1)
 
 
-# Spark writes doubles of 1e7 and above in scientific notation ('1.250253511E7') when it
-# turns a JSON number into text; payload literals are plain decimals ('12502535.11').
-_SCIENTIFIC = r"^-?\d(\.\d+)?E\d{1,2}$"
+# What stands between two numbers: whole texts, or anything that is neither text nor digit.
+_BETWEEN = r'(?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+
+def quoted_numbers(payload: Column) -> Column:
+    """The payload with every number value as text, so that parsing keeps it as it was written.
+
+    The parser alone would turn 1.50 into 1.5.  Malformed payloads stay malformed.
+    """
+    return F.regexp_replace(payload, rf"\G({_BETWEEN})({_NUMBER})(?=\s*+[,}}\]])", '$1"$2"')
 
 
-def plain_number_text(text: Column) -> Column:
-    """Rewrite scientific-notation number text as the plain decimal literal; other text as is."""
-    digits = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), "0+$", "")
-    plain = F.regexp_replace(digits, r"\.$", ".0")
-    return F.when(text.rlike(_SCIENTIFIC), plain).otherwise(text)
+def whole_numbers(payload: Column, keys: Iterable[str]) -> Column:
+    """The payload with numbers such as 61000017.0 under ``keys`` written without their fraction."""
+    return F.regexp_replace(payload, rf'("(?:{"|".join(keys)})"\s*+:\s*+-?\d++)\.0++(?=\s*+[,}}])', "$1")
 
 
 def payload_variant_map(payload: Column) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from shelfwise.functions.dates import is_date_column, parse_iso_utc
-from shelfwise.functions.json import plain_number_text
 from shelfwise.functions.numbers import lenient_double
 from shelfwise.functions.text import strip_unicode_space, truthy_flag
 from shelfwise.operators.validate import PAYLOAD_MAP, is_structurally_valid, validate_structure, with_payload_map
@@ -28,20 +27,10 @@ _NUMERIC_TYPES = {"double": DoubleType(), "bigint": LongType()}
 
 # --------------------------------------------------------------------------- parse
 
-def parse_records(valid: DataFrame, keys: Sequence[str], keep: Sequence[str] = ("record_id",),
-                  literal_numbers: bool = False) -> DataFrame:
-    """One string column per payload key: the value's text, null when absent or null.
-
-    ``literal_numbers`` renders large numbers as written in the payload rather than in the
-    parser's scientific notation; it matters only where the text itself is output.
-    """
-    m = F.col(PAYLOAD_MAP)
-
-    def text(k: str) -> Column:
-        v = F.element_at(m, F.lit(k))
-        return plain_number_text(v) if literal_numbers else v
-
-    return with_payload_map(valid).select(*keep, *[text(k).alias(k) for k in keys], F.col(PAYLOAD_MAP))
+def parse_records(valid: DataFrame, keys: Sequence[str], keep: Sequence[str] = ("record_id",)) -> DataFrame:
+    """One string column per payload key: the value's text, null when absent or null."""
+    texts = [F.element_at(PAYLOAD_MAP, F.lit(k)).alias(k) for k in keys]
+    return with_payload_map(valid).select(*keep, *texts, F.col(PAYLOAD_MAP))
 
 
 def discover_keys(valid: DataFrame) -> list[str]:
@@ -204,7 +193,7 @@ def clean_feed(records: DataFrame, spec: FeedSpec, rules: Sequence[str] | None =
     wanted = dict.fromkeys([*keep, *columns])
     if extra is not None:
         wanted |= dict.fromkeys(k for k, t in spec.fields if t != "flag")
-    texts = {k: plain_number_text(F.element_at(PAYLOAD_MAP, F.lit(k))) for k in extra or ()}
+    texts = {k: F.element_at(PAYLOAD_MAP, F.lit(k)) for k in extra or ()}
     return df.select(*[_typed_or_null(df, c, spec) for c in wanted],
                      *[(parse_iso_utc(v) if is_date_column(k) else v).alias(k) for k, v in texts.items()])
 

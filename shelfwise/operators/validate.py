@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.json import payload_map
-from shelfwise.specs import FeedSpec
+from shelfwise.functions.json import payload_map, quoted_numbers, whole_numbers
+from shelfwise.specs import ID_FIELDS, FeedSpec
 
 PAYLOAD_MAP = "_payload"
 
 
-def with_payload_map(records: DataFrame, payload_col: str = "payload") -> DataFrame:
+def with_payload_map(records: DataFrame, payload_col: str = "payload", literal_numbers: bool = False) -> DataFrame:
     """Attach the parsed payload (``map<string,string>``, null when not a JSON object).
 
+    Ids sent as decimal numbers (61000017.0) become digits.  ``literal_numbers`` keeps every number
+    as it was written instead, where its text itself is output.
+
     The parse is the costliest step of the whole job, so it must run once per record.  A
     plain column would be copied by the optimizer into every filter pushed beneath it (key
     checks, bounds), parsing each payload many times.  Producing the map through a one-element
@@ -27,7 +30,9 @@ def with_payload_map(records: DataFrame, payload_col: str = "payload") -> DataFr
     """
     if PAYLOAD_MAP in records.columns:
         return records
-    return records.select("*", F.explode(F.array(payload_map(F.col(payload_col)))).alias(PAYLOAD_MAP))
+    payload = F.col(payload_col)
+    payload = quoted_numbers(payload) if literal_numbers else whole_numbers(payload, ID_FIELDS)
+    return records.select("*", F.explode(F.array(payload_map(payload))).alias(PAYLOAD_MAP))
 
 
 def missing_keys(spec: FeedSpec, parsed: Column | None = None) -> Column:

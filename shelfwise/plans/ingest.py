@@ -41,16 +41,17 @@ def structure_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
         "feed", "record_id", "payload", "reason", "missing")
 
 
-def _valid(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+def _valid(spark: SparkSession, base_dir: str, name: str, spread: bool = True, literal_numbers: bool = False) -> DataFrame:
     records = inputs.feed(spark, base_dir, name)
-    return validate_structure(spread_small_input(records) if spread else records, FEEDS[name])
+    parsed = with_payload_map(spread_small_input(records) if spread else records, literal_numbers=literal_numbers)
+    return validate_structure(parsed, FEEDS[name])
 
 
 def sales_as_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid sales with one text column per payload key found in any record."""
-    valid = _valid(spark, base_dir, "sales")
+    valid = _valid(spark, base_dir, "sales", literal_numbers=True)
     keys = C.discover_keys(valid)
-    return C.parse_records(valid, keys, literal_numbers=True).drop(C.PAYLOAD_MAP)
+    return C.parse_records(valid, keys).drop(C.PAYLOAD_MAP)
 
 
 def sales_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def bounds_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def set_aside(name: str) -> None:
         rules = C.present_keys(_valid(spark, base_dir, name, spread=False), FEEDS[name].bound_rules)
-        valid = _valid(spark, base_dir, name)
-        parsed = C.parse_records(valid, list(rules), literal_numbers=True)
+        valid = _valid(spark, base_dir, name, literal_numbers=True)
+        parsed = C.parse_records(valid, list(rules))
         failures = C.bound_failures(parsed, rules).select(F.lit(name).alias("feed"), "record_id", "field", "value")
         layers.quarantine(failures, root, "bounds", params.LOADED_AT)
 

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shelfwise.functions.dates import parse_iso_utc
+from shelfwise.functions.json import whole_numbers
 from shelfwise.operators.asof import asof_cost_join
 from shelfwise.operators.clean import clean_feed, present_keys, reject_reasons, undeclared_fields
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
 from shelfwise.sources import layers
 from shelfwise.sources.tables import spread_small_input
-from shelfwise.specs import FEEDS, STAGED_COLUMNS, FeedSpec
+from shelfwise.specs import FEEDS, ID_FIELDS, STAGED_COLUMNS, FeedSpec
 
 CHANGE_TIME = "_change_time"
 
@@ -143,6 +144,8 @@ def run_feed(
     if do_stage:
         valid = validate_structure(extracted, spec)
         if all_fields:
+            ids_whole = extracted.drop(PAYLOAD_MAP).withColumn("payload", whole_numbers(F.col("payload"), ID_FIELDS))
+            valid = validate_structure(with_payload_map(ids_whole, literal_numbers=True), spec)
             clean = clean_feed(valid, spec, rules, validated=True, extra=undeclared_fields(valid, spec))
             rows = staged_rows(clean, spec, reference, [F.col("record_id").desc()])
         else:

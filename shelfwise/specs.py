@@ -130,6 +130,9 @@ STOCKS = FeedSpec(
 
 FEEDS: dict[str, FeedSpec] = {s.name: s for s in (ORDERS, SALES, STOCKS)}
 
+# Fields that hold ids, in any feed.
+ID_FIELDS = sorted({k for s in FEEDS.values() for k, t in s.fields if t == "id"})
+
 # Output column order of the cleaned tables (payload fields plus derived flags).
 CLEAN_COLUMNS: dict[str, tuple[str, ...]] = {
     "orders": (

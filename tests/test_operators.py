@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_iso_utc
 from shelfwise.functions.json import payload_map
+from shelfwise.operators.validate import with_payload_map
 from shelfwise.operators import quality as Q
 from shelfwise.operators.asof import asof_cost_join
 from shelfwise.operators.clean import clean_feed, normalize_dates, normalize_ids, present_keys
@@ -260,3 +261,18 @@ def test_bounds_rules_do_not_depend_on_the_order_of_records(spark):
     for order in (payloads, payloads[::-1]):
         frame = spark.createDataFrame([(p,) for p in order], "payload string")
         assert present_keys(frame, ["quantity", "totalPrice", "discountPercent"]) == ["quantity", "totalPrice"]
+
+
+def test_numbers_keep_their_text_and_ids_their_digits(spark):
+    # Payloads made up for the test.
+    payloads = ['{"nmId": 100000621.0, "a": 1.50, "b": 12502535.10, "c": 1e5, "d": -0.0}',
+                '{"nmId":"61000017.0","a":"x: 1.50, \\" 2.50, ", "b" : [1.0], "c":null,"d":true}',
+                '{"nmId": 07, "a": 1}', '{"nmId": 7, 5: 1}', '{"nmId": 7.0']
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    as_written, plain = [[r[0] for r in with_payload_map(rows, literal_numbers=w).select("_payload").collect()] for w in (True, False)]
+    assert as_written[0] == {"nmId": "100000621.0", "a": "1.50", "b": "12502535.10", "c": "1e5", "d": "-0.0"}
+    assert as_written[1]["a"] == plain[1]["a"] == 'x: 1.50, " 2.50, ' and as_written[1]["c"] is None
+    assert [r and r["nmId"] for r in plain] == ["100000621", "61000017.0", None, None, None]
+    assert as_written[2:] == [None] * 3
+    long = '{"a": "' + "1, \\n" * 200_000 + '", "b": 1.50}'
+    assert with_payload_map(spark.createDataFrame([(long,)], "payload string"), literal_numbers=True).first()["_payload"]["b"] == "1.50"

@@ -66,6 +66,23 @@ def test_current_table_equals_the_batch_job(spark, landing, feed):
     assert sorted(current.collect(), key=repr) == sorted(batch.collect(), key=repr)
 
 
+def test_current_table_goes_on_under_a_new_checkpoint(spark, landing):
+    src, land = landing
+    table, early = os.path.join(_tmp(), "current"), _tmp()
+    files = sorted(f for f in os.listdir(land) if f.startswith("stock_feed"))
+    for f in files[:4]:
+        os.link(os.path.join(land, f), os.path.join(early, f))
+    # Four batches of one file, then everything in one batch, which counts from 0 again.
+    for folder, at_once in ((early, 1), (land, len(files))):
+        q = start_current_table(spark, folder, "stocks", table, os.path.join(_tmp(), "ckpt"), available_now=True,
+                                buckets=4, max_files_per_trigger=at_once)
+        q.awaitTermination()
+        assert len(q.recentProgress) >= (4 if at_once == 1 else 1)
+    batch = prepare_feed(inputs.feed(spark, src, "stocks"), FEEDS["stocks"], None)
+    current = read_current(spark, table, "stocks").select(*[c for c in batch.columns if c != "record_id"])
+    assert sorted(current.collect(), key=repr) == sorted(batch.drop("record_id").collect(), key=repr)
+
+
 def test_stream_reject_counts_only_grow_and_end_at_the_batch_counts(spark, landing):
     src, land = landing
     counts, ckpt = os.path.join(_tmp(), "counts"), os.path.join(_tmp(), "ckpt")
