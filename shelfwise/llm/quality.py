@@ -16,16 +16,31 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import saved
+from shelfwise.llm.storage import bound, saved
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 BUCKETS = 4096
 CHUNK = 4096
+#: Words among which repeated ones are counted; their share grows with the number of words looked at.
+STRETCH = 400
 #: Texts of each posterior class that the scorer learns from.
 TEXTS_PER_CLASS = 1500
 FREQUENT_WORDS = r"(?i)\b(the|of|and|to|in|is|la|le|les|de|des|et|un|que|en|el|los|der|die|und|das|von|zu|ein)\b"
 
 
+def repeated_words(words: Column) -> Column:
+    """The share of repeated words in the stretch that has most of them.
+
+    Stretches of equal length cover all words; the last one ends with the text.
+    """
+    def fewest_distinct(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words), F.lit(1)) - 1, F.lit(STRETCH))
+        last = F.greatest(F.size(words) - STRETCH, F.lit(0))
+        return F.array_min(F.transform(starts, lambda at: F.size(F.array_distinct(F.slice(words, F.least(at, last) + 1, STRETCH)))))
+
+    return 1 - bound(words, fewest_distinct) / F.least(F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH))
+
+
 def heuristic_votes(text: Column) -> dict[str, Column]:
     """Votes by name; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -44,7 +59,7 @@ def heuristic_votes(text: Column) -> dict[str, Column]:
         "capitals": vote(share(r"\p{Lu}"), 0.1, 0.3),
         "shouting": vote(share(r"!"), 0.005, 0.03),
         "repetition": F.when(count < 20, ABSTAIN).otherwise(
-            vote(1 - F.size(F.array_distinct(F.slice(words, 1, 400))) / F.least(count, F.lit(400)), 0.6, 0.75)),
+            bound(repeated_words(words), lambda share: vote(share, 0.6, 0.75))),
         "frequent_words": vote(-F.regexp_count(text, F.lit(FREQUENT_WORDS)) / count, -0.12, -0.03),
     }
 

@@ -191,6 +191,14 @@ def test_quality_against_labels(spark, sf001):
     assert shares[1] > 0.9 and shares[0] < 0.7
 
 
+def test_repetition_is_found_anywhere_in_a_text(spark):
+    rng = random.Random(6)
+    normal = invented_words(rng, 700)
+    texts = [normal, normal + " again and" * 300, "again and " * 300 + normal, " ".join([normal, "again " * 420, normal]), "again " * 30, "again", "", None]
+    votes = documents(spark, texts).select("doc_id", quality.heuristic_votes(F.col("text"))["repetition"].alias("vote")).orderBy("doc_id").collect()
+    assert [r["vote"] for r in votes] == [quality.GOOD, *[quality.BAD] * 4, *[quality.ABSTAIN] * 3]
+
+
 def test_vote_model_finds_the_heuristics_that_are_right():
     rng = np.random.default_rng(0)
     truth = rng.random(5000) < 0.7
