@@ -128,6 +128,16 @@ def fit_scorer(texts: list[str], good: np.ndarray, steps: int = 300, rate: float
     return LinearScorer(w[:-1], float(w[-1]))
 
 
+def smallest_keys(rows: DataFrame, group: str, wanted: int) -> DataFrame:
+    """Rows with about the ``4 * wanted`` smallest of each group's 64-bit hash keys, in column ``key``.
+
+    They are found by the groups' sizes alone, so that ranking them never gathers a whole group in one task.
+    """
+    shares = rows.groupBy(group).agg((4.0 * wanted / F.approx_count_distinct("key")).alias("_share"))
+    return (rows.join(F.broadcast(shares), group)
+            .where(F.col("key") / float(1 << 64) + 0.5 <= F.col("_share")).select(*rows.columns))
+
+
 def score_quality(docs: DataFrame, per_class: int = TEXTS_PER_CLASS, threshold: float = 0.5) -> DataFrame:
     """Add ``weak_label`` (posterior of the votes), ``quality`` (the scorer's, 0 to 1) and ``kept``.
 
@@ -151,9 +161,10 @@ def score_quality(docs: DataFrame, per_class: int = TEXTS_PER_CLASS, threshold:
     def posterior(votes: Column) -> Column:
         return F.element_at(label, F.array_join(votes.cast("array<string>"), ","))
 
-    chosen = (voted.select("key", posterior(F.col("votes")).alias("good")).distinct()
-              .withColumn("n", F.row_number().over(Window.partitionBy(F.col("good") >= 0.5).orderBy("key")))
-              .where(F.col("n") <= per_class).drop("n"))
+    judged = voted.select("key", posterior(F.col("votes")).alias("good")).withColumn("is_good", F.col("good") >= 0.5)
+    chosen = (smallest_keys(judged, "is_good", per_class).distinct()
+              .withColumn("n", F.row_number().over(Window.partitionBy("is_good").orderBy("key")))
+              .where(F.col("n") <= per_class).select("key", "good"))
     start = F.pmod("key", F.greatest(F.length("text") - CHUNK, F.lit(1))).cast("int") + 1
     sample = (written.join(F.broadcast(chosen), "key")
               .groupBy("key").agg(F.first("good").alias("good"), F.first(F.substring(F.col("text"), start, F.lit(CHUNK))).alias("text"))

@@ -199,6 +199,15 @@ def test_repetition_is_found_anywhere_in_a_text(spark):
     assert [r["vote"] for r in votes] == [quality.GOOD, *[quality.BAD] * 4, *[quality.ABSTAIN] * 3]
 
 
+def test_only_the_smallest_keys_of_a_class_are_ranked(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), (F.col("id") % 100 > 0).alias("is_good")).cache()
+    drawn = quality.smallest_keys(rows, "is_good", 100).toPandas()
+    for is_good, most in ((True, 600), (False, 200)):
+        keys = sorted(r["key"] for r in rows.where(F.col("is_good") == is_good).collect())
+        got = sorted(drawn["key"][drawn["is_good"] == is_good])
+        assert 100 <= len(got) <= most and got == keys[:len(got)]
+
+
 def test_vote_model_finds_the_heuristics_that_are_right():
     rng = np.random.default_rng(0)
     truth = rng.random(5000) < 0.7
