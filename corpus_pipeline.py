@@ -1,8 +1,9 @@
 """Turning raw documents into packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, with their columns
-unchanged; the last returns each document's place in the training sequences.  Every stage's result
-is written to the shared folder, so that a lost executor never costs more than the current stage.
+unchanged; the last returns each document's token ids and their place in the training sequences.
+Every stage's result is written to the shared folder, so that a lost executor never costs more than
+the current stage.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, language, queries, secrets, simhash
+from shelfwise.llm import contamination, language, packing, queries, secrets, simhash
 from shelfwise.llm.storage import read_table, saved
 
 #: Documents whose language is less certain than this are not used.
@@ -41,8 +42,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece its place in a training sequence."""
-    return queries.packed_digest(docs)
+    """``doc_id, piece, start, ids, length, sequence_id, offset``: all tokens and where they go.
+
+    A training sequence is the ``ids`` of its pieces, joined in the order of their ``offset``.
+    """
+    pieces = packing.token_pieces(docs, queries.tokenizer_file())
+    return packing.pack(saved(pieces.withColumn("length", packing.token_count()), "pieces"))
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.numbering import number_within
@@ -81,6 +81,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, "doc_id long, piece int, start long, ids binary")
 
 
+def token_count() -> Column:
+    """The ``length`` in tokens of a piece's ``ids``."""
+    return (F.octet_length("ids") / 4).cast("long").alias("length")
+
+
 def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
     """Where the pieces of each length go: ``length, first, last, each, sequence, offset``.
 

@@ -58,17 +58,14 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's place in training sequences of 4096 tokens."""
-    return packed_digest(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def packed_digest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of ``docs``, with a checksum of its token ids in place of the ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(docs, tokenizer).select(
-        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(saved(pieces, "pieces"))
+def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens, with a checksum of its token ids in place of the ids."""
+    pieces = packing.token_pieces(read_table(spark, sf_dir, "documents"), tokenizer_file(tokenizer_dir))
+    return packing.pack(saved(pieces.select("doc_id", "piece", "start", packing.token_count(), F.crc32("ids").alias("ids_crc32")), "pieces"))
 
 
 def held_out(doc_id: Column) -> Column:

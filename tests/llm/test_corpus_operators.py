@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, language, packing, quality, repeats, reputation, secrets, sharding, simhash, vectors
+import corpus_pipeline
+from shelfwise.llm import contamination, language, packing, quality, queries, repeats, reputation, secrets, sharding, simhash, vectors
 
 DOCS = "doc_id long, text string, secrets string, _key string"
 
@@ -113,6 +115,29 @@ def test_packing_fits_and_keeps_every_token(spark):
     assert packed["sequence_id"].nunique() <= 1.1 * packed["length"].sum() / 50 + 1
 
 
+def test_packed_sequences_hold_every_token(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(7)
+    docs = documents(spark, [None, "", *[invented_words(rng, n) for n in (5, 5, 300, 900, 2500)]])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    sequences = {}
+    for r in packed:
+        sequence = sequences.setdefault(r["sequence_id"], [])
+        assert r["offset"] == len(sequence)
+        sequence.extend(np.frombuffer(r["ids"], "<u4").tolist())
+    assert max(map(len, sequences.values())) <= packing.CAPACITY
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        places = sorted((r["start"], r["sequence_id"], r["offset"], r["length"]) for r in packed if r["doc_id"] == doc_id)
+        ids = [i for _, n, at, length in places for i in sequences[n][at:at + length]]
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+    digest = queries.packed_documents(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in digest} == {
+        (r["doc_id"], r["piece"], r["start"], r["length"], zlib.crc32(r["ids"]), r["sequence_id"], r["offset"]) for r in packed}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_packing_plan_places_each_piece_once(seed):
     rng = random.Random(seed)
