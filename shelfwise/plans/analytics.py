@@ -30,15 +30,17 @@ def current_sales_by_product(staged: DataFrame) -> DataFrame:
 
 
 def weekly_profit_by_product(sales: DataFrame, reference: DataFrame | None) -> DataFrame:
-    """``nmId, week_start`` -> counts, revenue, cost, profit over rows with a known cost."""
+    """``nmId, week_start`` -> counts, revenue, cost, profit over rows with a known cost.
+
+    Sales without a readable date have a null ``week_start``, so that the totals cover all sales.
+    """
     dated = sales.withColumn("date", to_utc_timestamp_column(F.col("date"), sales.schema["date"].dataType))
     costed = asof_cost_join(dated.drop("cost_price"), reference, salt_column="srid")
     sign = (F.when(F.col("operation_type") == "sale", F.lit(1.0))
             .when(F.col("operation_type") == "return", F.lit(-1.0)))
     with_cost = F.col("cost_price").isNotNull() & sign.isNotNull()
     return (
-        costed.where(F.col("date").isNotNull())
-        .withColumn("week_start", F.date_trunc("week", F.col("date")))
+        costed.withColumn("week_start", F.date_trunc("week", F.col("date")))
         .groupBy("nmId", "week_start")
         .agg(
             F.count_if(F.col("operation_type") == "sale").alias("n_sales"),

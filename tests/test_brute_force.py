@@ -142,10 +142,8 @@ def test_weekly_profit_matches_a_python_computation(spark, small):
     expected = defaultdict(lambda: [0.0, 0.0, 0.0])
     for _, r in latest.values():
         d = _parse(r["date"])
-        if d is None:
-            continue
         sign = {"sale": 1.0, "return": -1.0}.get(r["operation_type"])
-        week = (d - timedelta(days=d.weekday())).replace(hour=0, minute=0, second=0, microsecond=0)
+        week = d and (d - timedelta(days=d.weekday())).replace(hour=0, minute=0, second=0, microsecond=0)
         nm = canon(r["nmId"])
         c = cost_at(nm, d)
         acc = expected[(nm, week)]
@@ -155,7 +153,7 @@ def test_weekly_profit_matches_a_python_computation(spark, small):
                 acc[1] += sign * r["priceWithDisc"]
                 acc[2] += sign * c
     got = {(r.nmId, r.week_start): r for r in analytics.weekly_profit(spark, small).collect()}
-    assert got.keys() == expected.keys()
+    assert got.keys() == expected.keys() and any(week is None for _, week in got)
     for k, (rev, rev_c, cost) in expected.items():
         r = got[k]
         assert (r.revenue or 0.0) == pytest.approx(rev, abs=1e-6)
