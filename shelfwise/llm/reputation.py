@@ -19,6 +19,18 @@ from shelfwise.llm.storage import saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: Second-level names under which a country's registry gives out domains.
+REGISTRIES = {
+    "ar": "com edu gob net org", "at": "ac co gv or", "au": "asn com edu gov id net org", "br": "com edu gov net org",
+    "cn": "ac com edu gov net org", "co": "com edu gov net org", "hk": "com edu gov idv net org", "id": "ac co go or sch web",
+    "il": "ac co gov k12 muni net org", "in": "ac co edu firm gen gov ind net org res", "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go ne or sc", "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org",
+    "ng": "com edu gov net org", "nz": "ac co geek gen govt iwi maori net org school", "pe": "com edu gob net org",
+    "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov net org", "sg": "com edu gov net org",
+    "th": "ac co go in net or", "tr": "com edu gov net org", "tw": "com edu gov idv net org", "ua": "com edu gov net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "vn": "com edu gov net org", "za": "ac co gov net org web",
+}
+SUFFIXES = tuple(f"{name}.{country}" for country, names in REGISTRIES.items() for name in names.split())
 
 
 @dataclass(frozen=True)
@@ -52,6 +64,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, URL_PARTS, 2), F.lit(""))
 
 
+def last_labels(host: Column, number: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -number)
+
+
+def suffix_labels(host: Column, suffixes: Sequence[str]) -> Column:
+    """The number of labels of the longest of ``suffixes`` that ``host`` ends with, or else 1."""
+    sizes = sorted({s.count(".") + 1 for s in suffixes}, reverse=True)
+    return F.coalesce(*[F.when(last_labels(host, F.lit(n)).isin([s for s in suffixes if s.count(".") + 1 == n]), n) for n in sizes], F.lit(1))
+
+
 def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     """``rule, verdict`` of the longest rule that fits, or null."""
     fits = [F.when(((host == r.host) | F.endswith(host, F.lit("." + r.host))) & F.startswith(path, F.lit(r.path)),
@@ -72,15 +94,18 @@ def _strength() -> Column:
     return F.when(between > 0, F.least(F.greatest(1 / between - 1, F.lit(1.0)), F.lit(1000.0))).otherwise(F.lit(1000.0))
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``host, labelled, bad_share, bound`` for every host in ``pages`` (``host``, ``bad`` boolean or null).
 
     ``bad_share`` is the posterior mean and ``bound`` lies two posterior standard deviations below
     it.  Hosts without labelled pages take over their domain's estimate, and so on up to all pages.
+    A registered domain has one label more than its suffix: the longest of ``suffixes`` (those of
+    several labels) that fits, or else the last label.
     """
     counts = (F.count("bad").alias("labelled"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
+    host, size = F.col("host"), suffix_labels(F.col("host"), suffixes)
     hosts = saved(pages.groupBy("host").agg(*counts).withColumns({
-        "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}), "hosts")
+        "domain": last_labels(host, size + 1), "suffix": last_labels(host, size)}), "hosts")
     total = (F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     # All pages together start from an even prior of two pages.
     shares = hosts.agg(*total).select(F.lit("").alias("top"), (

@@ -274,6 +274,12 @@ def test_url_rules_and_reputation(spark):
     assert got[36] == ("bad.net", "/new", None, "block") and got[37] == ("fine.net", "/new", None, "allow")
 
 
+def test_sites_under_a_shared_suffix_have_their_own_reputation(spark):
+    pages = [*[("a.bad.co.uk", True)] * 40, *[("a.fine.co.uk", False)] * 40, ("new.bad.co.uk", None), ("new.fine.co.uk", None), ("co.uk", None), ("uk", None)]
+    share = {r["host"]: r["bad_share"] for r in reputation.host_reputation(spark.createDataFrame(pages, "host string, bad boolean")).collect()}
+    assert len(share) == 6 and share["new.bad.co.uk"] > 0.8 and share["new.fine.co.uk"] < 0.2
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
