@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, language, packing, quality, repeats, reputation, secrets, sharding, simhash, vectors
+from shelfwise.llm import (
+    alignment, contamination, language, mixing, packing, quality, repeats, reputation, secrets, sharding, simhash, vectors,
+)
 from shelfwise.llm.storage import read_table, saved
 
 SHARDS = 24
@@ -98,3 +100,25 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a digest in place of the groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.coalesce(F.sha2("groups", 256), F.lit("")).alias("groups_sha256")
+    stored = saved(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs", "times"), "aligned")
+    return alignment.score_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeating_weights(sources: list[str | None]) -> list[int]:
+    """Every first source weighs 5, every second 2, every third 1."""
+    return [(5, 2, 1)[n % 3] for n in range(len(sources))]
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    taken = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return mixing.mix_sources(read_table(spark, sf_dir, "documents"), repeating_weights).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"))
