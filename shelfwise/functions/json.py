@@ -12,20 +12,26 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 # The parser ignores what follows a complete value.  As the first of exactly two elements of an
-# array, a payload has to be one complete value itself.
-_LAST = '{"last element": null}'
+# array, with the second as given here, a payload has to be one complete value itself.
+_LAST = "last element"
+
+
+def _object(payload: Column, value_type: DataType) -> Column:
+    """The payload as a map of its members; null when it is not exactly one JSON object."""
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_LAST}": null}}]')),
+                       ArrayType(MapType(StringType(), value_type)), _STRICT)
+    # The transform names the parsed pair, so that it is parsed once.
+    return F.element_at(F.transform(F.array(pair), lambda p: F.when(
+        (F.size(p) == 2) & F.map_contains_key(F.get(p, F.lit(1)), F.lit(_LAST)), F.get(p, F.lit(0)))), 1)
 
 
 def payload_map(payload: Column) -> Column:
     """Parse a JSON object to ``map<string,string>``; null when it is not an object."""
-    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(f",{_LAST}]")),
-                       ArrayType(MapType(StringType(), StringType())), _STRICT)
-    # The transform names the parsed pair, so that it is parsed once.
-    return F.element_at(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), 1)
+    return _object(payload, StringType())
 
 
 # What stands between two numbers: whole texts, or anything that is neither text nor digit.
@@ -42,13 +48,22 @@ def quoted_numbers(payload: Column) -> Column:
 
 
 def whole_numbers(payload: Column, keys: Iterable[str]) -> Column:
-    """The payload with numbers such as 61000017.0 under ``keys`` written without their fraction."""
-    return F.regexp_replace(payload, rf'("(?:{"|".join(keys)})"\s*+:\s*+-?\d++)\.0++(?=\s*+[,}}])', "$1")
+    """The payload with whole numbers under ``keys``, such as 61000017.0 or 6.1E7, written as digits only."""
+    keys = list(keys)
+    plain = F.regexp_replace(payload, rf'("(?:{"|".join(keys)})"\s*+:\s*+-?\d++)\.0++(?=\s*+[,}}])', "$1")
+    digits = plain
+    for key in keys:
+        pattern = rf'("{key}"\s*+:\s*+)(-?\d++(?:\.\d++)?[eE][+-]?\d++)(?=\s*+[,}}])'
+        number = F.regexp_extract(digits, pattern, 2).try_cast("decimal(28,8)")
+        whole = number.try_cast("decimal(20,0)")
+        digits = F.when(number == whole, F.regexp_replace(digits, F.lit(pattern), F.concat(F.lit("$1"), whole.cast("string")))).otherwise(digits)
+    # Hardly any payload needs the second step, which costs more than the parse.
+    return F.when(plain.rlike(rf'"(?:{"|".join(keys)})"\s*+:\s*+-?[\d.]++[eE]'), digits).otherwise(plain)
 
 
 def payload_variant_map(payload: Column) -> Column:
     """Parse a JSON object to ``map<string,variant>``, keeping each value's JSON type."""
-    return F.from_json(payload, MapType(StringType(), VariantType()), _STRICT)
+    return _object(payload, VariantType())
 
 
 def json_type_name(value: Column) -> Column:

@@ -28,3 +28,8 @@ def product_id(value: Column) -> Column:
     """
     text = strip_unicode_space(value)
     return F.when(~text.isin("None", "nan"), F.regexp_replace(text, r"^(\d+)\.0+\z", "$1"))
+
+
+def exact_column(name: str) -> Column:
+    """The column of this name, which may hold dots and other signs."""
+    return F.col("`" + name.replace("`", "``") + "`")

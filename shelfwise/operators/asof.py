@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from shelfwise.functions.text import exact_column
+
 # Reference rows up to which the intervals are broadcast (about 40 bytes per row).
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 16
@@ -56,7 +58,7 @@ def asof_cost_join(
     With no reference, or facts without ``key``, facts come back unchanged except that
     ``cost_price`` is null (an existing value is always replaced).
     """
-    columns = [c for c in facts.columns if c != "cost_price"]
+    columns = [exact_column(c) for c in facts.columns if c != "cost_price"]
     if reference is None or key not in facts.columns:
         return facts.select(*columns, F.lit(None).cast(DoubleType()).alias("cost_price"))
 

@@ -23,6 +23,9 @@ from shelfwise.sources.tables import spread_small_input
 from shelfwise.specs import CLEAN_COLUMNS, INGEST_BOUNDS, STAGED_COLUMNS, FeedSpec
 
 _NUMERIC_TYPES = {"double": DoubleType(), "bigint": LongType()}
+FIRST_RECORDS = 1000
+#: Where staging keeps fields whose names differ from a column's only in upper or lower case.
+OTHER_FIELDS = "other_fields"
 
 
 # --------------------------------------------------------------------------- parse
@@ -43,19 +46,33 @@ def discover_keys(valid: DataFrame) -> list[str]:
     return [r["key"] for r in sorted(rows, key=lambda r: (r["pos"], -r["n"], r["key"]))]
 
 
-def present_keys(valid: DataFrame, candidates: Iterable[str]) -> list[str]:
-    """Which of the candidate keys at least one record carries, whatever the records' order.
+def present_keys(records: DataFrame, candidates: Iterable[str], spec: FeedSpec | None = None) -> list[str]:
+    """Which of the candidate keys at least one record carries (one that is valid by ``spec``, if given).
 
-    One record with all keys settles the question, and the search stops there.  Only if there is
-    none does one aggregate look at every record, for all keys together.
+    The first records usually carry most of them.  The other keys are looked for only in payloads whose
+    text may hold them, so a key that the feed never sends costs a search for its name and no parse.
+    The answer doesn't depend on the order of the records.
     """
     candidates = list(candidates)
-    has = {k: F.map_contains_key(F.col(PAYLOAD_MAP), F.lit(k)) for k in candidates}
-    parsed = with_payload_map(valid)
-    if not candidates or not parsed.where(reduce(Column.__and__, has.values())).isEmpty():
+
+    def found(rows: DataFrame, keys: list[str]) -> set[str]:
+        parsed = with_payload_map(rows)
+        if spec is not None:
+            parsed = parsed.where(is_structurally_valid(spec))
+        has = [F.bool_or(F.map_contains_key(F.col(PAYLOAD_MAP), F.lit(k))) for k in keys]
+        return {k for k, there in zip(keys, parsed.agg(*has).first(), strict=True) if there}
+
+    if not candidates:
         return candidates
-    found = parsed.agg(*[F.bool_or(h).alias(k) for k, h in has.items()]).first()
-    return [k for k in candidates if found[k]]
+    present = found(records.limit(FIRST_RECORDS), candidates)
+    rest = [k for k in candidates if k not in present]
+    if rest:
+        # A key is written plainly or with escaped letters.
+        named = F.lit(False)
+        for k in rest:
+            named = named | F.col("payload").contains(f'"{k}"')
+        present |= found(records.where(named | F.col("payload").rlike(r"\\u00[4-7]")), rest)
+    return [k for k in candidates if k in present]
 
 
 # --------------------------------------------------------------------------- normalize
@@ -150,19 +167,29 @@ def typed_fields(valid: DataFrame, spec: FeedSpec, keep: Sequence[str] = ("recor
     return df
 
 
-def undeclared_fields(valid: DataFrame, spec: FeedSpec) -> list[str]:
-    """The keys found in any record that the feed's specification doesn't name.
+def undeclared_fields(keys: Iterable[str], spec: FeedSpec) -> list[str]:
+    """The payload keys that the feed's specification doesn't name."""
+    declared = {k for k, _ in spec.fields}
+    return [k for k in keys if k not in declared]
+
+
+def extra_columns(extra: Iterable[str], taken: Iterable[str]) -> list[Column]:
+    """A column for each further payload key: text, or a timestamp if its name says date.
 
-    A key that differs from a staged column only in upper or lower case is left out, since a
-    table can't hold both.
+    A table can't hold two names that differ only in upper or lower case.  Keys whose name is
+    ``taken`` in that sense keep their texts in one map column, ``other_fields``.
     """
-    taken = {c.lower() for c in [*dict(spec.fields), *STAGED_COLUMNS[spec.name], "load_id"]}
-    extra = []
-    for key in discover_keys(valid):
-        if key.lower() not in taken:
-            taken.add(key.lower())
-            extra.append(key)
-    return extra
+    names, columns, others = {c.lower() for c in taken}, [], []
+    for key in extra:
+        value = F.element_at(PAYLOAD_MAP, F.lit(key))
+        if key.lower() in names:
+            others.append(key)
+            continue
+        names.add(key.lower())
+        columns.append((parse_iso_utc(value) if is_date_column(key) else value).alias(key))
+    if others:
+        columns.append(F.map_filter(PAYLOAD_MAP, lambda k, _: k.isin(others)).alias(OTHER_FIELDS))
+    return columns
 
 
 def clean_feed(records: DataFrame, spec: FeedSpec, rules: Sequence[str] | None = None,
@@ -172,13 +199,11 @@ def clean_feed(records: DataFrame, spec: FeedSpec, rules: Sequence[str] | None =
 
     ``rules``: the bounds rules applying to this batch; by default discovered from it.
     ``keep``: columns of ``records`` that stay.  ``extra``: further payload keys, which become
-    text columns, or timestamps if their name says date; with them come all fields that the
-    specification declares.
+    columns by :func:`extra_columns`; with them come all fields that the specification declares.
     """
     if rules is None:
-        rules = present_keys(records if validated else validate_structure(records, spec), spec.bound_rules)
-    # Probes above read the input as stored (they stop at the first hit); the parse below is
-    # the heavy part, so a small input is first spread over all cores.
+        rules = present_keys(records, spec.bound_rules, spec)
+    # The parse is the heavy part, so a small input is first spread over all cores.
     valid = records if validated else validate_structure(spread_small_input(records), spec)
     df = typed_fields(valid, spec, keep)
     df = filter_bounds(df, rules)
@@ -193,9 +218,8 @@ def clean_feed(records: DataFrame, spec: FeedSpec, rules: Sequence[str] | None =
     wanted = dict.fromkeys([*keep, *columns])
     if extra is not None:
         wanted |= dict.fromkeys(k for k, t in spec.fields if t != "flag")
-    texts = {k: F.element_at(PAYLOAD_MAP, F.lit(k)) for k in extra or ()}
     return df.select(*[_typed_or_null(df, c, spec) for c in wanted],
-                     *[(parse_iso_utc(v) if is_date_column(k) else v).alias(k) for k, v in texts.items()])
+                     *extra_columns(extra or (), {*wanted, *dict(spec.fields), *STAGED_COLUMNS[spec.name], OTHER_FIELDS, "load_id"}))
 
 
 def _typed_or_null(df: DataFrame, c: str, spec: FeedSpec) -> Column:

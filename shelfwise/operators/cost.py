@@ -52,6 +52,20 @@ def cost_reference(sheet: DataFrame) -> DataFrame:
     )
 
 
+def corrected_sheet(sheet: DataFrame) -> DataFrame:
+    """The sheet with decimal commas read as points, and dates such as 31.12.2025 as 2025-12-31.
+
+    All other cells stay as they are, dates that don't exist included.
+    """
+    comma = r"^(\s*-?\d+),(\d+\s*)\z"
+    cells = {"cost_price": F.regexp_replace("cost_price", comma, "$1.$2")}
+    if "valid_from" in sheet.columns:
+        dotted = F.col("valid_from").rlike(r"^\d{2}\.\d{2}\.\d{4}\z")
+        day = F.date_format(F.try_to_timestamp("valid_from", F.lit("dd.MM.yyyy")), "yyyy-MM-dd")
+        cells["valid_from"] = F.when(dotted, F.coalesce(day, "valid_from")).otherwise(F.col("valid_from"))
+    return sheet.withColumns(cells)
+
+
 def cost_quarantine(sheet: DataFrame) -> DataFrame:
     """Sheet rows the reference drops, with the raw texts and 'no_id' or 'bad_cost'."""
     t = _typed_sheet(sheet)

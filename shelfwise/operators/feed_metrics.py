@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -17,9 +17,43 @@ from shelfwise.operators.validate import PAYLOAD_MAP, is_structurally_valid, wit
 from shelfwise.specs import FeedSpec
 
 
+def json_objects(records: DataFrame, *keep: str) -> DataFrame:
+    """``m``, the payload's members with their JSON types, of every record that is a JSON object.
+
+    The map comes out of a generator, so that each payload is parsed once (see ``with_payload_map``).
+    """
+    return records.select(*keep, F.explode(F.array(payload_variant_map(F.col("payload")))).alias("m")).where("m is not null")
+
+
+def field_changes(records: DataFrame, feed: str) -> DataFrame:
+    """Every payload field that appears, vanishes or changes its JSON types from one fetch to the next.
+
+    A null value has no type, and a field without any type in a fetch is absent there.  Only one row per
+    fetch and field is left after the first aggregate, however many records there are.
+    """
+    objects = json_objects(records, "fetch_id")
+    # A record without members still makes its fetch one to compare.
+    typed = objects.select("fetch_id", F.explode_outer("m").alias("field", "value")).select(
+        "fetch_id", "field", json_type_name(F.col("value")).alias("type"))
+    seen = typed.groupBy("fetch_id", "field").agg(
+        F.array_sort(F.collect_set(F.when(F.col("type") != "null", F.col("type")))).alias("types"))
+    in_turn = Window.partitionBy(F.lit(feed)).orderBy("fetch_id")
+    fetches = seen.select("fetch_id").distinct().select(
+        "fetch_id", F.row_number().over(in_turn).alias("nth"), F.lead("fetch_id").over(in_turn).alias("next_id"))
+    present = seen.where("field is not null and size(types) > 0").join(fetches, "fetch_id")
+    along, none = Window.partitionBy("field").orderBy("nth"), F.array().cast("array<string>")
+    follows = F.coalesce(F.lag("nth").over(along) == F.col("nth") - 1, F.lit(False))
+    goes_on = F.coalesce(F.lead("nth").over(along) == F.col("nth") + 1, F.lit(False))
+    steps = present.withColumns({"old": F.when(follows, F.lag("types").over(along)).otherwise(none), "goes_on": goes_on})
+    came = steps.where("nth > 1 and old <> types").select("fetch_id", "field", F.col("old").alias("old_types"), F.col("types").alias("new_types"))
+    went = steps.where("not goes_on and next_id is not null").select(F.col("next_id"), "field", "types", none)
+    change = F.when(F.size("old_types") == 0, "appeared").when(F.size("new_types") == 0, "vanished").otherwise("type")
+    return came.union(went).select(F.lit(feed).alias("feed"), "fetch_id", "field", change.alias("change"), "old_types", "new_types")
+
+
 def field_inventory(records: DataFrame, feed: str) -> DataFrame:
     """Per payload key: records that are objects, records having the key, and JSON types."""
-    objs = records.select(payload_variant_map(F.col("payload")).alias("m")).where(F.col("m").isNotNull())
+    objs = json_objects(records)
     n_records = objs.agg(F.count(F.lit(1)).alias("n_records"))
     kv = objs.select(F.explode("m").alias("field", "v")).select("field", json_type_name(F.col("v")).alias("t"))
     per_key = kv.groupBy("field").agg(

@@ -31,14 +31,26 @@ FIGURES = frozenset({"filled", "keys", "ranges", "dates", "future", "span", "cos
 
 
 def numeric_value(col: Column, data_type: DataType) -> Column:
-    """A column as a finite double: numbers as they are (NaN nulled), text leniently parsed."""
+    """A column as a double: numbers as they are (NaN nulled), text leniently parsed."""
     if isinstance(data_type, NumericType):
-        return finite_or_null(col.cast(DoubleType()))
+        return F.nanvl(col.cast(DoubleType()), F.lit(None).cast(DoubleType()))
     if isinstance(data_type, StringType):
         return lenient_double(col)
     return F.lit(None).cast(DoubleType())
 
 
+def finite_value(col: Column, data_type: DataType) -> Column:
+    """Like :func:`numeric_value`, with infinities nulled as well."""
+    return finite_or_null(numeric_value(col, data_type))
+
+
+def out_of_range(name: str, data_type: DataType) -> Column:
+    """True when a bounded column's value is a number outside its audit bounds; null when it is none."""
+    lo, hi = AUDIT_BOUNDS[name]
+    x = numeric_value(F.col(name), data_type)
+    return (x < F.lit(float(lo))) | (x > F.lit(float(hi)))
+
+
 def filled(col: Column, data_type: DataType) -> Column:
     """Non-null cell; a NaN in a floating column counts as missing."""
     if isinstance(data_type, (DoubleType, FloatType)):
@@ -102,15 +114,13 @@ def profile_source(df: DataFrame, spec: FeedSpec, now: datetime | None = None,
     exprs: list[Column] = [F.count(F.lit(1)).alias("total")]
     required_present = [c for c in spec.analytics_required if c in types and "filled" in figures]
     for i, c in enumerate(required_present):
-        exprs.append(F.count_if(filled(F.col(c), types[c])).alias(f"filled_{i}"))
+        exprs.append(F.count_if(F.col(c).isNotNull()).alias(f"filled_{i}"))
     keys = [k for k in spec.business_key if k in types and "keys" in figures]
     if keys:
         exprs.append(F.count_distinct(F.struct(*[F.col(k) for k in keys])).alias("n_keys"))
     bounded = [c for c in AUDIT_BOUNDS if c in types and "ranges" in figures]
     for i, c in enumerate(bounded):
-        lo, hi = AUDIT_BOUNDS[c]
-        x = numeric_value(F.col(c), types[c])
-        exprs.append(F.count_if((x < F.lit(float(lo))) | (x > F.lit(float(hi)))).alias(f"oor_{i}"))
+        exprs.append(F.count_if(out_of_range(c, types[c])).alias(f"oor_{i}"))
     dates = date_columns(df) if "dates" in figures else []
     for i, c in enumerate(dates):
         exprs.append(F.count_if(to_utc_timestamp_column(F.col(c), types[c]).isNull()).alias(f"bad_{i}"))

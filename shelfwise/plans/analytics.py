@@ -9,6 +9,8 @@ both; rows of unknown type are counted but not summed.  Weeks start on Monday (U
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from shelfwise.functions.text import product_id
 from shelfwise.operators.asof import asof_cost_join
 from shelfwise.operators.clean import clean_feed
 from shelfwise.operators.dedup import dedup_latest
-from shelfwise.plans import inputs
-from shelfwise.specs import ORDERS, SALES
+from shelfwise.plans import inputs, params
+from shelfwise.specs import ORDERS, SALES, STOCKS, FeedSpec
 
 
 def current_sales_by_product(staged: DataFrame) -> DataFrame:
@@ -107,3 +109,40 @@ def order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order followed to its sales and returns, and the sales that have no order."""
     return follow_orders(clean_feed(inputs.feed(spark, base_dir, "orders"), ORDERS),
                          clean_feed(inputs.feed(spark, base_dir, "sales"), SALES))
+
+
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Every version of every cleaned order with the time it was valid.
+
+    Records of an order with the same change time are one version; the greatest ``record_id`` speaks for
+    it.  A version without a change time is the oldest.
+    """
+    key = list(ORDERS.business_key)
+    # Dealt by order once, which serves both windows.
+    versions = dedup_latest(orders.repartition(*key), [*key, "lastChangeDate"], None, [F.col("record_id").desc()])
+    later = F.lead("lastChangeDate").over(Window.partitionBy(*key).orderBy(F.col("lastChangeDate").asc_nulls_first()))
+    return versions.select(*key, F.col("lastChangeDate").alias("valid_from"), later.alias("valid_to"), later.isNull().alias("is_current"),
+                           "record_id", "priceWithDisc", "warehouseName", "is_cancel")
+
+
+def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of all orders, to look up a price or cancellation at any moment."""
+    return order_versions(clean_feed(inputs.feed(spark, base_dir, "orders"), ORDERS))
+
+
+def weeks_of_cover(stocks: DataFrame, sales: DataFrame, week_end: datetime) -> DataFrame:
+    """How many weeks each product's stock lasts at the sales of the week before ``week_end``."""
+    def newest(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+        return dedup_latest(rows, spec.business_key, spec.version_column, [F.col("record_id").desc()]).where("nmId is not null")
+
+    week = F.col("date").between(F.lit(week_end - timedelta(days=7)), F.lit(week_end - timedelta(microseconds=1)))
+    stock = newest(stocks, STOCKS).groupBy("nmId").agg(F.sum("quantity").alias("stock"))
+    sold = newest(sales, SALES).where((F.col("operation_type") == "sale") & week).groupBy("nmId").agg(F.sum("quantity").alias("units_sold"))
+    return stock.join(sold, "nmId", "full").fillna(0, ["units_sold"]).withColumn(
+        "weeks_of_cover", F.when(F.col("units_sold") != 0, F.col("stock") / F.col("units_sold")))
+
+
+def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product's stock in weeks of last week's sales."""
+    return weeks_of_cover(clean_feed(inputs.feed(spark, base_dir, "stocks"), STOCKS),
+                          clean_feed(inputs.feed(spark, base_dir, "sales"), SALES), params.CHECKED_AT)

@@ -16,7 +16,7 @@ from shelfwise.operators import feed_metrics
 from shelfwise.operators.validate import structure_quarantine as quarantine_records
 from shelfwise.operators.validate import validate_structure, with_payload_map
 from shelfwise.plans import inputs, params
-from shelfwise.plans.preprocess import CHANGE_TIME, select_changed
+from shelfwise.plans.preprocess import select_changed
 from shelfwise.sources import layers
 from shelfwise.sources.tables import spread_small_input
 from shelfwise.sources.workspace import new_workspace
@@ -41,9 +41,8 @@ def structure_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
         "feed", "record_id", "payload", "reason", "missing")
 
 
-def _valid(spark: SparkSession, base_dir: str, name: str, spread: bool = True, literal_numbers: bool = False) -> DataFrame:
-    records = inputs.feed(spark, base_dir, name)
-    parsed = with_payload_map(spread_small_input(records) if spread else records, literal_numbers=literal_numbers)
+def _valid(spark: SparkSession, base_dir: str, name: str, literal_numbers: bool = False) -> DataFrame:
+    parsed = with_payload_map(spread_small_input(inputs.feed(spark, base_dir, name)), literal_numbers=literal_numbers)
     return validate_structure(parsed, FEEDS[name])
 
 
@@ -69,7 +68,7 @@ def order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_within_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid sales passing every applying bound, with the bounded values as numbers."""
-    rules = C.present_keys(_valid(spark, base_dir, "sales", spread=False), SALES.bound_rules)
+    rules = C.present_keys(inputs.feed(spark, base_dir, "sales"), SALES.bound_rules, SALES)
     valid = _valid(spark, base_dir, "sales")
     fields = ["priceWithDisc", "totalPrice", "quantity", "discountPercent"]
     df = C.filter_bounds(C.parse_records(valid, fields), rules)
@@ -83,7 +82,7 @@ def bounds_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_workspace(spark, "bounds_quarantine")
 
     def set_aside(name: str) -> None:
-        rules = C.present_keys(_valid(spark, base_dir, name, spread=False), FEEDS[name].bound_rules)
+        rules = C.present_keys(inputs.feed(spark, base_dir, name), FEEDS[name].bound_rules, FEEDS[name])
         valid = _valid(spark, base_dir, name, literal_numbers=True)
         parsed = C.parse_records(valid, list(rules))
         failures = C.bound_failures(parsed, rules).select(F.lit(name).alias("feed"), "record_id", "field", "value")
@@ -110,7 +109,7 @@ def lost_records(records: DataFrame, spec: FeedSpec, rules: Sequence[str], id_ke
 def never_staged(spark: SparkSession, base_dir: str) -> DataFrame:
     """The orders, sales and returns that preprocessing loses altogether, and why."""
     def lost(name: str) -> DataFrame:
-        rules = C.present_keys(_valid(spark, base_dir, name, spread=False), FEEDS[name].bound_rules)
+        rules = C.present_keys(inputs.feed(spark, base_dir, name), FEEDS[name].bound_rules, FEEDS[name])
         return lost_records(spread_small_input(inputs.feed(spark, base_dir, name)), FEEDS[name], rules,
                             "srid" if name == "orders" else "saleID")
 
@@ -146,6 +145,12 @@ def payload_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
                              for n in inputs.FEED_NAMES])
 
 
+def payload_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payload fields that changed between neighbouring fetches of each feed."""
+    return inputs.union_all([feed_metrics.field_changes(spread_small_input(inputs.feed(spark, base_dir, n)), n)
+                             for n in inputs.FEED_NAMES])
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions first fetched more than seven days after their change time."""
     return inputs.union_all([feed_metrics.late_versions(spread_small_input(inputs.feed(spark, base_dir, n)), n)
@@ -156,7 +161,7 @@ def feed_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records each feed loses to structure, to each bound and to deduplication."""
     def counts(n: str) -> DataFrame:
         records = inputs.feed(spark, base_dir, n)
-        rules = C.present_keys(validate_structure(records, FEEDS[n]), FEEDS[n].bound_rules)
+        rules = C.present_keys(records, FEEDS[n].bound_rules, FEEDS[n])
         return feed_metrics.reject_counts(spread_small_input(records), FEEDS[n], rules)
 
     frames = inputs.per_feed(counts)
@@ -164,9 +169,15 @@ def feed_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def changed_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales records changed since the cursor (inclusive) with the next cursor on every row."""
-    selected = select_changed(inputs.feed(spark, base_dir, "sales"), params.SINCE)
-    cursor = selected.agg(F.max(CHANGE_TIME).alias("c")).first()["c"] or params.SINCE
+    """Sales records changed since the cursor (inclusive) with the next cursor on every row.
+
+    They are looked up in the raw layer, whose files are sorted by change time, so that only parts that
+    can hold changes are read.
+    """
+    root = new_workspace(spark, "incremental_extract")
+    layers.land_raw(inputs.feed(spark, base_dir, "sales"), root, "sales", params.LOADED_AT)
+    selected = select_changed(layers.read_raw(spark, root, "sales"), params.SINCE)
+    cursor = selected.agg(F.max("changed_at")).first()[0] or params.SINCE
     return selected.select("record_id", "fetched_at", "payload",
                            F.lit(cursor).cast("timestamp").alias("next_cursor"))
 

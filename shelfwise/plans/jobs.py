@@ -6,6 +6,8 @@ what it wrote, read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +98,35 @@ def resumed_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return written_rows(spark, root)
 
 
+def record_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed record: which load took it, and whether it was rejected, staged or superseded."""
+    landed = layers.read_raw(spark, root).select(F.col("source_type").alias("feed"), "record_id", "loaded_at", F.lit(None).cast("string").alias("outcome"))
+    no_time = F.lit(None).cast("timestamp")
+    reason = F.when(F.array_contains("reasons", "structure"), "structure").otherwise("bounds")
+    rejects = layers.read_quarantine(spark, root, "rejects", "feed string, record_id bigint, reasons array<string>").select(
+        "feed", "record_id", no_time, reason)
+    staged = [staged_table(spark, root, n).select(F.lit(n), "record_id", no_time, F.lit("staged")) for n in inputs.FEED_NAMES]
+    # A record has one outcome at most, so one aggregate brings everything together.
+    return reduce(DataFrame.union, [landed, rejects, *staged]).groupBy("feed", "record_id").agg(
+        F.max("loaded_at").alias("loaded_at"), F.coalesce(F.max("outcome"), F.lit("superseded")).alias("outcome"))
+
+
+def runs_between_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two runs that between them take every record once, though records arrive while the first is stopped.
+
+    The first run stops after staging the orders.  Before it is started again, all other records arrive.
+    It finishes with what it first took, and the second run takes the rest.
+    """
+    root = new_workspace(spark, "runs_between_arrivals")
+    feeds, reference = inputs.feeds(spark, base_dir), inputs.reference_or_none(spark, base_dir)
+    first, second = params.EARLIER_LOADED_AT, params.LOADED_AT
+    arrived = {n: df.where(F.col("fetched_at") <= F.lit(first)) for n, df in feeds.items()}
+    run_preprocessing(spark, arrived, reference, root, first, only=("orders",), untaken=True)
+    for loaded_at in (first, second):
+        run_preprocessing(spark, feeds, reference, root, loaded_at, untaken=True)
+    return record_outcomes(spark, root)
+
+
 def landed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fetched record appended to the raw layer with its feed and the load time."""
     root = new_workspace(spark, "raw_append")

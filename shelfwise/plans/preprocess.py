@@ -1,11 +1,13 @@
 """The preprocessing job: extract, land raw, validate, clean, deduplicate, attach cost, stage.
 
-Per feed the plan is three writes: the raw landing of the extracted records, the rejected
-records with their reasons, and the staging append of the deduplicated rows.  All row counts
-are read from what was committed.  One load time stamps the whole run.  A run
-started again with the same load time skips the writes whose load partition is already
-committed, and since every write replaces its own load partition, a write that was cut off
-halfway is simply redone.  Cursors are stored only after all staging writes.
+A run first notes down which records it takes from every feed.  Then there are three writes per feed:
+the raw landing of these records, the rejected ones with their reasons, and the staging append of the
+deduplicated rows.  All but the landing work from what the raw layer holds, and all row counts and
+cursors are read from what was committed.  One load time stamps the whole run.
+
+A run started again with the same load time finishes with the records it first took, whatever has
+arrived since.  It skips the writes that are committed and redoes one that was cut off halfway.
+Cursors are stored only after all staging writes.
 """
 
 from __future__ import annotations
@@ -16,38 +18,34 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shelfwise.functions.dates import parse_iso_utc
 from shelfwise.functions.json import whole_numbers
 from shelfwise.operators.asof import asof_cost_join
-from shelfwise.operators.clean import clean_feed, present_keys, reject_reasons, undeclared_fields
+from shelfwise.operators.clean import clean_feed, discover_keys, present_keys, reject_reasons, undeclared_fields
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
 from shelfwise.sources import layers
 from shelfwise.sources.tables import spread_small_input
 from shelfwise.specs import FEEDS, ID_FIELDS, STAGED_COLUMNS, FeedSpec
 
-CHANGE_TIME = "_change_time"
-
-
-def with_change_time(records: DataFrame) -> DataFrame:
-    """Attach the payload's lastChangeDate parsed as a UTC timestamp (null when unusable)."""
-    parsed = with_payload_map(records)
-    return parsed.withColumn(
-        CHANGE_TIME, parse_iso_utc(F.element_at(F.col(PAYLOAD_MAP), F.lit("lastChangeDate"))))
-
-
 def select_changed(records: DataFrame, since: datetime | None) -> DataFrame:
     """Records changed at or after ``since``; records without a usable change time are kept
-    too, so nothing is silently lost (validation rejects them later if they are broken)."""
+    too, so nothing is silently lost (validation rejects them later if they are broken).
+
+    Records of the raw layer have their change time as a column; that of others is parsed.
+    """
     if since is None:
         return records
-    timed = with_change_time(records)
-    return timed.where(F.col(CHANGE_TIME).isNull()
-                       | (F.col(CHANGE_TIME) >= F.lit(since).cast(TimestampType())))
+    if "changed_at" in records.columns:
+        changed_at = F.col("changed_at")
+    else:
+        records = with_payload_map(records)
+        changed_at = parse_iso_utc(F.element_at(F.col(PAYLOAD_MAP), F.lit("lastChangeDate")))
+    return records.where(changed_at.isNull() | (changed_at >= F.lit(since).cast(TimestampType())))
 
 
 def last_week(loaded_at: datetime) -> datetime:
@@ -96,6 +94,33 @@ class FeedRun:
     next_cursor: datetime | None
 
 
+def take_records(records: DataFrame, feed: str, root: str, loaded_at: datetime, since: datetime | None = None,
+                 run: str = "", untaken: bool = False) -> DataFrame:
+    """The ids of the records that a run takes from a feed, fixed by its first attempt.
+
+    It takes what changed since ``since``, or with ``untaken`` what no run has taken yet.
+    """
+    spark = records.sparkSession
+    taken = layers.read_load(spark, root, layers.TAKEN, feed, loaded_at, run)
+    if taken is not None:
+        return taken
+    chosen = select_changed(records if since is None else spread_small_input(records), since).select("record_id")
+    earlier = layers.read_taken(spark, root, feed) if untaken else None
+    if earlier is not None:
+        # A cut-off attempt of this very run may have left some ids; they are chosen again.
+        others = earlier.where(F.col("load_id") != layers.load_id(loaded_at, run))
+        chosen = chosen.join(others, "record_id", "left_anti")
+    layers.store_taken(chosen, root, feed, loaded_at, run)
+    return layers.read_load(spark, root, layers.TAKEN, feed, loaded_at, run)
+
+
+def landed_keys(landed: DataFrame, spec: FeedSpec) -> list[str]:
+    """The keys that valid records of a raw load carry, in the order in which payloads first have them."""
+    valid = F.size(F.array_except(F.array(*map(F.lit, spec.required_keys)), "fields")) == 0
+    rows = landed.where(valid).select(F.posexplode("fields").alias("place", "key")).groupBy("key").agg(F.min("place").alias("place"))
+    return [r["key"] for r in sorted(rows.collect(), key=lambda r: (r["place"], r["key"]))]
+
+
 def run_feed(
     spark: SparkSession,
     records: DataFrame,
@@ -113,26 +138,24 @@ def run_feed(
 
     ``stages`` limits the run to some of the three writes.  Writes already committed for this
     load are not redone.  ``rules``: the bounds rules to apply; by default those whose field
-    some valid record of the batch carries.  Discovering them costs one more pass over the
-    batch if no record carries all of them, so a deployment that knows what an endpoint sends
-    can pass the rules and skip it.  ``run`` tells loads with the same load time apart.
+    some valid record of the batch carries.  ``run`` tells loads with the same load time apart.
     ``all_fields`` stages every field that the records carry, not only those the feed declares;
     of a key's equally new records it keeps the one with the greatest ``record_id``.
     """
-    do_raw = "raw" in stages and not layers.raw_load_committed(spark, root, spec.name, loaded_at, run)
-    do_stage = "stage" in stages and not layers.staging_load_committed(spark, root, spec.name, loaded_at, run)
-    if rules is None and (do_stage or "rejects" in stages):
-        # Probe the input as stored: each probe stops at its first hit.
-        rules = present_keys(validate_structure(select_changed(records, since), spec), spec.bound_rules)
     extracted = select_changed(spread_small_input(records), since)
-
-    cursor = None
-    # The next cursor is only tracked for a cursor-driven run; a full run skips that parse.
-    cursor_expr = F.max(CHANGE_TIME) if since is not None else F.lit(None).cast("timestamp")
-    if do_raw:
-        obs = Observation(f"extract_{spec.name}")
-        layers.land_raw(extracted.observe(obs, cursor_expr.alias("cursor")), root, spec.name, loaded_at, run)
-        cursor = obs.get["cursor"]
+    if "raw" in stages:
+        taken = take_records(records, spec.name, root, loaded_at, since, run)
+        if taken.isEmpty():
+            return FeedRun(spec.name, since, 0, 0, 0, 0, since)
+        extracted = layers.read_load(spark, root, layers.RAW, spec.name, loaded_at, run)
+        if extracted is None:
+            layers.land_raw(records.join(taken, "record_id", "left_semi"), root, spec.name, loaded_at, run)
+            extracted = layers.read_load(spark, root, layers.RAW, spec.name, loaded_at, run)
+    keys = None
+    if all_fields or (rules is None and "raw" in stages):
+        keys = landed_keys(extracted, spec) if "raw" in stages else discover_keys(validate_structure(extracted, spec))
+    if rules is None:
+        rules = [r for r in spec.bound_rules if r in keys] if keys is not None else present_keys(records, spec.bound_rules, spec)
 
     n_structure = n_bounds = 0
     if "rejects" in stages:
@@ -141,28 +164,24 @@ def run_feed(
         layers.quarantine(rejects.where(F.size("reasons") > 0), root, "rejects", loaded_at, run)
         n_structure, n_bounds = layers.rejected_rows(spark, root, spec.name, loaded_at, run)
 
-    if do_stage:
-        valid = validate_structure(extracted, spec)
+    staged = layers.read_load(spark, root, layers.STAGING, spec.name, loaded_at, run) if "stage" in stages else None
+    if "stage" in stages and staged is None:
         if all_fields:
             ids_whole = extracted.drop(PAYLOAD_MAP).withColumn("payload", whole_numbers(F.col("payload"), ID_FIELDS))
             valid = validate_structure(with_payload_map(ids_whole, literal_numbers=True), spec)
-            clean = clean_feed(valid, spec, rules, validated=True, extra=undeclared_fields(valid, spec))
+            clean = clean_feed(valid, spec, rules, validated=True, extra=undeclared_fields(keys, spec))
             rows = staged_rows(clean, spec, reference, [F.col("record_id").desc()])
         else:
-            rows = staged_rows(clean_feed(valid, spec, rules, validated=True), spec, reference)
+            rows = staged_rows(clean_feed(validate_structure(extracted, spec), spec, rules, validated=True), spec, reference)
             rows = rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
         layers.stage(rows, root, spec.name, loaded_at, run)
+        staged = layers.read_load(spark, root, layers.STAGING, spec.name, loaded_at, run)
 
-    if "raw" in stages:
-        n_extracted = layers.committed_rows(spark, root, layers.RAW, spec.name, loaded_at, run)
-    else:
-        n_extracted = extracted.count()
-    if since is not None and cursor is None:
-        cursor = extracted.agg(cursor_expr.alias("cursor")).first()["cursor"]
-    n_staged = layers.committed_rows(spark, root, layers.STAGING, spec.name, loaded_at, run) if "stage" in stages else 0
+    # Counted from written files, so the figures stay exact when lost tasks ran again.
+    n_extracted, cursor = (extracted.agg(F.count(F.lit(1)), F.max("changed_at")).first() if "raw" in stages else (extracted.count(), None))
     n_valid = n_extracted - n_structure
-    return FeedRun(spec.name, since, n_extracted, n_valid, n_valid - n_bounds, n_staged,
-                   cursor if cursor is not None else since)
+    return FeedRun(spec.name, since, n_extracted, n_valid, n_valid - n_bounds, staged.count() if staged else 0,
+                   cursor if since is not None and cursor is not None else since)
 
 
 def run_preprocessing(
@@ -175,25 +194,32 @@ def run_preprocessing(
     only: tuple[str, ...] | None = None,
     rules: dict[str, tuple[str, ...]] | None = None,
     run: str = "",
+    all_fields: bool = True,
+    untaken: bool = False,
 ) -> list[FeedRun]:
     """Run the feeds (orders, sales, stocks) with one load time; results come in that order.
 
     ``since``: one cursor for all feeds or one per feed; None takes every record.
     ``only``: restrict to some feeds (the others are left for a later run of the same load).
     ``rules``: fixed bounds rules per feed (see :func:`run_feed`); absent feeds discover theirs.
+    ``all_fields``: stage every field that the records carry, or only those the feeds declare.
+    ``untaken``: take every record that no run has taken yet, however old its change.
     """
-    names = [n for n in ("orders", "sales", "stocks")
-             if n in feeds and (only is None or n in only)]
+    names = [n for n in ("orders", "sales", "stocks") if n in feeds]
+
+    def start(name: str) -> datetime | None:
+        return since.get(name) if isinstance(since, dict) else since
 
     def one(name: str) -> FeedRun:
-        feed_since = since.get(name) if isinstance(since, dict) else since
-        return run_feed(spark, feeds[name], FEEDS[name], reference, root, loaded_at, feed_since,
-                        rules=(rules or {}).get(name), run=run)
+        return run_feed(spark, feeds[name], FEEDS[name], reference, root, loaded_at, start(name),
+                        rules=(rules or {}).get(name), run=run, all_fields=all_fields)
 
     # The feeds are independent: their jobs are submitted side by side, so one feed's small
     # jobs and single-task stages overlap with another's.
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        return list(pool.map(one, names))
+        # What the run takes is settled for all feeds before anything else is written.
+        list(pool.map(lambda name: take_records(feeds[name], name, root, loaded_at, start(name), run, untaken), names))
+        return list(pool.map(one, [n for n in names if only is None or n in only]))
 
 
 def scheduled_run(

@@ -805,3 +805,142 @@ FROM (SELECT *, flatten(list(keys) OVER (ORDER BY checked_at)) AS all_keys FROM
 AUDITED_WEEKLY_RUNS_SQL = "\nUNION ALL\n".join(_weekly_audit(f) for f in _TABLE)
 
 ORACLE_SQL["preprocess_and_audit"] = AUDITED_WEEKLY_RUNS_SQL
+
+
+def _outcomes(feed: str) -> str:
+    runs = (("2026-06-01 06:00:00", "<="), ("2026-07-01 06:00:00", ">"))
+    return "\nUNION ALL\n".join(f"""SELECT * FROM (
+  WITH {_clean_ctes(feed, f"(SELECT * FROM {_TABLE[feed]} WHERE fetched_at {after} TIMESTAMP '2026-06-01 06:00:00')")},
+  newest AS (SELECT record_id FROM {feed}_clean
+             QUALIFY row_number() OVER (PARTITION BY {_KEY[feed]} ORDER BY lastChangeDate DESC NULLS LAST, record_id DESC) = 1)
+  SELECT '{feed}' AS feed, record_id, TIMESTAMP '{at}' AS loaded_at,
+    CASE WHEN record_id NOT IN (SELECT record_id FROM {feed}_valid) THEN 'structure'
+         WHEN record_id NOT IN (SELECT record_id FROM {feed}_clean) THEN 'bounds'
+         WHEN record_id IN (SELECT record_id FROM newest) THEN 'staged' ELSE 'superseded' END AS outcome
+  FROM {feed}_obj)""" for at, after in runs)
+
+
+RUNS_BETWEEN_ARRIVALS_SQL = "\nUNION ALL\n".join(_outcomes(f) for f in _TABLE)
+
+ORACLE_SQL["runs_with_arrivals"] = RUNS_BETWEEN_ARRIVALS_SQL
+
+_COMMA = r"regexp_replace(cost_price, '^(\s*-?[0-9]+),([0-9]+\s*)$', '\1.\2')"
+_DOTTED = """CASE WHEN regexp_full_match(valid_from, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}') AND try_strptime(valid_from, '%d.%m.%Y') IS NOT NULL
+                THEN strftime(try_strptime(valid_from, '%d.%m.%Y'), '%Y-%m-%d') ELSE valid_from END"""
+_CORRECTED_REF_CTE = _COST_REF_CTE.replace("cost_ref", "corrected_ref").replace(
+    "FROM cost_sheet", f"FROM (SELECT nm_id, {_COMMA} AS cost_price, {_DOTTED} AS valid_from FROM cost_sheet)")
+
+
+def _corrected(source: str, sale: str) -> str:
+    old, new = _restated(source, sale), _restated(source, sale).replace("cost_ref", "corrected_ref")
+    same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in ("srid", "saleID", "nmId", "date", "stg_loaded_at"))
+    return f"""SELECT n.source, n.srid, n.saleID, n.nmId, n.date, n.stg_loaded_at, o.cost_price AS old_cost_price, n.cost_price
+FROM ({old}) o JOIN ({new}) n ON {same}
+WHERE o.cost_price IS DISTINCT FROM n.cost_price"""
+
+
+CORRECTED_COSTS_SQL = f"WITH {_COST_REF_CTE},\n{_CORRECTED_REF_CTE}\n{_corrected('orders', 'NULL')}\nUNION ALL\n{_corrected('sales', 'saleID')}"
+
+ORACLE_SQL["apply_cost_corrections"] = CORRECTED_COSTS_SQL
+
+
+def _versions(source: str) -> str:
+    parts = [_product("nmId") if c == "nmId" else c if c in _KEY[source].split(", ") else "NULL"
+             for c in ("srid", "saleID", "nmId", "date", "warehouseName")]
+    return f"""SELECT '{source}' AS source, {parts[0]} AS srid, {parts[1]} AS saleID, {parts[2]} AS nmId, {parts[3]} AS date,
+  {parts[4]} AS warehouseName, {_ts('lastChangeDate')} AS lastChangeDate, min(stg_loaded_at) AS first_loaded_at,
+  max(stg_loaded_at) AS stg_loaded_at, count(*) AS n_rows
+FROM staged_{source} GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+
+
+COMPACTED_STAGING_SQL = "\nUNION ALL\n".join(_versions(f) for f in _TABLE)
+
+ORACLE_SQL["staging_compaction"] = COMPACTED_STAGING_SQL
+
+_STAGED_DATES = {"orders": ["date", "lastChangeDate", "cancelDate"], "sales": ["date", "lastChangeDate"], "stocks": ["lastChangeDate"]}
+_STAGED_BOUNDED = {"orders": ["priceWithDisc", "totalPrice", "discountPercent", "cost_price"],
+                   "sales": ["priceWithDisc", "discountPercent", "cost_price"], "stocks": ["quantity"]}
+
+
+def _quality_so_far(source: str) -> str:
+    fields = _ANALYTICS[source]
+    out = " + ".join(f"count(*) FILTER (WHERE NOT isnan({c}::DOUBLE) AND ({c} < {_AUDIT_BOUNDS[c][0]} OR {c} > {_AUDIT_BOUNDS[c][1]}))"
+                     for c in _STAGED_BOUNDED[source])
+    bad = " + ".join(f"count(*) FILTER (WHERE {_ts('t.' + c)} IS NULL)" for c in _STAGED_DATES[source])
+    return f"""SELECT '{source}' AS source, l.stg_loaded_at, count(*) FILTER (WHERE t.stg_loaded_at = l.stg_loaded_at) AS n_loaded,
+  count(*) AS total, ({" + ".join(f"count({c})" for c in fields)}) / ({len(fields)} * count(*)) AS k_completeness,
+  count(*) - count(DISTINCT ({_KEY[source]})) AS n_duplicates, count(DISTINCT ({_KEY[source]})) / count(*) AS k_uniqueness,
+  {out} AS n_out_of_range, {bad} AS n_invalid_dates
+FROM (SELECT DISTINCT stg_loaded_at FROM staged_{source}) l JOIN staged_{source} t ON t.stg_loaded_at <= l.stg_loaded_at
+GROUP BY l.stg_loaded_at"""
+
+
+QUALITY_HISTORY_SQL = "\nUNION ALL\n".join(_quality_so_far(f) for f in _TABLE)
+
+ORACLE_SQL["quality_history"] = QUALITY_HISTORY_SQL
+
+ORDER_HISTORY_SQL = f"""WITH {_clean_ctes('orders')},
+versions AS (
+  SELECT * FROM orders_clean
+  QUALIFY row_number() OVER (PARTITION BY {_KEY['orders']}, lastChangeDate ORDER BY record_id DESC) = 1)
+SELECT srid, nmId, date, lastChangeDate AS valid_from, lead(lastChangeDate) OVER later AS valid_to,
+  lead(record_id) OVER later IS NULL AS is_current, record_id, priceWithDisc, warehouseName, is_cancel
+FROM versions WINDOW later AS (PARTITION BY {_KEY['orders']} ORDER BY lastChangeDate NULLS FIRST)"""
+
+ORACLE_SQL["order_history"] = ORDER_HISTORY_SQL
+
+
+def _newest(feed: str) -> str:
+    return f"""SELECT * FROM {feed}_clean
+  QUALIFY row_number() OVER (PARTITION BY {_KEY[feed]} ORDER BY lastChangeDate DESC NULLS LAST, record_id DESC) = 1"""
+
+
+STOCK_COVER_SQL = f"""WITH {_clean_ctes('stocks')}, {_clean_ctes('sales')},
+stock AS (SELECT nmId, sum(quantity)::BIGINT AS stock FROM ({_newest('stocks')}) WHERE nmId IS NOT NULL GROUP BY 1),
+sold AS (SELECT nmId, sum(quantity)::BIGINT AS units FROM ({_newest('sales')})
+         WHERE nmId IS NOT NULL AND operation_type = 'sale'
+           AND date >= TIMESTAMP '2026-06-24 00:00:00' AND date < TIMESTAMP '2026-07-01 00:00:00' GROUP BY 1)
+SELECT nmId, stock, coalesce(units, 0) AS units_sold, CASE WHEN units > 0 THEN stock / units END AS weeks_of_cover
+FROM stock FULL JOIN sold USING (nmId)"""
+
+ORACLE_SQL["stock_cover"] = STOCK_COVER_SQL
+
+
+def _drift(feed: str) -> str:
+    kind = "json_type(payload, '$.\"' || key || '\"')"
+    return f"""SELECT * FROM (
+  WITH objects AS (SELECT fetch_id, payload FROM {_TABLE[feed]} WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  fetches AS (SELECT fetch_id, lag(fetch_id) OVER (ORDER BY fetch_id) AS before_id FROM (SELECT DISTINCT fetch_id FROM objects)),
+  types AS (
+    SELECT fetch_id, key AS field, list_sort(list(DISTINCT CASE {kind} WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END)) AS types
+    FROM (SELECT fetch_id, payload, unnest(json_keys(payload)) AS key FROM objects) WHERE {kind} <> 'NULL' GROUP BY 1, 2),
+  pairs AS (
+    SELECT f.fetch_id, k.field, coalesce(o.types, []) AS old_types, coalesce(n.types, []) AS new_types
+    FROM fetches f CROSS JOIN (SELECT DISTINCT field FROM types) k
+    LEFT JOIN types o ON o.fetch_id = f.before_id AND o.field = k.field
+    LEFT JOIN types n ON n.fetch_id = f.fetch_id AND n.field = k.field WHERE f.before_id IS NOT NULL)
+  SELECT '{feed}' AS feed, fetch_id, field, CASE WHEN old_types = [] THEN 'appeared' WHEN new_types = [] THEN 'vanished'
+    ELSE 'type' END AS change, old_types, new_types
+  FROM pairs WHERE old_types <> new_types)"""
+
+
+FIELD_CHANGES_SQL = "\nUNION ALL\n".join(_drift(f) for f in _TABLE)
+
+ORACLE_SQL["schema_drift"] = FIELD_CHANGES_SQL
+
+
+def _overlap(source: str) -> str:
+    key = ", ".join(_product(c) if c == "nmId" else c for c in _KEY[source].split(", "))
+    return f"""SELECT '{source}' AS source, stg_loaded_at, previous_loaded_at, len(keys)::DOUBLE AS n_keys_est,
+  len(list_intersect(keys, previous))::DOUBLE AS n_shared_est
+FROM (SELECT stg_loaded_at, keys, lag(stg_loaded_at) OVER loads AS previous_loaded_at, lag(keys) OVER loads AS previous
+      FROM (SELECT stg_loaded_at, list(DISTINCT ({key})::VARCHAR) AS keys FROM staged_{source} GROUP BY 1)
+      WINDOW loads AS (ORDER BY stg_loaded_at))
+WHERE previous_loaded_at IS NOT NULL"""
+
+
+# Exact counts; the estimates equal them as long as two loads together have fewer keys than a sketch holds.
+LOAD_OVERLAP_SQL = "\nUNION ALL\n".join(_overlap(f) for f in _TABLE)
+
+ORACLE_SQL["load_overlap"] = LOAD_OVERLAP_SQL

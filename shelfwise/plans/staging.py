@@ -10,11 +10,13 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from shelfwise.functions.dates import to_utc_timestamp_column
 from shelfwise.functions.text import product_id
-from shelfwise.operators.asof import asof_cost_join
+from shelfwise.operators.asof import asof_cost_join, join_intervals
+from shelfwise.operators.cost import corrected_sheet, cost_reference
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.plans import inputs, params
 from shelfwise.plans.preprocess import prepare_feed
 from shelfwise.sources import layers
+from shelfwise.sources.tables import read_cost_sheet
 from shelfwise.sources.workspace import new_workspace
 from shelfwise.specs import FEEDS
 
@@ -152,6 +154,47 @@ def restated_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return restated["orders"].unionByName(restated["sales"])
 
 
+def cost_corrections(staged: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The staged rows whose cost differs between two cost references, with ``old_cost_price`` and ``cost_price``.
+
+    Only rows in a cost interval that the references don't share are looked up at all.
+    """
+    before, after = join_intervals(old), join_intervals(new)
+    if old.isEmpty() or new.isEmpty():
+        # Without any reference a row keeps its own cost, so every row may change.
+        touched = staged
+    else:
+        changed = before.exceptAll(after).union(after.exceptAll(before)).distinct()
+        day = to_utc_timestamp_column(F.col("date"), staged.schema["date"].dataType)
+        inside = F.when(day.isNull(), F.col("_ref_last")).otherwise(
+            (day >= F.col("_ref_from")) & (F.col("_ref_to").isNull() | (day < F.col("_ref_to"))))
+        touched = staged.join(changed, (product_id(F.col("nmId")) == F.col("_ref_nm_id")) & inside, "left_semi")
+    first = restate_costs(touched, old).drop("old_cost_price")
+    return restate_costs(first, new).where(~F.col("old_cost_price").eqNullSafe(F.col("cost_price")))
+
+
+def corrected_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged orders and sales whose cost changes when the sheet's commas and dotted dates are corrected.
+
+    The tables hold the costs of the sheet as it was.  Only loads with a changed row are written anew.
+    """
+    root = new_workspace(spark, "corrected_costs")
+    old, new = inputs.reference(spark, base_dir), cost_reference(corrected_sheet(read_cost_sheet(spark, base_dir)))
+
+    def correct(name: str) -> DataFrame:
+        given = inputs.staged(spark, base_dir, name)
+        layers.replace_staging(restate_costs(given, old).drop("old_cost_price"), root, name)
+        staged = layers.read_staging(spark, root, name, schema=given.schema)
+        changes = cost_corrections(staged, old, new).checkpoint()
+        loads = [r[0] for r in changes.select("stg_loaded_at").distinct().collect()]
+        layers.rewrite_loads(restate_costs(staged.where(F.col("stg_loaded_at").isin(loads)), new).drop("old_cost_price"), root, name)
+        return changes.select(F.lit(name).alias("source"), "srid", (F.col("saleID") if name == "sales" else F.lit(None).cast("string")).alias("saleID"),
+                              "nmId", "date", "stg_loaded_at", "old_cost_price", "cost_price")
+
+    corrected = inputs.per_feed(correct, ("orders", "sales"))
+    return corrected["orders"].unionByName(corrected["sales"])
+
+
 def load_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """How overlapping and repeated loads duplicated keys in each staging table."""
     frames = []

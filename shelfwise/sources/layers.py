@@ -1,10 +1,10 @@
 """The storage layers: raw landing, staging tables, feed cursors and the quality log.
 
-Every layer is a Parquet table partitioned by its load.  A load is written with dynamic
-partition overwrite, so writing the same load again replaces it instead of adding rows:
-a job retried after a failure, or resumed after a stop, never stages a row twice, and rows
-of other loads are never touched.  A load's partition becomes visible only when its write
-commits, which is how a resumed run tells what a stopped attempt already finished.
+Every layer is a Parquet table partitioned by its load.  Writing the same load again replaces it
+instead of adding rows: a job retried after a failure, or resumed after a stop, never stages a row
+twice, and rows of other loads are never touched.  Once a load is written completely, a small file
+marks it as committed.  A resumed run sees by these files what a stopped attempt had finished, so half
+of a load never counts as one, on an object store neither.
 """
 
 from __future__ import annotations
@@ -18,11 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from shelfwise.functions.dates import parse_iso_utc
+from shelfwise.operators.validate import PAYLOAD_MAP, with_payload_map
+from shelfwise.sources.tables import spread_small_input
+
 RAW = "raw"
 STAGING = "stg"
 QUARANTINE = "quarantine"
 CURSORS = "_cursors"
 VERSIONS = "_versions"
+COMMITS = "_commits"
+TAKEN = "_taken"
 QUALITY_LOG = "quality_log"
 
 
@@ -50,21 +56,60 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# --------------------------------------------------------------------------- loads
+
+def _load_path(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime, run: str) -> str:
+    """The folder of one load of a feed in a layer."""
+    name = f"load_id={load_id(loaded_at, run)}"
+    if layer == STAGING:
+        return os.path.join(staging_path(spark, root, feed), name)
+    return os.path.join(root, layer, f"source_type={feed}", name)
+
+
+def _write_load(rows: DataFrame, root: str, layer: str, feed: str, loaded_at: datetime, run: str) -> None:
+    """Write a load, then mark it as committed by a file of its own."""
+    spark = rows.sparkSession
+    path = _load_path(spark, root, layer, feed, loaded_at, run)
+    rows.write.mode("overwrite").parquet(path)
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(_commit_path(root, path))
+
+
+def _commit_path(root: str, load_path: str) -> str:
+    return os.path.join(root, COMMITS, os.path.relpath(load_path, root).replace("=", "-"))
+
+
+def read_load(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime, run: str = "") -> DataFrame | None:
+    """One load of a feed in a layer ('raw', 'stg' or '_taken'), or None if it isn't completely written."""
+    path = _load_path(spark, root, layer, feed, loaded_at, run)
+    return None if _read_if_exists(spark, _commit_path(root, path)) is None else spark.read.parquet(path)
+
+
+def store_taken(records: DataFrame, root: str, feed: str, loaded_at: datetime, run: str = "") -> None:
+    """Note down which records of a feed a run takes (``record_id``)."""
+    _write_load(records.select("record_id"), root, TAKEN, feed, loaded_at, run)
+
+
+def read_taken(spark: SparkSession, root: str, feed: str) -> DataFrame | None:
+    """The ``record_id`` of all records that any run took, or None before the first."""
+    return _read_if_exists(spark, os.path.join(root, TAKEN, f"source_type={feed}"))
+
+
 # --------------------------------------------------------------------------- raw layer
 
 def land_raw(records: DataFrame, root: str, source_type: str, loaded_at: datetime, run: str = "") -> None:
-    """Land fetched records before any validation: ``record_id, loaded_at, payload``.
+    """Land fetched records before any validation: ``record_id, fetched_at, loaded_at, changed_at, fields, payload``.
 
-    The payload text is kept exactly as fetched (truncated JSON and non-ASCII included).
+    The payload text is kept exactly as fetched (truncated JSON and non-ASCII included).  ``changed_at``
+    is its lastChangeDate, null when unusable, and ``fields`` lists its keys, null when it is no JSON
+    object.  Files are sorted by ``changed_at``, so that Spark skips the parts without recent changes.
     """
-    out = records.select(
-        "record_id",
-        F.lit(loaded_at).cast(TimestampType()).alias("loaded_at"),
-        "payload",
-        F.lit(source_type).alias("source_type"),
-        F.lit(load_id(loaded_at, run)).alias("load_id"),
-    )
-    _overwrite_partitions(out, os.path.join(root, RAW), ["source_type", "load_id"])
+    parsed = with_payload_map(spread_small_input(records))
+    fetched_at = F.col("fetched_at") if "fetched_at" in records.columns else F.lit(None).cast(TimestampType()).alias("fetched_at")
+    out = parsed.select(
+        "record_id", fetched_at, F.lit(loaded_at).cast(TimestampType()).alias("loaded_at"),
+        parse_iso_utc(F.element_at(PAYLOAD_MAP, F.lit("lastChangeDate"))).alias("changed_at"),
+        F.map_keys(PAYLOAD_MAP).alias("fields"), "payload")
+    _write_load(out.sortWithinPartitions("changed_at"), root, RAW, source_type, loaded_at, run)
 
 
 def read_raw(spark: SparkSession, root: str, source_type: str | None = None,
@@ -114,9 +159,7 @@ def stage(batch: DataFrame, root: str, feed: str, loaded_at: datetime, run: str
     Timestamps are stored as timestamps.  Rewriting the same load and run replaces it; a batch
     under another ``run`` is added, even with the same load time.
     """
-    out = batch.withColumn("stg_loaded_at", F.lit(loaded_at).cast(TimestampType())).withColumn(
-        "load_id", F.lit(load_id(loaded_at, run)))
-    _overwrite_partitions(out, staging_path(batch.sparkSession, root, feed), ["load_id"])
+    _write_load(batch.withColumn("stg_loaded_at", F.lit(loaded_at).cast(TimestampType())), root, STAGING, feed, loaded_at, run)
 
 
 def stage_loads(rows: DataFrame, root: str, feed: str, run: str) -> None:
@@ -124,6 +167,12 @@ def stage_loads(rows: DataFrame, root: str, feed: str, run: str) -> None:
     _overwrite_partitions(_with_load_id(rows, run), staging_path(rows.sparkSession, root, feed), ["load_id"])
 
 
+def rewrite_loads(rows: DataFrame, root: str, feed: str) -> None:
+    """Replace the loads that ``rows`` belong to, which may be read from them; other loads stay untouched."""
+    stored = _with_load_id(rows).checkpoint()
+    _overwrite_partitions(stored, staging_path(rows.sparkSession, root, feed), ["load_id"])
+
+
 def read_staging(spark: SparkSession, root: str, feed: str, loaded_at: datetime | None = None,
                  schema: StructType | None = None) -> DataFrame:
     """All loads of a staging table (merging schemas across loads), or one load.
@@ -187,38 +236,6 @@ def rejected_rows(spark: SparkSession, root: str, feed: str, loaded_at: datetime
     return tuple(df.agg(F.count_if(structure), F.count_if(~structure)).first())
 
 
-# --------------------------------------------------------------------------- commits
-
-def _raw_load_path(root: str, source_type: str, loaded_at: datetime, run: str = "") -> str:
-    return os.path.join(root, RAW, f"source_type={source_type}", f"load_id={load_id(loaded_at, run)}")
-
-
-def _staging_load_path(spark: SparkSession, root: str, feed: str, loaded_at: datetime, run: str = "") -> str:
-    return os.path.join(staging_path(spark, root, feed), f"load_id={load_id(loaded_at, run)}")
-
-
-def raw_load_committed(spark: SparkSession, root: str, source_type: str, loaded_at: datetime, run: str = "") -> bool:
-    """Whether this load of a feed is in the raw layer.  A partition appears only when its
-    write commits, so a cut-off write leaves no trace and counts as not done."""
-    return _read_if_exists(spark, _raw_load_path(root, source_type, loaded_at, run)) is not None
-
-
-def staging_load_committed(spark: SparkSession, root: str, feed: str, loaded_at: datetime, run: str = "") -> bool:
-    """Whether this load of a feed is in its staging table (see :func:`raw_load_committed`)."""
-    return _read_if_exists(spark, _staging_load_path(spark, root, feed, loaded_at, run)) is not None
-
-
-def committed_rows(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime,
-                   run: str = "") -> int:
-    """Rows of one committed load ('raw' or 'stg'), counted from the written files; 0 when the
-    load wrote nothing.  Unlike metrics gathered while writing, this count stays exact when
-    tasks or stages were re-run after a lost executor."""
-    path = (_raw_load_path(root, feed, loaded_at, run) if layer == RAW
-            else _staging_load_path(spark, root, feed, loaded_at, run))
-    df = _read_if_exists(spark, path)
-    return 0 if df is None else df.count()
-
-
 # --------------------------------------------------------------------------- quality log
 
 def append_quality_log(entry: DataFrame, root: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import inputs
 from shelfwise.plans.jobs import written_rows
-from shelfwise.plans.preprocess import incremental_run, run_feed, run_preprocessing, staged_table
+from shelfwise.plans.preprocess import incremental_run, run_feed, run_preprocessing, select_changed, staged_table
 from shelfwise.plans.staging import merge_batch
 from shelfwise.sources import layers
 from shelfwise.specs import FEEDS, SALES, STAGED_COLUMNS
@@ -169,3 +169,74 @@ def test_a_replaced_table_takes_further_loads(spark):
     assert sorted(r.srid for r in layers.read_staging(spark, root, "sales").collect()) == ["b", "c"]
     layers.replace_staging(row.limit(0), root, "sales")
     assert layers.read_staging(spark, root, "sales", schema=row.schema).isEmpty()
+
+
+class Stopped(Exception):
+    """A run that ends before its next write."""
+
+
+@pytest.mark.parametrize("writes", range(1, 9))
+def test_records_arriving_between_a_stop_and_the_restart_are_taken_once(spark, monkeypatch, writes):
+    # The sales and stock records are made up for the test.
+    def sale(n, day):
+        return (n, datetime(2026, 6, day), '{"srid": "s%d", "date": "2026-06-01", "nmId": 7, "supplierArticle": "a", "priceWithDisc": 5, '
+                '"saleID": "S%d", "lastChangeDate": "2026-06-%02dT00:00:00"}' % (n, n, day))
+
+    schema = "record_id long, fetched_at timestamp, payload string"
+    stock = spark.createDataFrame([(9, datetime(2026, 6, 2), '{"nmId": 7, "supplierArticle": "a", "quantity": 3, "warehouseName": "w"}')], schema)
+    early = spark.createDataFrame([sale(1, 2), sale(2, 10)], schema)
+    # What arrives later changed before and after the newest record that the run saw.
+    late = early.union(spark.createDataFrame([sale(3, 12), sale(4, 20), sale(5, 10)], schema))
+    root, start, left = _root(), datetime(2026, 6, 1, tzinfo=timezone.utc), [writes]
+
+    def counted(write):
+        def stopping(*args, **kwargs):
+            if not left[0]:
+                raise Stopped
+            left[0] -= 1
+            return write(*args, **kwargs)
+
+        return stopping
+
+    names = ("_write_load", "quarantine", "store_cursors")
+    originals = {name: getattr(layers, name) for name in names}
+    for name, write in originals.items():
+        monkeypatch.setattr(layers, name, counted(write))
+    with pytest.raises(Stopped):
+        incremental_run(spark, {"sales": early, "stocks": stock}, None, root, LOADED_AT, start)
+    for name, write in originals.items():
+        monkeypatch.setattr(layers, name, write)
+    for day in (2, 3):
+        incremental_run(spark, {"sales": late, "stocks": stock}, None, root, LOADED_AT.replace(day=day) if day == 3 else LOADED_AT, start)
+    staged = layers.read_staging(spark, root, "sales").groupBy("record_id").count().collect()
+    # Record 2 stands exactly at the cursor, so the second run takes it again.
+    assert {r["record_id"] for r in staged} == {1, 2, 3, 4, 5}
+    assert all(r["count"] == 1 for r in staged if r["record_id"] in (1, 3, 4))
+
+
+def test_a_recent_change_is_read_without_the_rest_of_the_layer(spark, small):
+    root, since = _root(), datetime(2026, 6, 20, tzinfo=timezone.utc)
+    layers.land_raw(inputs.feed(spark, small, "sales"), root, "sales", LOADED_AT)
+    layer = layers.read_raw(spark, root, "sales")
+    changed = select_changed(layer, since)
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(IsNull(changed_at),GreaterThanOrEqual(changed_at,2026-06-20" in plan and "from_json" not in plan
+    parsed = select_changed(inputs.feed(spark, small, "sales"), since)
+    assert sorted(r[0] for r in changed.select("record_id").collect()) == sorted(r[0] for r in parsed.select("record_id").collect())
+    # Within a file, records stand in the order of their changes, those without one first.
+    order = layer.select("changed_at", F.input_file_name().alias("file")).collect()
+    for file in {r["file"] for r in order}:
+        times = [r["changed_at"] or datetime.min for r in order if r["file"] == file]
+        assert times == sorted(times)
+
+
+def test_any_key_becomes_a_column_in_every_run(spark):
+    # The sale below is made up for the test.
+    payload = """{"srid": "s", "date": "2026-06-01", "nmId": 7, "supplierArticle": "a", "priceWithDisc": 5, "saleID": "S",
+        "price.net": 4.50, "forPay": 3, "Barcode": "x", "barcode": "007", "SRID": "other", "a`b": 1}"""
+    root, feeds = _root(), {"sales": spark.createDataFrame([(1, payload)], "record_id long, payload string")}
+    reference = spark.createDataFrame([("7", 2.5, datetime(2026, 1, 1))], "nm_id string, cost_price double, valid_from timestamp")
+    run_preprocessing(spark, feeds, reference, root, LOADED_AT)
+    row = layers.read_staging(spark, root, "sales").first().asDict()
+    assert (row["price.net"], row["forPay"], row["a`b"], row["cost_price"], row["Barcode"]) == ("4.50", 3.0, "1", 2.5, "x")
+    assert row["other_fields"] == {"barcode": "007", "SRID": "other"}

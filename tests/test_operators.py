@@ -244,7 +244,8 @@ def test_older_valid_version_survives_invalid_newest(spark):
 def test_one_complete_json_object_is_asked_for(spark):
     # Payloads made up for the test: several are deliberately corrupted.
     good = ['{"a": 1, "b": null}', ' {"a": "]"} ', '{"a": {"c": [1]}}']
-    bad = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}],[{"a": 2}', '{"a": NaN}', "[1]", "1", "", '{"a": 1', None]
+    bad = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}],[{"a": 2}', '{"a": NaN}', "[1]", "1", "", '{"a": 1', None,
+           '{"a": 1},{}]', '{"a": 1}, null]']
     rows = spark.createDataFrame([(p,) for p in good + bad], "payload string").select(payload_map(F.col("payload")).alias("m")).collect()
     assert [r.m is not None for r in rows] == [True] * len(good) + [False] * len(bad)
     assert rows[0].m == {"a": "1", "b": None}
@@ -267,12 +268,13 @@ def test_numbers_keep_their_text_and_ids_their_digits(spark):
     # Payloads made up for the test.
     payloads = ['{"nmId": 100000621.0, "a": 1.50, "b": 12502535.10, "c": 1e5, "d": -0.0}',
                 '{"nmId":"61000017.0","a":"x: 1.50, \\" 2.50, ", "b" : [1.0], "c":null,"d":true}',
-                '{"nmId": 07, "a": 1}', '{"nmId": 7, 5: 1}', '{"nmId": 7.0']
+                '{"nmId": 07, "a": 1}', '{"nmId": 7, 5: 1}', '{"nmId": 7.0', '{"nmId": 1.00000621E8, "supplierArticle": 1.5e0, "a": 1E2}']
     rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
     as_written, plain = [[r[0] for r in with_payload_map(rows, literal_numbers=w).select("_payload").collect()] for w in (True, False)]
     assert as_written[0] == {"nmId": "100000621.0", "a": "1.50", "b": "12502535.10", "c": "1e5", "d": "-0.0"}
     assert as_written[1]["a"] == plain[1]["a"] == 'x: 1.50, " 2.50, ' and as_written[1]["c"] is None
-    assert [r and r["nmId"] for r in plain] == ["100000621", "61000017.0", None, None, None]
-    assert as_written[2:] == [None] * 3
+    assert [r and r["nmId"] for r in plain[:5]] == ["100000621", "61000017.0", None, None, None]
+    assert plain[5] == {"nmId": "100000621", "supplierArticle": "1.5", "a": "100.0"}
+    assert as_written[2:5] == [None] * 3
     long = '{"a": "' + "1, \\n" * 200_000 + '", "b": 1.50}'
     assert with_payload_map(spark.createDataFrame([(long,)], "payload string"), literal_numbers=True).first()["_payload"]["b"] == "1.50"

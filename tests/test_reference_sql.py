@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import analytics, audit, backfill, costing, ingest, jobs, staging
+from shelfwise.plans import analytics, audit, backfill, costing, ingest, jobs, loads, staging
 from shelfwise.plans.reference_sql import ORACLE_SQL
 from shelfwise.streaming import landing, rejects
 from tests.compare import compare
@@ -71,6 +71,14 @@ QUERIES = {
     "stage_full_records": jobs.sales_with_all_fields,
     "backfill_by_fetch": backfill.staging_history,
     "preprocess_and_audit": audit.audited_weekly_runs,
+    "runs_with_arrivals": jobs.runs_between_arrivals,
+    "apply_cost_corrections": staging.corrected_costs,
+    "staging_compaction": loads.compacted_staging,
+    "quality_history": loads.quality_history,
+    "order_history": analytics.order_history,
+    "stock_cover": analytics.stock_cover,
+    "schema_drift": ingest.payload_field_changes,
+    "load_overlap": loads.load_overlap,
 }
 
 
