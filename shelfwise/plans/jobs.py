@@ -90,11 +90,11 @@ def resumed_run(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds = inputs.feeds(spark, base_dir)
     reference = inputs.reference_or_none(spark, base_dir)
     # First attempt: stops after the order staging append, before sales and stocks are staged.
-    run_preprocessing(spark, feeds, reference, root, params.LOADED_AT, only=("orders",))
+    run_preprocessing(spark, feeds, reference, root, params.LOADED_AT, only=("orders",), all_fields=False)
     for name in ("sales", "stocks"):
         run_feed(spark, feeds[name], FEEDS[name], reference, root, params.LOADED_AT, stages=("raw",))
     # Restart with the same parameters.
-    run_preprocessing(spark, feeds, reference, root, params.LOADED_AT)
+    run_preprocessing(spark, feeds, reference, root, params.LOADED_AT, all_fields=False)
     return written_rows(spark, root)
 
 

@@ -132,8 +132,8 @@ def staging_path(spark: SparkSession, root: str, feed: str) -> str:
     return os.path.join(root, STAGING, folder)
 
 
-def replace_staging(rows: DataFrame, root: str, feed: str) -> None:
-    """Replace the contents of a staging table as one commit.
+def replace_staging(rows: DataFrame, root: str, feed: str, by_load: bool = True) -> None:
+    """Replace the contents of a staging table as one commit, partitioned by load unless told otherwise.
 
     The rows are written to a folder of their own.  One small file then names it as the newest
     version, so readers find the old contents or the new ones, never a mix.
@@ -142,7 +142,8 @@ def replace_staging(rows: DataFrame, root: str, feed: str) -> None:
     versions = _read_if_exists(spark, os.path.join(root, VERSIONS, feed))
     version = 1 if versions is None else versions.agg(F.max("version")).first()[0] + 1
     folder = f"{feed}-{version}-{uuid.uuid4().hex[:12]}"
-    _with_load_id(rows).write.partitionBy("load_id").parquet(os.path.join(root, STAGING, folder))
+    writer = _with_load_id(rows).write.partitionBy("load_id") if by_load else rows.write
+    writer.parquet(os.path.join(root, STAGING, folder))
     (spark.createDataFrame([(version, folder)], "version bigint, folder string").coalesce(1)
      .write.mode("append").parquet(os.path.join(root, VERSIONS, feed)))
 

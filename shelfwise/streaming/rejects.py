@@ -2,12 +2,14 @@
 
 Every arriving record contributes one row per reason of its feed (1 when it fails that
 reason, 0 otherwise), so every reason shows up with its count, zeros included.  The state
-of the aggregation lives in the checkpoint; after each micro-batch the complete counts
-replace the counts table.
+of the aggregation lives in the checkpoint.  Each micro-batch publishes the complete counts as one
+file in one of two folders in turn, so the counts of the batch before stay readable meanwhile.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +45,8 @@ def start_reject_counts(spark: SparkSession, landing_dir: str, counts_dir: str,
     counts = flags.groupBy("feed", "reason").agg(F.sum("failed").cast("bigint").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
+        published = batch.withColumn("published_at", F.lit(datetime.now(timezone.utc)))
+        published.coalesce(1).write.mode("overwrite").parquet(f"{counts_dir}/turn={batch_id % 2}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -51,10 +54,17 @@ def start_reject_counts(spark: SparkSession, landing_dir: str, counts_dir: str,
     return writer.start()
 
 
+def read_reject_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """The newest complete counts: ``feed, reason, n``."""
+    counts = spark.read.option("ignoreMissingFiles", "true").parquet(counts_dir).drop("turn")
+    newest = counts.agg(F.max("published_at")).first()[0]
+    return counts.where(F.col("published_at") == F.lit(newest)).drop("published_at")
+
+
 def streamed_reject_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Reject counts once every landed record has streamed in."""
     configure(spark)
     root = new_workspace(spark, "stream_reject_counts")
     q = start_reject_counts(spark, landing_dir, f"{root}/counts", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/counts")
+    return read_reject_counts(spark, f"{root}/counts")

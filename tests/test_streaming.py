@@ -16,7 +16,7 @@ from shelfwise.plans.preprocess import prepare_feed
 from shelfwise.specs import FEEDS
 from shelfwise.streaming.current_tables import read_current, start_current_table
 from shelfwise.streaming.landing import read_landed, start_raw_landing
-from shelfwise.streaming.rejects import start_reject_counts
+from shelfwise.streaming.rejects import read_reject_counts, start_reject_counts
 from shelfwise.sources.tables import FEED_TABLES
 
 
@@ -58,7 +58,7 @@ def test_current_table_equals_the_batch_job(spark, landing, feed):
     src, land = landing
     table, ckpt = os.path.join(_tmp(), "current"), os.path.join(_tmp(), "ckpt")
     ref = inputs.reference(spark, src) if FEEDS[feed].costed else None
-    q = start_current_table(spark, land, feed, table, ckpt, ref, available_now=True, buckets=8)
+    q = start_current_table(spark, land, feed, table, ckpt, ref, available_now=True, compact_every=2, max_files_per_trigger=20)
     q.awaitTermination()
     keys = list(FEEDS[feed].business_key)
     current = read_current(spark, table, feed).select(*keys, "lastChangeDate")
@@ -75,7 +75,7 @@ def test_current_table_goes_on_under_a_new_checkpoint(spark, landing):
     # Four batches of one file, then everything in one batch, which counts from 0 again.
     for folder, at_once in ((early, 1), (land, len(files))):
         q = start_current_table(spark, folder, "stocks", table, os.path.join(_tmp(), "ckpt"), available_now=True,
-                                buckets=4, max_files_per_trigger=at_once)
+                                compact_every=3, max_files_per_trigger=at_once)
         q.awaitTermination()
         assert len(q.recentProgress) >= (4 if at_once == 1 else 1)
     batch = prepare_feed(inputs.feed(spark, src, "stocks"), FEEDS["stocks"], None)
@@ -88,7 +88,7 @@ def test_stream_reject_counts_only_grow_and_end_at_the_batch_counts(spark, landi
     counts, ckpt = os.path.join(_tmp(), "counts"), os.path.join(_tmp(), "ckpt")
     q = start_reject_counts(spark, land, counts, ckpt, available_now=True)
     q.awaitTermination()
-    final = {(r.feed, r.reason): r.n for r in spark.read.parquet(counts).collect()}
+    final = {(r.feed, r.reason): r.n for r in read_reject_counts(spark, counts).collect()}
     from shelfwise.plans.ingest import feed_reject_counts
 
     batch = {(r.feed, r.reason): r.n for r in feed_reject_counts(spark, src).collect() if r.reason != "duplicate"}
@@ -98,7 +98,8 @@ def test_stream_reject_counts_only_grow_and_end_at_the_batch_counts(spark, landi
 def test_partially_committed_batch_replays_to_the_same_table(spark):
     from datetime import datetime
 
-    from shelfwise.streaming.current_tables import key_bucket, read_current_state, upsert_current
+    from shelfwise.sources import layers
+    from shelfwise.streaming.current_tables import append_rows, current_rows
 
     # Stock rows made up for the test.
     schema = "record_id bigint, nmId string, warehouseName string, quantity bigint, lastChangeDate timestamp"
@@ -106,18 +107,33 @@ def test_partially_committed_batch_replays_to_the_same_table(spark):
         [(i, f"p{i}", "w", i, datetime(2026, 1, 1)) for i in range(40)], schema)
     second = spark.createDataFrame(
         [(100 + i, f"p{i}", "w", 1000 + i, datetime(2026, 1, 2)) for i in range(0, 40, 3)], schema)
-    keys = ("nmId", "warehouseName")
     clean, crashed = _tmp(), _tmp()
     for table in (clean, crashed):
-        upsert_current(spark, first, table, keys, buckets=4, batch_id=0)
-    upsert_current(spark, second, clean, keys, buckets=4, batch_id=1)
-    # A crash while batch 1 committed: only the rows of one bucket made it.
-    partial = second.where(key_bucket(keys, 4) == 0)
-    upsert_current(spark, partial, crashed, keys, buckets=4, batch_id=1)
-    mid = {r.nmId: r.quantity for r in read_current_state(spark, crashed).collect()}
-    assert len(mid) == 40  # every bucket still holds a complete version
-    # The replayed batch (same id) and a second replay both end at the uninterrupted result.
+        append_rows(first, table, "stocks")
+    append_rows(second, clean, "stocks")
+    # A crash while the second batch committed: only some of its files made it.
+    append_rows(second.where("record_id < 120"), crashed, "stocks")
+    assert current_rows(spark, crashed, "stocks").count() == 40
+    expected = sorted(map(tuple, current_rows(spark, clean, "stocks").collect()))
+    # The replayed batch, a second replay, and the table reduced to its current rows all give the uninterrupted result.
     for _ in range(2):
-        upsert_current(spark, second, crashed, keys, buckets=4, batch_id=1)
-    expected = sorted(map(tuple, read_current_state(spark, clean).select(*first.columns).collect()))
-    assert sorted(map(tuple, read_current_state(spark, crashed).select(*first.columns).collect())) == expected
+        append_rows(second, crashed, "stocks")
+        assert sorted(map(tuple, current_rows(spark, crashed, "stocks").collect())) == expected
+    layers.replace_staging(current_rows(spark, crashed, "stocks"), crashed, "stocks", by_load=False)
+    assert sorted(map(tuple, spark.read.parquet(layers.staging_path(spark, crashed, "stocks")).collect())) == expected
+
+
+def test_counts_of_the_batch_before_stay_readable(spark, landing):
+    src, land = landing
+    counts, ckpt = os.path.join(_tmp(), "counts"), os.path.join(_tmp(), "ckpt")
+    some = _tmp()
+    files = sorted(f for f in os.listdir(land) if "0000" in f or "0001" in f)
+    for number in (3, len(files)):
+        for f in files[:number]:
+            if not os.path.exists(os.path.join(some, f)):
+                os.link(os.path.join(land, f), os.path.join(some, f))
+        start_reject_counts(spark, some, counts, ckpt, available_now=True).awaitTermination()
+    both = spark.read.parquet(counts)
+    assert both.select("published_at").distinct().count() == 2
+    newest = {(r.feed, r.reason): r.n for r in read_reject_counts(spark, counts).collect()}
+    assert all(newest[r.feed, r.reason] >= r.n for r in both.collect())
