@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import bound, row_key, saved
+from shelfwise.llm.storage import bound, own_names, row_key, saved
 
 GROUP, NEIGHBOURS = 5, 6
 WINDOW = GROUP + NEIGHBOURS - 1
@@ -66,6 +66,7 @@ def _hits(tokens: Column, match: Column) -> Column:
         starts, lambda s: F.sequence(shift + s, shift + s + window - 1)))).alias("places"))
 
 
+@own_names
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``n_words``, ``hit_words`` (places of the words inside benchmark windows) and ``items``.
 
@@ -77,6 +78,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.drop("n_words", "hit_words", "items")
     items = benchmark.select("item_id", words(F.translate("text", UPPER, LOWER)).alias("words"),
                              words(folded(F.col("text"))).alias("folded")).where(F.size("words") > 0)
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
     short = sorted(r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect())
     known = items.select("item_id", "words", F.explode(fingerprints(F.col("folded"), short)).alias("f")).where(
         (F.size("words") >= WINDOW) | (F.col("f.place") == 0)).select(
@@ -94,7 +96,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # The same plan at every size: the matches grow with the documents and are not for broadcasting.
     return (keyed.join(matches.hint("merge"), "_key", "left")
             .withColumn("_words", words(F.col("text")))
-            .withColumn("_hits", F.coalesce(hits, F.array().cast("array<struct<item_id:bigint,places:array<int>>>")))
+            .withColumn("_hits", F.coalesce(hits, F.array().cast(f"array<struct<item_id:{id_type},places:array<int>>>")))
             .select(*docs.columns, F.size("_words").cast("long").alias("n_words"),
                     F.array_distinct(F.flatten("_hits.places")).alias("hit_words"),
                     F.array_compact(F.array_distinct("_hits.item_id")).alias("items")))

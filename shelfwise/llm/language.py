@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import own_names
+
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 WINDOW = 256
@@ -141,6 +143,7 @@ def train_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANG
     return ByteNetwork(languages).fit(windows, np.searchsorted(languages, sample["lang"]))
 
 
+@own_names
 def identify_language(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the mean probability of that language over the text's windows.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.numbering import number_within
+from shelfwise.llm.storage import own_names
 
 CAPACITY = 4096
 END_ID = 1
@@ -148,6 +149,7 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple
     return plan
 
 
+@own_names
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id, piece, length``; 1 to ``capacity``).
 

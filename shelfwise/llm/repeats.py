@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import row_key, saved
+from shelfwise.llm.storage import own_names, row_key, saved, with_group_size
 
 LENGTH = 400
 ANCHOR = 32
@@ -195,20 +195,19 @@ def _indexed(around: DataFrame, length: int) -> DataFrame:
 def repeated_passages(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key, first, last``: ranges of byte positions at which a repeated passage of ``length`` starts."""
     seen = saved(_occurrences(keyed, length), "anchors")
+    # Many copies may share their anchors, and an anchor may have very many surroundings.
+    equal = with_group_size(seen, ["anchor", "content"], "key", "copies").where("copies > 1").select("key", "first", "last")
     by_content = seen.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "last")).alias("at"))
-    contested = by_content.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
-    copied = by_content.where("copies > 1").select("anchor", "content")
-    equal = seen.join(copied, ["anchor", "content"], "left_semi").select("key", "first", "last")
-    wanted = by_content.join(contested, "anchor").select(
+    wanted = with_group_size(by_content, ["anchor"], "content", "contents").where("contents > 1").select(
         "anchor", "at.*", (F.col("copies") == 1).alias("alone"), (F.col("contents") > CROWDED).alias("crowded"))
     around = saved(_surroundings(keyed, wanted, length), "surroundings")
-    passages = around.where("bytes is null")
-    often = passages.groupBy("anchor").count().where("count > 1").select("anchor")
-    single = passages.join(often, "anchor", "left_semi").select("key", "first", F.col("first").alias("last"))
+    passages = with_group_size(around.where("bytes is null"), ["anchor"], "key", "count")
+    single = passages.where("count > 1").select("key", "first", F.col("first").alias("last"))
     return equal.union(_indexed(around.where("bytes is not null"), length)).union(single)
 
 
+@own_names
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Add ``removed`` (byte ranges ``start, end``, end exclusive) and ``kept`` (the other bytes).
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import saved
+from shelfwise.llm.storage import own_names, saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -125,6 +125,7 @@ def host_reputation(pages: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> Dat
                            F.greatest(F.col("bad_share") - 2 * deviation, F.lit(0.0)).alias("bound"))
 
 
+@own_names
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, limit: float = 0.5) -> DataFrame:
     """Add ``host, path, rule, verdict, bad_share`` to pages with a ``url``.
 

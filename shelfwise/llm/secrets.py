@@ -15,7 +15,7 @@ from re import _parser as regex_tree
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import row_key, saved
+from shelfwise.llm.storage import own_names, row_key, saved
 
 GAP = "\0"
 MAX_VARIANTS = 64
@@ -116,6 +116,7 @@ def _spans(rule: SecretRule) -> Column:
                        lambda s: F.struct(s["kind"], s["start"], s["end"]))
 
 
+@own_names
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Add ``secrets``: every match of every rule, sorted by start, then by the rules' order.
 
@@ -142,9 +143,10 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
             .select(*docs.columns, "secrets"))
 
 
+@own_names
 def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
     """Replace every found secret in ``text`` by ``mask``; overlapping secrets become one mask."""
-    found = find_secrets(docs, rules)
+    found = find_secrets(docs.withColumnRenamed("secrets", "_secrets"), rules)
 
     def step(state: Column, s: Column) -> Column:
         fresh = s["start"] >= state["at"]
@@ -154,7 +156,7 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask:
 
     clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
+    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets").withColumnRenamed("_secrets", "secrets")
 
 
 def spans_text(spans: Column) -> Column:

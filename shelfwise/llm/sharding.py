@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.numbering import hash_fraction, number_within
+from shelfwise.llm.storage import own_names
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -27,6 +28,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return (F.greatest(*scores) if len(scores) > 1 else scores[0])["shard"]
 
 
+@own_names
 def shard_records(records: DataFrame, key: str, weights: Sequence[float]) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's gap-free place in its shard from 0.
 

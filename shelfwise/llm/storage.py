@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,3 +37,32 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     An expression named inside a lambda function would otherwise be computed for every element.
     """
     return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def own_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``operator`` name columns with a leading underscore, whatever its table has.
+
+    Such columns of the table get other names meanwhile and come back as they were.
+    """
+    @wraps(operator)
+    def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+        given, prefix = [c for c in table.columns if c.startswith("_")], "given"
+        while any(c.lower().startswith(prefix) for c in table.columns):
+            prefix += "_"
+        aside = {c: prefix + c for c in given}
+        result = operator(table.withColumnsRenamed(aside), *[aside.get(a, a) if isinstance(a, str) else a for a in args], **kwargs)
+        return result.withColumnsRenamed({other: c for c, other in aside.items()})
+
+    return run
+
+
+def with_group_size(rows: DataFrame, group: list[str], by: str, name: str, shares: int = 64) -> DataFrame:
+    """Add the number of rows in each ``group``, which may hold any part of all rows.
+
+    Groups are dealt to tasks in shares by a hash of the column ``by``, and only their counts meet.
+    ``rows`` is read twice and must be the same both times.
+    """
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(by), F.lit(shares)))
+    parts = dealt.groupBy(*group, "share").agg(F.count(F.lit(1)).alias(name))
+    sizes = parts.drop(name).join(parts.groupBy(*group).agg(F.sum(name).alias(name)), group)
+    return dealt.join(sizes, [*group, "share"]).drop("share")

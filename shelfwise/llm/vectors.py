@@ -6,8 +6,10 @@ looks up the distances between its own parts and all codewords once, adds them u
 vectors that may lie near enough are compared exactly.
 
 A vector at distance d from the query lies in another list only if the step between them crosses the
-border.  In n dimensions the part of a step towards a given border is about d / sqrt(n), so all lists
-with a border within three times that are probed.  In a probed list nothing near enough is missed:
+border.  If steps use n dimensions evenly, the part of a step towards a given border is about
+d / sqrt(n), so all lists with a border within three times that are probed.  How many dimensions the
+steps between near vectors really use is measured on the sample, as vectors may fill only a few of
+those they have.  In a probed list nothing near enough is missed:
 the looked-up distance is off by at most the length of the vector's coding error, which is stored
 with its code.
 """
@@ -31,14 +33,16 @@ PART = 4
 MOST_LISTS = 4096
 #: Borders are searched up to so many times the usual step towards them.
 MARGIN = 3
-LIST_CHUNK, QUERY_CHUNK, QUERIES_AT_ONCE, PAIRS_AT_ONCE = 4096, 8192, 128, 100_000
+LIST_CHUNK, QUERY_CHUNK, QUERIES_AT_ONCE, PAIRS_AT_ONCE, ROWS_AT_ONCE = 4096, 8192, 128, 100_000, 512
+#: Near pairs of the sample that tell how many dimensions their steps use; with fewer, all vectors tell it.
+ENOUGH_PAIRS = 100
 
 
 def _centres(x: np.ndarray, number: int, rounds: int = 8) -> np.ndarray:
     """k-means from evenly spaced rows."""
     centres = x[np.linspace(0, len(x) - 1, min(number, len(x))).astype(int)].copy()
     for _ in range(rounds):
-        nearest = _distances(x, centres).argmin(axis=1)
+        nearest = _nearest(x, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, x)
         counts = np.bincount(nearest, minlength=len(centres))
@@ -51,20 +55,39 @@ def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] - 2 * x @ y.T + (y * y).sum(1)[None], 0)
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each row, a few rows at a time."""
+    return np.concatenate([_distances(x[at:at + ROWS_AT_ONCE], centres).argmin(axis=1) for at in range(0, len(x), ROWS_AT_ONCE)])
+
+
+def _dimensions(steps: np.ndarray) -> float:
+    """How many dimensions ``steps`` use: n if all evenly, 1 if all lie on a line."""
+    spread = steps.T @ steps
+    return float(np.trace(spread) ** 2 / max((spread * spread).sum(), 1e-300))
+
+
 class ProductQuantiser:
-    def __init__(self, sample: np.ndarray, lists: int) -> None:
+    def __init__(self, sample: np.ndarray, lists: int, reach: float) -> None:
         self.centres = _centres(sample, lists)
-        rest = sample - self.centres[_distances(sample, self.centres).argmin(axis=1)]
+        home = _nearest(sample, self.centres)
+        rest = sample - self.centres[home]
+        near = []
+        for n in range(len(self.centres)):
+            inside = np.flatnonzero(home == n)[:ROWS_AT_ONCE]
+            i, j = np.nonzero(np.triu(_distances(sample[inside], sample[inside]) <= reach * reach, 1))
+            near.append(sample[inside[i[:ROWS_AT_ONCE]]] - sample[inside[j[:ROWS_AT_ONCE]]])
+        near = np.concatenate(near)
+        self.margin = MARGIN * reach / math.sqrt(max(1.0, _dimensions(near if len(near) >= ENOUGH_PAIRS else rest)))
         self.parts = [slice(a, a + PART) for a in range(0, sample.shape[1], PART)]
         self.words = [_centres(rest[:, p], CODEWORDS) for p in self.parts]
 
-    def probes(self, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and whether each list is likely to hold vectors within ``reach``."""
+    def probes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and whether each list is likely to hold vectors within reach."""
         to = _distances(x, self.centres)
         home = to.argmin(axis=1)
         apart = np.sqrt(_distances(self.centres, self.centres))[home]
         border = (to - to.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
-        return home, (border <= MARGIN * reach / math.sqrt(x.shape[1])) | (apart < 1e-9)
+        return home, (border <= self.margin) | (apart < 1e-9)
 
     def encode(self, x: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes, and the length of what they leave out."""
@@ -112,18 +135,29 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """``vec_id, n_links, component_id`` for every row of ``vectors`` (``vec_id, embedding``).
 
     ``n_links`` counts the other rows with at least this cosine, and ``component_id`` is the smallest
-    ``vec_id`` that links lead to.  A vector that is null, zero, of another length than most, or
-    holds null or non-finite numbers links with nothing.  Equal vectors are searched once.
+    ``vec_id`` that links lead to.  A vector that is null, zero, or holds null or non-finite numbers
+    links with nothing.  Vectors of different lengths don't link; each length is searched by itself.
+    Equal vectors are searched once.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select("vec_id", F.when(sound, F.col("embedding")).alias("embedding"))
-    sizes = rows.where("embedding is not null").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = F.col("vec_id").alias("component_id")
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone)
-    usable = F.col("embedding").isNotNull() & (F.size("embedding") == sizes["size"])
-    distinct = saved(rows.where(usable & F.col("vec_id").isNotNull()).groupBy("embedding").agg(
+    usable = sound & F.col("vec_id").isNotNull()
+    rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
+    distinct = saved(rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
+    sizes = distinct.groupBy(F.size("embedding").alias("size")).count().where("count > 1").orderBy("size").collect()
+    found = distinct.sparkSession.createDataFrame([], "a long, b long, links long")
+    for row in sizes:
+        found = found.union(_search_all(distinct.where(F.size("embedding") == row["size"]), row["count"], cosine))
+    links = found.where("a = b").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    roots = connected_components(found.where("a <> b").select("a", "b")).withColumnRenamed("node", "first")
+    known = distinct.join(links, "first", "left").join(roots, "first", "left").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("component_id"))
+    return rows.join(known, "embedding", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _search_all(distinct: DataFrame, count: int, cosine: float) -> DataFrame:
+    """``a, b, links`` among different vectors (``embedding, first, copies``) of the same length (see ``_search``)."""
 
     def unit(x: pd.Series) -> np.ndarray:
         x = np.stack(x.to_numpy()).astype("f8")
@@ -131,14 +165,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
     sample = distinct.select("embedding", F.xxhash64("embedding").alias("order")).orderBy("order").limit(SAMPLE).toPandas()
-    lists = min(MOST_LISTS, max(1, math.isqrt(distinct.count())))
-    quantiser, reach = ProductQuantiser(unit(sample["embedding"]), lists), math.sqrt(2 - 2 * cosine)
+    quantiser = ProductQuantiser(unit(sample["embedding"]), min(MOST_LISTS, math.isqrt(count)), math.sqrt(2 - 2 * cosine))
 
     @F.pandas_udf("unit array<double>, home int, probes array<int>")
     def place(x: pd.Series) -> pd.DataFrame:
-        units = unit(x)
-        home, near = quantiser.probes(units, reach)
-        return pd.DataFrame({"unit": list(units), "home": home.astype("i4"), "probes": [np.flatnonzero(n).astype("i4") for n in near]})
+        parts = []
+        for at in range(0, len(x), ROWS_AT_ONCE):
+            units = unit(x.iloc[at:at + ROWS_AT_ONCE])
+            home, near = quantiser.probes(units)
+            parts.append(pd.DataFrame({"unit": list(units), "home": home.astype("i4"), "probes": [np.flatnonzero(n).astype("i4") for n in near]}))
+        return pd.concat(parts, ignore_index=True)
 
     placed = saved(distinct.select("first", "copies", place("embedding").alias("p")).select("first", "copies", "p.*"), "placed")
     # Long lists and many queries are dealt to a grid of tasks: each meets each once.  One row for each list.
@@ -152,13 +188,5 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     queries = (placed.select("first", "copies", "unit", F.explode("probes").alias("list")).join(grid, "list")
                .select("list", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), (own % F.col("columns")).alias("column"),
                        F.lit(True).alias("is_query"), "first", "copies", "unit"))
-    found = saved(index.unionByName(queries).groupBy("list", "row", "column").applyInPandas(
+    return saved(index.unionByName(queries).groupBy("list", "row", "column").applyInPandas(
         lambda group: _search(group, quantiser, cosine), "a long, b long, links long"), "vector-links")
-    links = found.where("a = b").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    roots = connected_components(found.where("a <> b").select("a", "b")).withColumnRenamed("node", "first")
-    known = distinct.join(links, "first", "left").join(roots, "first", "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("component_id"))
-    return (rows.withColumn("embedding", F.when(usable & F.col("vec_id").isNotNull(), F.col("embedding")))
-            .join(known, "embedding", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id")))

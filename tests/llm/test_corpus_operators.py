@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfwise.llm import contamination, language, packing, quality, queries, repeats, reputation, secrets, sharding, simhash, vectors
 
-DOCS = "doc_id long, text string, secrets string, _key string"
+OWN = ("secrets", "_key", "_words", "_cut", "_slice", "_judged", "_fit", "given")
+DOCS = "doc_id long, text string, " + ", ".join(f"{name} string" for name in OWN)
 
 
 def documents(spark, texts):
     """Rows with null, empty and repeated texts, and columns whose names operators use themselves."""
-    return spark.createDataFrame([(n, t, "x", "y") for n, t in enumerate(texts)], DOCS).drop("_key")
+    return spark.createDataFrame([(n, t, *OWN) for n, t in enumerate(texts)], DOCS)
 
 
 def invented_words(rng, count):
@@ -280,6 +282,52 @@ def test_sites_under_a_shared_suffix_have_their_own_reputation(spark):
     assert len(share) == 6 and share["new.bad.co.uk"] > 0.8 and share["new.fine.co.uk"] < 0.2
 
 
+def test_columns_of_any_name_come_back_unchanged(spark):
+    docs = documents(spark, ["token=abcdefgh and more words here", "short", None]).withColumns({"url": F.lit("http://a.org/b"), "length": F.lit(5).cast("long"), "piece": F.lit(0)})
+    benchmark = spark.createDataFrame([("one", "more words here"), ("two", "none of these")], "item_id string, text string")
+    results = {
+        "find": secrets.find_secrets(docs), "redact": secrets.redact_secrets(docs), "clean": contamination.find_contamination(docs, benchmark),
+        "cut": repeats.remove_repeats(docs), "shards": sharding.shard_records(docs, "_key", [1, 1]), "pack": packing.pack(docs),
+        "language": identify_all(docs), "urls": reputation.filter_urls(docs), "near": simhash.drop_near_duplicates(docs)}
+    for name, result in results.items():
+        kept = [c for c in docs.columns if c.startswith(("_", "given")) or c == "secrets" and name != "find"]
+        assert result.select(*kept).distinct().collect() == [tuple(kept)], name
+    assert [r["items"] for r in results["clean"].orderBy("doc_id").collect()] == [["one"], [], []]
+
+
+def identify_all(docs):
+    return language.identify_language(docs, language.train_language_model(docs.withColumn("lang", F.lit("en"))))
+
+
+def test_vectors_in_few_dimensions_and_of_other_lengths(spark):
+    rng = np.random.default_rng(5)
+    x = np.zeros((3000, 64))
+    x[:, :4] = rng.normal(size=(3000, 4))
+    rows = [*x.tolist(), [1.0, 2.0], [1.0, 2.0], [1.0, 2.1], [3.0], [2.0, -1.0]]
+    found = vectors.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).orderBy("vec_id").toPandas()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert (found["n_links"][:3000] <= near).all() and found["n_links"][:3000].sum() >= 0.95 * near.sum()
+    assert found["n_links"][3000:].tolist() == [2, 2, 2, 0, 0] and found["component_id"][3002] == 3000
+
+
+def test_registered_repeat_digest(spark, tmp_path):
+    rng = random.Random(9)
+    shared = invented_words(rng, 120)
+    texts = [None, "", "é" * 500, *[f"{invented_words(rng, 20)} {shared} {invented_words(rng, 20)}" for _ in range(5)], invented_words(rng, 9)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
+    for row, d in zip(queries.documents_without_repeats(spark, str(tmp_path)).orderBy("doc_id").collect(), data, strict=True):
+        gone = np.zeros(len(d) + 1, bool)
+        for i in range(len(d) - 399):
+            if seen[d[i:i + 400]] > 1:
+                gone[i:i + 400] = True
+        kept = bytes(b for b, g in zip(d, gone) if not g)
+        spans = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
+        assert tuple(row)[1:] == (len(d), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace"))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
