@@ -5,8 +5,9 @@ to the tokens of the other side in its group.  The cuts are found by divide and
 of text, a shared end near the middle is looked up by bisection, and both halves are cut the same
 way.  A stretch without a shared end is a group.
 
-Neither tokenizer joins the end of a word to a space or line break after it, so these places are
-shared ends in every text.  What stands between them is encoded and aligned once and remembered.
+Neither tokenizer joins a letter to a mark or space after it, or anything visible to a space or line
+break after it, so these places are shared ends in every text.  What stands between them is encoded
+and aligned once and remembered.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,8 @@ from shelfwise.llm.storage import saved
 
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space and what follows it, up to the next space or line break after a visible character.
-CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: White space and a word of Latin letters, or all up to the next space or line break after something visible.
+CHUNK = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]+(?!\w)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 TEXTS_AT_ONCE = 64
 #: Chunks up to ``SHORT`` characters that a worker remembers.
 REMEMBERED, SHORT = 300_000, 64
@@ -42,17 +44,21 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     """
     groups, stretches = [], [(0, len(a), 0, len(b))]
     while stretches:
-        a0, a1, b0, b1 = stretches.pop()
-        inner = a1 - a0 - 1 if b1 - b0 > 1 else 0
+        a0, a1, b0, b1 = stretch = stretches.pop()
+        inner = a1 - a0 - 1
+        if not inner or b1 - b0 == 1:
+            groups.append(stretch)
+            continue
         middle = a0 + (inner - 1) // 2
         for step in range(inner):
             at = middle + (step + 1) // 2 if step % 2 else middle - step // 2
             found = bisect_left(b, a[at], b0, b1 - 1)
             if found < b1 - 1 and b[found] == a[at]:
-                stretches += [(at + 1, a1, found + 1, b1), (a0, at + 1, b0, found + 1)]
+                stretches.append((at + 1, a1, found + 1, b1))
+                stretches.append((a0, at + 1, b0, found + 1))
                 break
         else:
-            groups.append((a0, a1, b0, b1))
+            groups.append(stretch)
     return groups
 
 
@@ -76,26 +82,26 @@ def align_tokens(docs: DataFrame, ranks_file: str, pieces_file: str) -> DataFram
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, models.value[0].splitlines())}
         a_model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        a_bytes = {rank: token for token, rank in ranks.items()}
         b_model = sentencepiece.SentencePieceProcessor(model_proto=models.value[1])
         b_bytes = [bytes([int(piece[3:5], 16)]) if b_model.is_byte(n) else piece.replace("▁", " ").encode()
                    for n, piece in enumerate(map(b_model.id_to_piece, range(b_model.get_piece_size())))]
+        a_size, b_size = {rank: len(token) for token, rank in ranks.items()}.__getitem__, [*map(len, b_bytes)].__getitem__
         known: dict[str, tuple | None] = {}
 
         def aligned(chunk: str, a: list[int], b: list[int]) -> tuple | None:
-            data = chunk.encode()
-            if b"".join([a_bytes[n] for n in a]) != data or b"".join([b_bytes[n] for n in b]) != data:
+            if b"".join(map(b_bytes.__getitem__, b)) != chunk.encode():
                 return None
-            end = 0
-            a_ends = [end := end + len(a_bytes[n]) for n in a]
-            end = 0
-            b_ends = [end := end + len(b_bytes[n]) for n in b]
-            groups, pairs = [], array("q")
+            a_ends, b_ends = [*accumulate(map(a_size, a))], [*accumulate(map(b_size, b))]
+            groups, pairs = [], []
             for a0, a1, b0, b1 in shared_cuts(a_ends, b_ends):
+                if a1 - a0 == b1 - b0 == 1:
+                    groups.append(f"{a[a0]}|{b[b0]}")
+                    pairs.append((a[a0] << 32) + b[b0])
+                    continue
                 left, right = a[a0:a1], b[b0:b1]
                 groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                pairs.extend([(m << 32) + n for m in left for n in right])
-            return ";".join(groups), len(a), len(b), len(groups), pairs.tobytes()
+                pairs += [(m << 32) + n for m in left for n in right]
+            return ";".join(groups), len(a), len(b), len(groups), array("q", pairs).tobytes()
 
         for frame in frames:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
@@ -117,10 +123,10 @@ def align_tokens(docs: DataFrame, ranks_file: str, pieces_file: str) -> DataFram
                     rows.append((doc_id, ";".join(groups), sum(n_a), sum(n_b), sum(n_groups), pairs, times))
                 yield pd.DataFrame(rows, columns=["doc_id", "groups", "n_a", "n_b", "n_groups", "pairs", "times"]).astype({"doc_id": "Int64"})
                 if len(known) > REMEMBERED:
-                    known.clear()
+                    known = {chunk: known[chunk] for chunks in split for chunk in chunks}  # the common ones are among them
                 for chunk in fresh:
                     if len(chunk) > SHORT:
-                        known.pop(chunk, None)
+                        del known[chunk]
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         align, "doc_id long, groups string, n_a long, n_b long, n_groups long, pairs array<long>, times array<long>")
