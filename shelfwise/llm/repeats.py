@@ -69,9 +69,9 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
 def sort_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of ``text``, whose last symbol occurs once, by doubling the compared length."""
     size = len(text)
-    order = np.argsort(text, kind="stable")
-    rank, width = np.empty(size, "i8"), 1
-    key, slots = text[order], np.arange(size)
+    order = np.argsort(text, kind="stable").astype("i4")  # an index has a few million places at most
+    rank, width = np.empty(size, "i4"), 1
+    key, slots = text[order], np.arange(size, dtype="i4")
     while True:
         start = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         length = np.diff(np.append(start, len(key)))
@@ -80,7 +80,7 @@ def sort_suffixes(text: np.ndarray) -> np.ndarray:
         if not len(slots):
             return order
         open_ = order[slots]
-        key = rank[open_] * size + rank[np.minimum(open_ + width, size - 1)]
+        key = rank[open_].astype("i8") * size + rank[np.minimum(open_ + width, size - 1)]
         by_key = np.argsort(key, kind="stable")
         order[slots], key = open_[by_key], key[by_key]
         width *= 2
@@ -91,28 +91,29 @@ def matching_statistics(texts: list[bytes]) -> np.ndarray:
     data = np.frombuffer(b"".join(t + b"\0" for t in texts) + b"\0" * 8, "u1")
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     size = int(ends[-1]) + 1
-    text = data[:size].astype("i8") + len(texts)
+    text = data[:size].astype("i4") + len(texts)
     text[ends] = np.arange(len(texts))  # every text ends in a symbol of its own
     order = sort_suffixes(text)
     before = text[order - 1]
     run = np.flatnonzero(before[1:] != before[:-1])
     a, b = order[run], order[run + 1]  # the end of a run and the start of the next
-    end = np.repeat(ends, np.diff(np.concatenate(([-1], ends))))
+    del text, order, before
+    end = np.repeat(ends.astype("i4"), np.diff(np.concatenate(([-1], ends))))
     most = np.minimum(end[a] - a, end[b] - b)
-    match, open_ = np.zeros(len(run), "i8"), np.arange(len(run))
+    match, open_ = np.zeros(len(run), "i4"), np.arange(len(run))
     eight = np.lib.stride_tricks.sliding_window_view(data, 8)
     words = np.ascontiguousarray(eight).view("<u8")[:, 0]
     while len(open_):
         at = match[open_]
         differ = words[a[open_] + at] ^ words[b[open_] + at]
         low = differ & (~differ + np.uint64(1))
-        match[open_] += np.where(differ == 0, 8, np.bitwise_count(low - np.uint64(1)) // 8)
+        match[open_] += np.where(differ == 0, 8, np.bitwise_count(low - np.uint64(1)) // 8).astype("i4")
         open_ = open_[(differ == 0) & (match[open_] < most[open_])]
     match = np.minimum(match, most)
-    reach = np.arange(size)
+    reach = np.arange(size, dtype="i4")
     np.maximum.at(reach, a, a + match)
     np.maximum.at(reach, b, b + match)
-    return np.maximum.accumulate(reach) - np.arange(size)
+    return np.maximum.accumulate(reach) - np.arange(size, dtype="i4")
 
 
 def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,10 +196,11 @@ def _indexed(around: DataFrame, length: int) -> DataFrame:
 def repeated_passages(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key, first, last``: ranges of byte positions at which a repeated passage of ``length`` starts."""
     seen = saved(_occurrences(keyed, length), "anchors")
-    # Many copies may share their anchors, and an anchor may have very many surroundings.
-    equal = with_group_size(seen, ["anchor", "content"], "key", "copies").where("copies > 1").select("key", "first", "last")
     by_content = seen.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "last")).alias("at"))
+    copied = by_content.where("copies > 1").select("anchor", "content")
+    equal = seen.join(copied, ["anchor", "content"], "left_semi").select("key", "first", "last")
+    # An anchor may have very many surroundings, and a passage around it very many places.
     wanted = with_group_size(by_content, ["anchor"], "content", "contents").where("contents > 1").select(
         "anchor", "at.*", (F.col("copies") == 1).alias("alone"), (F.col("contents") > CROWDED).alias("crowded"))
     around = saved(_surroundings(keyed, wanted, length), "surroundings")
