@@ -9,7 +9,6 @@ all, so a batch from an endpoint that never sends ``totalPrice`` is not emptied.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
