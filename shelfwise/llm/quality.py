@@ -23,6 +23,8 @@ BUCKETS = 4096
 CHUNK = 4096
 #: Words among which repeated ones are counted; their share grows with the number of words looked at.
 STRETCH = 400
+#: A heuristic that calls a smaller share of all texts bad than this looks for one rare fault.
+RARE = 0.2
 #: Texts of each posterior class that the scorer learns from.
 TEXTS_PER_CLASS = 1500
 FREQUENT_WORDS = r"(?i)\b(the|of|and|to|in|is|la|le|les|de|des|et|un|que|en|el|los|der|die|und|das|von|zu|ein)\b"
@@ -60,36 +62,66 @@ def heuristic_votes(text: Column) -> dict[str, Column]:
         "shouting": vote(share(r"!"), 0.005, 0.03),
         "repetition": F.when(count < 20, ABSTAIN).otherwise(
             bound(repeated_words(words), lambda share: vote(share, 0.6, 0.75))),
-        "frequent_words": vote(-F.regexp_count(text, F.lit(FREQUENT_WORDS)) / count, -0.12, -0.03),
+        "frequent_words": F.when(count < 20, ABSTAIN).otherwise(
+            vote(-F.regexp_count(text, F.lit(FREQUENT_WORDS)) / count, -0.12, -0.03)),
     }
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """``chance[c, k, v + 1]``: how often heuristic k votes v on texts of class c (0 bad, 1 good)."""
+    """What heuristics vote on texts of each class: bad in general (0), good (1), bad for one rare fault (from 2).
+
+    ``chance[c, k, v + 1]`` tells how often heuristic k votes v on texts of class c, and ``finds[c, k]``
+    whether it can find such texts: a text belongs to a bad class only if one of these votes bad.
+    """
 
     prior: np.ndarray
     chance: np.ndarray
+    finds: np.ndarray
+
+    def classes(self, votes: np.ndarray) -> np.ndarray:
+        """The posterior probability of each class for each row of votes."""
+        heuristics = np.arange(votes.shape[1])
+        log = np.log(self.prior) + np.log(self.chance[:, heuristics, votes + 1]).sum(axis=2).T
+        log[~possible_classes(votes, self.finds)] = -np.inf
+        likely = np.exp(log - log.max(axis=1, keepdims=True))
+        return likely / likely.sum(axis=1, keepdims=True)
 
     def good(self, votes: np.ndarray) -> np.ndarray:
         """The posterior probability of a good text for each row of votes."""
-        heuristics = np.arange(votes.shape[1])
-        log = np.log(self.prior)[:, None] + np.log(self.chance[:, heuristics, votes + 1]).sum(axis=2)
-        return 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)))
+        return self.classes(votes)[:, 1]
+
+
+def possible_classes(votes: np.ndarray, finds: np.ndarray) -> np.ndarray:
+    """Whether each row of votes can belong to each class (see ``VoteModel``); any can be good."""
+    possible = (votes == BAD).astype(int) @ finds.T.astype(int) > 0
+    possible[:, 1] = True
+    return possible
 
 
 def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> VoteModel:
     """Expectation-maximisation over the distinct rows of ``votes`` and how often each occurs.
 
-    It starts from the guess that a text with any bad vote is bad: each heuristic knows one fault.
+    A heuristic that calls few texts bad looks for one fault, which the others don't see.  Such texts
+    form a class of their own; in one with all bad texts the others' good votes would outweigh the bad
+    one.  Votes alone can't tell a fault that nobody else sees from a mistake, so as many good votes on
+    good texts as there are texts are added for such a heuristic: in doubt it is right.  It starts from
+    the guess that a text with any bad vote is bad.
     """
-    good = np.where((votes == BAD).any(axis=1), 0.1, 0.9)
+    rare = counts @ (votes == BAD) < RARE * counts.sum()
+    finds = np.vstack([~rare, np.zeros_like(rare), np.eye(len(rare), dtype=bool)[rare]])
+    share = possible_classes(votes, finds).astype(float)
+    share[:, 1] = 0
+    share *= 0.9 / np.maximum(share.sum(axis=1, keepdims=True), 1)
+    share[:, 1] = 1 - share.sum(axis=1)
     for _ in range(rounds):
-        weight = np.stack([(1 - good) * counts, good * counts])
+        weight = share.T * counts
         chance = np.stack([[[w[votes[:, k] == v].sum() + 0.1 for v in (BAD, ABSTAIN, GOOD)]
                             for k in range(votes.shape[1])] for w in weight])
-        model = VoteModel((weight.sum(axis=1) + 1) / (counts.sum() + 2), chance / chance.sum(axis=2, keepdims=True))
-        good = model.good(votes)
+        chance[1, rare, GOOD + 1] += counts.sum()
+        prior = (weight.sum(axis=1) + 1) / (counts.sum() + len(weight))
+        model = VoteModel(prior, chance / chance.sum(axis=2, keepdims=True), finds)
+        share = model.classes(votes)
     return model
 
 

@@ -215,7 +215,7 @@ def test_language_of_held_out_texts(spark, sf001):
 def test_quality_against_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     shares = dict(quality.score_quality(docs).select("doc_id", "kept").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert shares[1] > 0.9 and shares[0] < 0.7
+    assert shares[1] > 0.98 and shares[0] < 0.25
 
 
 def test_repetition_is_found_anywhere_in_a_text(spark):
@@ -245,6 +245,21 @@ def test_vote_model_finds_the_heuristics_that_are_right():
     assert model.chance[1, 0, 2] > 0.9 > 0.65 > model.chance[1, 3, 2]
 
 
+def test_vote_model_believes_the_only_heuristic_that_knows_a_fault():
+    rng = np.random.default_rng(1)
+    fault = rng.choice(5, 20_000, p=[0.85, 0.05, 0.04, 0.03, 0.03])
+    seen = (fault[:, None] == np.arange(1, 5)) & (rng.random((20_000, 4)) < 0.95)
+    votes = np.where(seen | (rng.random((20_000, 4)) < 0.002), quality.BAD, quality.GOOD)
+    rows, counts = np.unique(votes, axis=0, return_counts=True)
+    good = quality.fit_votes(rows, counts.astype(float)).good(votes) > 0.5
+    assert good[fault == 0].mean() > 0.98 and good[fault > 0].mean() < 0.1
+
+
+def test_vote_model_without_bad_votes():
+    model = quality.fit_votes(np.array([[1, 0], [1, 1]]), np.array([3.0, 5.0]))
+    assert (model.good(np.array([[1, 0], [0, 0]])) == 1).all()
+
+
 @pytest.mark.parametrize("crowded", [8192, 2])
 def test_repeats_equal_a_plain_search(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
