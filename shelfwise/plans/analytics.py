@@ -62,6 +62,29 @@ def weekly_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_profit_by_product(sales, inputs.reference_or_none(spark, base_dir))
 
 
+def weeks_below_cost(sales: DataFrame, reference: DataFrame | None) -> DataFrame:
+    """The weeks in which a product was sold below the unit cost in force, with what that lost.
+
+    ``n_sales`` counts the week's sales with a known price and cost, ``n_below`` those below cost, which
+    ``loss`` adds up; ``worst_price`` and ``worst_cost`` are those of the sale that lost most.  Returns are
+    left out.  Sales without a readable date have a null ``week_start``.
+    """
+    dated = sales.where("operation_type = 'sale'").withColumn("date", to_utc_timestamp_column(F.col("date"), sales.schema["date"].dataType))
+    costed = asof_cost_join(dated.drop("cost_price"), reference, salt_column="srid")
+    loss = F.col("cost_price") - F.col("priceWithDisc")
+    worst = F.max(F.struct(loss.alias("loss"), F.col("priceWithDisc").alias("price"), F.col("cost_price").alias("cost")))
+    return (costed.where(loss.isNotNull() & ~F.isnan(loss))
+            .groupBy("nmId", F.date_trunc("week", "date").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("n_sales"), F.count_if(loss > 0).alias("n_below"),
+                 F.sum(F.when(loss > 0, loss)).alias("loss"), worst["price"].alias("worst_price"), worst["cost"].alias("worst_cost"))
+            .where("n_below > 0"))
+
+
+def cost_margin_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products sold below their unit cost, by week, from the current staged sales."""
+    return weeks_below_cost(current_sales_by_product(inputs.staged(spark, base_dir, "sales")), inputs.reference_or_none(spark, base_dir))
+
+
 def stock_by_day(staged: DataFrame) -> DataFrame:
     """Stock per product and warehouse at the end of each UTC day that the loads span.
 

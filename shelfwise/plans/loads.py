@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from shelfwise.functions.dates import to_utc_timestamp_column
 from shelfwise.functions.text import product_id
 from shelfwise.operators.quality import date_columns, finite_value, out_of_range
 from shelfwise.plans import inputs
-from shelfwise.sources import layers
+from shelfwise.sources import bucketed, layers
 from shelfwise.sources.workspace import new_workspace
 from shelfwise.specs import AUDIT_BOUNDS, FEEDS, FeedSpec
 
@@ -77,15 +76,6 @@ def unusual_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- quality
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def audit_new_loads(staged: DataFrame, spec: FeedSpec, root: str) -> None:
     """Audit the loads that are later than the last one audited under ``root``.
 
@@ -95,7 +85,7 @@ def audit_new_loads(staged: DataFrame, spec: FeedSpec, root: str) -> None:
     """
     spark = staged.sparkSession
     profiles, keys = f"{root}/profiles/{spec.name}", f"{root}/keys/{spec.name}"
-    audited = _stored(spark, profiles)
+    audited = layers.read_if_exists(spark, profiles)
     last = None if audited is None else audited.agg(F.max("stg_loaded_at")).first()[0]
     new = staged if last is None else staged.where(F.col("stg_loaded_at") > F.lit(last))
     until = new.agg(F.max("stg_loaded_at")).first()[0]
@@ -103,7 +93,7 @@ def audit_new_loads(staged: DataFrame, spec: FeedSpec, root: str) -> None:
         return
     batch = f"until={layers.load_id(until)}"
     seen = new.select("stg_loaded_at", *key_hashes(new, spec)).groupBy("key_a", "key_b").agg(F.min("stg_loaded_at").alias("stg_loaded_at"))
-    known = _stored(spark, keys)
+    known = layers.read_if_exists(spark, keys)
     if known is not None and last is not None:
         seen = seen.join(known.where(F.col("stg_loaded_at") <= F.lit(last)), ["key_a", "key_b"], "left_anti")
     seen.write.mode("overwrite").parquet(f"{keys}/{batch}")
@@ -159,6 +149,39 @@ def quality_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.union_all([spark.createDataFrame([], schema), *found])
 
 
+# --------------------------------------------------------------------------- current state
+
+def bucketed_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current row of every order, sale and stock, from staging tables bucketed by business key.
+
+    First all loads but the newest are written, then the newest, as on the day it came.  Product ids are
+    made canonical, so that a product has one bucket however a load spelt it.  The tables stay in the
+    catalog under names of this run, as the result is read from them.
+    """
+    root = new_workspace(spark, "bucketed")
+
+    def run(name: str) -> DataFrame:
+        spec, table = FEEDS[name], f"staged_{name}_{root.rpartition('-')[2]}"
+        staged = inputs.staged(spark, base_dir, name).withColumn("nmId", product_id(F.col("nmId")))
+        rows, newest = staged.agg(F.count(F.lit(1)), F.max("stg_loaded_at")).first()
+        buckets = bucketed.buckets_for(rows)
+        bucketed.create_table(staged, table, f"{root}/{name}", spec.business_key, buckets)
+        for load in (F.col("stg_loaded_at") < F.lit(newest), F.col("stg_loaded_at") == F.lit(newest)):
+            bucketed.write_loads(staged.where(load), table, spec.business_key, buckets)
+        current = bucketed.current_rows(spark, table, spec.business_key)
+        changed = to_utc_timestamp_column(F.col("lastChangeDate"), current.schema["lastChangeDate"].dataType)
+        return current.select(F.lit(name).alias("source"), *_key_texts(spec), changed.alias("lastChangeDate"), "stg_loaded_at")
+
+    tables = inputs.per_feed(run)
+    return inputs.union_all([tables[n] for n in inputs.FEED_NAMES])
+
+
+def _key_texts(spec: FeedSpec) -> list[Column]:
+    """The business key's columns as text; those of other feeds' keys are null."""
+    return [(F.col(c) if c in spec.business_key else F.lit(None)).cast("string").alias(c)
+            for c in ("srid", "saleID", "nmId", "date", "warehouseName")]
+
+
 # --------------------------------------------------------------------------- compaction
 
 def compact(staged: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -187,10 +210,8 @@ def compacted_staging(spark: SparkSession, base_dir: str) -> DataFrame:
         rows = compact(inputs.staged(spark, base_dir, name), FEEDS[name])
         layers.replace_staging(rows, root, name)
         kept = layers.read_staging(spark, root, name, schema=rows.schema)
-        texts = [(F.col(c) if c in FEEDS[name].business_key else F.lit(None)).cast("string").alias(c)
-                 for c in ("srid", "saleID", "nmId", "date", "warehouseName")]
         changed = to_utc_timestamp_column(F.col("lastChangeDate"), kept.schema["lastChangeDate"].dataType)
-        return kept.select(F.lit(name).alias("source"), *texts, changed.alias("lastChangeDate"), "first_loaded_at", "stg_loaded_at", "n_rows")
+        return kept.select(F.lit(name).alias("source"), *_key_texts(FEEDS[name]), changed.alias("lastChangeDate"), "first_loaded_at", "stg_loaded_at", "n_rows")
 
     tables = inputs.per_feed(run)
     return inputs.union_all([tables[n] for n in inputs.FEED_NAMES])

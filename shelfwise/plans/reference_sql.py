@@ -944,3 +944,33 @@ WHERE previous_loaded_at IS NOT NULL"""
 LOAD_OVERLAP_SQL = "\nUNION ALL\n".join(_overlap(f) for f in _TABLE)
 
 ORACLE_SQL["load_overlap"] = LOAD_OVERLAP_SQL
+
+
+def _current(source: str) -> str:
+    parts = {c: _product("nmId") if c == "nmId" else c if c in _KEY[source].split(", ") else "NULL"
+             for c in ("srid", "saleID", "nmId", "date", "warehouseName")}
+    return f"""SELECT '{source}' AS source, {", ".join(f"{x} AS {c}" for c, x in parts.items())},
+  {_ts('lastChangeDate')} AS lastChangeDate, stg_loaded_at
+FROM staged_{source}
+QUALIFY row_number() OVER (PARTITION BY {", ".join(x for x in parts.values() if x != "NULL")}
+                           ORDER BY {_ts('lastChangeDate')} DESC NULLS LAST, stg_loaded_at DESC) = 1"""
+
+
+CURRENT_STATE_SQL = "\nUNION ALL\n".join(_current(f) for f in _TABLE)
+
+ORACLE_SQL["staging_bucketed_state"] = CURRENT_STATE_SQL
+
+COST_MARGIN_ALERTS_SQL = f"""WITH {_COST_REF_CTE},
+sales_latest AS (
+  SELECT * REPLACE ({_product('nmId')} AS nmId, {_ts('date')} AS date) FROM (SELECT * EXCLUDE (cost_price) FROM staged_sales)
+  QUALIFY row_number() OVER (PARTITION BY srid, {_product('nmId')}, saleID
+                             ORDER BY {_ts('lastChangeDate')} DESC NULLS LAST, stg_loaded_at DESC) = 1),
+{_costed('sales')},
+lost AS (SELECT *, cost_price - priceWithDisc AS loss FROM sales_costed
+         WHERE operation_type = 'sale' AND NOT isnan(cost_price - priceWithDisc))
+SELECT nmId, date_trunc('week', date)::TIMESTAMP AS week_start, count(*) AS n_sales, count(*) FILTER (loss > 0) AS n_below,
+  sum(loss) FILTER (loss > 0) AS loss, arg_max(priceWithDisc, (loss, priceWithDisc)) AS worst_price,
+  arg_max(cost_price, (loss, priceWithDisc)) AS worst_cost
+FROM lost GROUP BY 1, 2 HAVING n_below > 0"""
+
+ORACLE_SQL["cost_margin_alerts"] = COST_MARGIN_ALERTS_SQL

@@ -47,7 +47,8 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
      .parquet(path))
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -81,7 +82,7 @@ def _commit_path(root: str, load_path: str) -> str:
 def read_load(spark: SparkSession, root: str, layer: str, feed: str, loaded_at: datetime, run: str = "") -> DataFrame | None:
     """One load of a feed in a layer ('raw', 'stg' or '_taken'), or None if it isn't completely written."""
     path = _load_path(spark, root, layer, feed, loaded_at, run)
-    return None if _read_if_exists(spark, _commit_path(root, path)) is None else spark.read.parquet(path)
+    return None if read_if_exists(spark, _commit_path(root, path)) is None else spark.read.parquet(path)
 
 
 def store_taken(records: DataFrame, root: str, feed: str, loaded_at: datetime, run: str = "") -> None:
@@ -91,7 +92,7 @@ def store_taken(records: DataFrame, root: str, feed: str, loaded_at: datetime, r
 
 def read_taken(spark: SparkSession, root: str, feed: str) -> DataFrame | None:
     """The ``record_id`` of all records that any run took, or None before the first."""
-    return _read_if_exists(spark, os.path.join(root, TAKEN, f"source_type={feed}"))
+    return read_if_exists(spark, os.path.join(root, TAKEN, f"source_type={feed}"))
 
 
 # --------------------------------------------------------------------------- raw layer
@@ -127,7 +128,7 @@ def read_raw(spark: SparkSession, root: str, source_type: str | None = None,
 
 def staging_path(spark: SparkSession, root: str, feed: str) -> str:
     """The folder that holds a staging table's current version."""
-    versions = _read_if_exists(spark, os.path.join(root, VERSIONS, feed))
+    versions = read_if_exists(spark, os.path.join(root, VERSIONS, feed))
     folder = feed if versions is None else versions.agg(F.max_by("folder", "version")).first()[0]
     return os.path.join(root, STAGING, folder)
 
@@ -139,16 +140,16 @@ def replace_staging(rows: DataFrame, root: str, feed: str, by_load: bool = True)
     version, so readers find the old contents or the new ones, never a mix.
     """
     spark = rows.sparkSession
-    versions = _read_if_exists(spark, os.path.join(root, VERSIONS, feed))
+    versions = read_if_exists(spark, os.path.join(root, VERSIONS, feed))
     version = 1 if versions is None else versions.agg(F.max("version")).first()[0] + 1
     folder = f"{feed}-{version}-{uuid.uuid4().hex[:12]}"
-    writer = _with_load_id(rows).write.partitionBy("load_id") if by_load else rows.write
+    writer = with_load_id(rows).write.partitionBy("load_id") if by_load else rows.write
     writer.parquet(os.path.join(root, STAGING, folder))
     (spark.createDataFrame([(version, folder)], "version bigint, folder string").coalesce(1)
      .write.mode("append").parquet(os.path.join(root, VERSIONS, feed)))
 
 
-def _with_load_id(rows: DataFrame, *run: str) -> DataFrame:
+def with_load_id(rows: DataFrame, *run: str) -> DataFrame:
     """Name each row's load by its ``stg_loaded_at`` and the columns ``run``."""
     stamp = F.date_format("stg_loaded_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'")
     return rows.withColumn("load_id", F.concat_ws("-", stamp, *run))
@@ -165,12 +166,12 @@ def stage(batch: DataFrame, root: str, feed: str, loaded_at: datetime, run: str
 
 def stage_loads(rows: DataFrame, root: str, feed: str, run: str) -> None:
     """Append many loads at once: one for each ``stg_loaded_at`` and value of the column ``run``."""
-    _overwrite_partitions(_with_load_id(rows, run), staging_path(rows.sparkSession, root, feed), ["load_id"])
+    _overwrite_partitions(with_load_id(rows, run), staging_path(rows.sparkSession, root, feed), ["load_id"])
 
 
 def rewrite_loads(rows: DataFrame, root: str, feed: str) -> None:
     """Replace the loads that ``rows`` belong to, which may be read from them; other loads stay untouched."""
-    stored = _with_load_id(rows).checkpoint()
+    stored = with_load_id(rows).checkpoint()
     _overwrite_partitions(stored, staging_path(rows.sparkSession, root, feed), ["load_id"])
 
 
@@ -202,7 +203,7 @@ def store_cursors(spark: SparkSession, root: str, cursors: dict[str, datetime],
 
 
 def read_cursors(spark: SparkSession, root: str) -> dict[str, datetime]:
-    df = _read_if_exists(spark, os.path.join(root, CURSORS))
+    df = read_if_exists(spark, os.path.join(root, CURSORS))
     if df is None:
         return {}
     return {r["feed"]: r["cursor"] for r in df.collect()}
@@ -210,7 +211,7 @@ def read_cursors(spark: SparkSession, root: str) -> dict[str, datetime]:
 
 def finished_runs(spark: SparkSession, root: str) -> int:
     """The number of the last run that stored its cursors; 0 before the first."""
-    df = _read_if_exists(spark, os.path.join(root, CURSORS))
+    df = read_if_exists(spark, os.path.join(root, CURSORS))
     return 0 if df is None else df.agg(F.max("run")).first()[0]
 
 
@@ -224,13 +225,13 @@ def quarantine(rejects: DataFrame, root: str, kind: str, loaded_at: datetime, ru
 
 def read_quarantine(spark: SparkSession, root: str, kind: str, schema: StructType) -> DataFrame:
     """The quarantine table; empty with ``schema`` when nothing was ever set aside."""
-    df = _read_if_exists(spark, os.path.join(root, QUARANTINE, kind))
+    df = read_if_exists(spark, os.path.join(root, QUARANTINE, kind))
     return spark.createDataFrame([], schema) if df is None else df.drop("load_id")
 
 
 def rejected_rows(spark: SparkSession, root: str, feed: str, loaded_at: datetime, run: str = "") -> tuple[int, int]:
     """How many records of a load were set aside for their structure, and for a bound."""
-    df = _read_if_exists(spark, os.path.join(root, QUARANTINE, "rejects", f"feed={feed}", f"load_id={load_id(loaded_at, run)}"))
+    df = read_if_exists(spark, os.path.join(root, QUARANTINE, "rejects", f"feed={feed}", f"load_id={load_id(loaded_at, run)}"))
     if df is None:
         return 0, 0
     structure = F.array_contains("reasons", "structure")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators.clean import present_keys
 from shelfwise.operators.cost import corrected_sheet, cost_reference
 from shelfwise.operators.feed_metrics import field_changes
-from shelfwise.plans import inputs, loads, staging
+from shelfwise.plans import analytics, inputs, loads, staging
+from shelfwise.sources import bucketed
 from shelfwise.specs import FEEDS, ORDERS, STOCKS
 
 STOCK = "nmId string, warehouseName string, quantity bigint, lastChangeDate string, stg_loaded_at timestamp"
@@ -124,3 +125,40 @@ def test_repeated_rows_are_one_key(spark):
     rows = [(n, "w", 1, None, day(1) + timedelta(days=d)) for d in range(2) for n in ("1", "1", "1.0", None, str(2 + d))]
     found = loads.shared_keys(spark.createDataFrame(rows, STOCK), STOCKS).collect()
     assert [tuple(r)[3:] for r in found] == [(3.0, 2.0)]
+
+
+def test_current_rows_of_a_bucketed_table_need_no_shuffle(spark):
+    key, path = STOCKS.business_key, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stocks"
+    rows = [("1", "w", 1, "2026-01-01", day(1)), ("1", "w", 2, "2026-01-02", day(1)), (None, None, 3, "x", day(1)),
+            ("1", "w", 4, "2026-01-02", day(2)), (None, None, 5, None, day(2)), ("2", "w", 6, "2026-01-01", day(2)), ("2", "w", 7, None, day(3))]
+    staged = spark.createDataFrame(rows, STOCK)
+    bucketed.create_table(staged, "bucketed_stocks", path, key, 4)
+    try:
+        for n in (1, 2, 2, 3):
+            bucketed.write_loads(staged.where(F.col("stg_loaded_at") == F.lit(day(n))), "bucketed_stocks", key, 4)
+        bucketed.write_loads(staged.limit(0), "bucketed_stocks", key, 4)
+        current = bucketed.current_rows(spark, "bucketed_stocks", key)
+        assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["quantity"] for r in current.collect()) == [4, 5, 6] and current.columns == staged.columns
+        assert spark.table("bucketed_stocks").count() == 6  # one row for each key and load
+        spark.sql("DROP TABLE bucketed_stocks")
+        bucketed.create_table(staged, "bucketed_stocks", path, key, 4)
+        assert spark.table("bucketed_stocks").count() == 6
+    finally:
+        spark.sql("DROP TABLE IF EXISTS bucketed_stocks")
+
+
+def test_number_of_buckets():
+    assert [bucketed.buckets_for(n) for n in (0, 1, 32_000_000, 33_000_000, 10**12)] == [8, 8, 8, 16, 262_144]
+
+
+def test_weeks_below_cost(spark):
+    sales = spark.createDataFrame([
+        ("a", "1", "sale", "2026-01-05", 90.0), ("b", "1", "sale", "2026-01-11T23:59:59", 70.0), ("c", "1", "sale", "2026-01-12", 100.0),
+        ("d", "1", "return", "2026-01-12", 1.0), ("e", "1", "sale", "NaT", 99.0), ("f", "1", "sale", "2026-01-06", None),
+        ("g", "2", "sale", "2026-01-06", 1.0), ("h", "1", "sale", "2026-01-06", 150.0)],
+        "srid string, nmId string, operation_type string, date string, priceWithDisc double").withColumn("cost_price", F.lit(0.0))
+    costs = spark.createDataFrame([("1", 100.0, None), ("1", 100.0, day(1))], "nm_id string, cost_price double, valid_from timestamp")
+    found = {r["week_start"] and r["week_start"].day: tuple(r)[2:] for r in analytics.weeks_below_cost(sales, costs).collect()}
+    assert found == {5: (3, 2, 40.0, 70.0, 100.0), None: (1, 1, 1.0, 99.0, 100.0)}
+    assert analytics.weeks_below_cost(sales, None).isEmpty()

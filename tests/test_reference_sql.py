@@ -79,6 +79,8 @@ QUERIES = {
     "stock_cover": analytics.stock_cover,
     "schema_drift": ingest.payload_field_changes,
     "load_overlap": loads.load_overlap,
+    "staging_bucketed_state": loads.bucketed_current_state,
+    "cost_margin_alerts": analytics.cost_margin_alerts,
 }
 
 
