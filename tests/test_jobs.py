@@ -13,6 +13,7 @@ from shelfwise.plans import inputs
 from shelfwise.plans.jobs import written_rows
 from shelfwise.plans.preprocess import incremental_run, run_feed, run_preprocessing, select_changed, staged_table
 from shelfwise.plans.staging import merge_batch
+from shelfwise.session import configure
 from shelfwise.sources import layers
 from shelfwise.specs import FEEDS, SALES, STAGED_COLUMNS
 
@@ -240,3 +241,8 @@ def test_any_key_becomes_a_column_in_every_run(spark):
     row = layers.read_staging(spark, root, "sales").first().asDict()
     assert (row["price.net"], row["forPay"], row["a`b"], row["cost_price"], row["Barcode"]) == ("4.50", 3.0, "1", 2.5, "x")
     assert row["other_fields"] == {"barcode": "007", "SRID": "other"}
+
+
+def test_typing_all_fields_needs_no_method_too_large_to_compile(spark):
+    configure(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
