@@ -25,7 +25,7 @@ from pyspark.sql.types import TimestampType
 from shelfwise.functions.dates import parse_iso_utc
 from shelfwise.functions.json import whole_numbers
 from shelfwise.operators.asof import asof_cost_join
-from shelfwise.operators.clean import clean_feed, discover_keys, present_keys, reject_reasons, undeclared_fields
+from shelfwise.operators.clean import applying_reasons, clean_feed, discover_keys, present_keys, reject_reasons, undeclared_fields
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
 from shelfwise.sources import layers
@@ -159,8 +159,11 @@ def run_feed(
 
     n_structure = n_bounds = 0
     if "rejects" in stages:
-        rejects = with_payload_map(extracted).select(
-            F.lit(spec.name).alias("feed"), "record_id", "payload", reject_reasons(spec, rules).alias("reasons"))
+        if "faults" in extracted.columns and set(rules) <= set(spec.bound_rules):
+            judged, reasons = extracted, applying_reasons(F.col("faults"), rules)
+        else:
+            judged, reasons = with_payload_map(extracted), reject_reasons(spec, rules)
+        rejects = judged.select(F.lit(spec.name).alias("feed"), "record_id", "payload", reasons.alias("reasons"))
         layers.quarantine(rejects.where(F.size("reasons") > 0), root, "rejects", loaded_at, run)
         n_structure, n_bounds = layers.rejected_rows(spark, root, spec.name, loaded_at, run)
 

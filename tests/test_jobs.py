@@ -243,6 +243,21 @@ def test_any_key_becomes_a_column_in_every_run(spark):
     assert row["other_fields"] == {"barcode": "007", "SRID": "other"}
 
 
+def test_landed_faults_tell_the_rejects_without_a_parse(spark):
+    # The sales records are made up for the test; none has a quantity or a discount.
+    head = '{"srid": "s", "date": "2026-06-01", "nmId": 7, "supplierArticle": "a", "saleID": "S1"'
+    payloads = [f'{head}, "priceWithDisc": 5, "totalPrice": 6}}', f'{head}, "priceWithDisc": -1}}', "[1]", '{"srid": "s"}']
+    records = spark.createDataFrame(list(enumerate(payloads)), "record_id long, payload string")
+    root = _root()
+    run = run_feed(spark, records, SALES, None, root, LOADED_AT)
+    assert (run.rows_extracted, run.rows_valid, run.rows_clean, run.rows_staged) == (4, 2, 1, 1)
+    landed = {r["record_id"]: r["faults"] for r in layers.read_raw(spark, root).collect()}
+    assert landed[0] == ["bound:quantity", "bound:discountPercent"] and landed[2] == landed[3] == ["structure"]
+    kept = layers.read_quarantine(spark, root, "rejects", None).collect()
+    assert {r["record_id"]: r["reasons"] for r in kept} == {
+        1: ["bound:priceWithDisc", "bound:totalPrice"], 2: ["structure"], 3: ["structure"]}
+
+
 def test_typing_all_fields_needs_no_method_too_large_to_compile(spark):
     configure(spark)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
