@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.asof import asof_cost_join
-from shelfwise.operators.clean import bound_ok, clean_feed
+from shelfwise.operators.clean import bound_ok, clean_feed, reject_reasons
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import PAYLOAD_MAP, is_structurally_valid, with_payload_map
 from shelfwise.plans import inputs
@@ -32,17 +32,24 @@ def backfill_feed(records: DataFrame, stamps: DataFrame, spec: FeedSpec, referen
     spark = records.sparkSession
     parsed = with_payload_map(spread_small_input(records)).withColumn("_valid", is_structurally_valid(spec))
 
-    def has(field: str) -> Column:
-        return F.col("_valid") & F.map_contains_key(PAYLOAD_MAP, F.lit(field))
-
     def fails(field: str) -> Column:
         return ~bound_ok(field, F.element_at(PAYLOAD_MAP, F.lit(field)))
 
+    # Records of a run that fail the same rules are counted together, so one parse gives both which
+    # rules apply to a run and how many of its records pass them.
+    alike = parsed.select("fetch_id", reject_reasons(spec, spec.bound_rules).alias("faults"), *[
+        (F.col("_valid") & F.map_contains_key(PAYLOAD_MAP, F.lit(f))).alias(f"_has_{f}") for f in spec.bound_rules]).groupBy(
+        "fetch_id", "faults").agg(F.count(F.lit(1)).alias("n"), *[
+            F.coalesce(F.bool_or(f"_has_{f}"), F.lit(False)).alias(f"_has_{f}") for f in spec.bound_rules])
+    valid = ~F.array_contains("faults", "structure")
+    runs = alike.groupBy("fetch_id").agg(
+        F.sum("n").alias("rows_extracted"), F.coalesce(F.sum(F.when(valid, F.col("n"))), F.lit(0)).alias("rows_valid"),
+        F.collect_list(F.struct("faults", "n")).alias("_alike"), *[F.bool_or(f"_has_{f}").alias(f"_has_{f}") for f in spec.bound_rules])
     # One row per run, written down so that Spark knows its size when it joins it.
-    rules = parsed.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("rows_extracted"), F.count_if("_valid").alias("rows_valid"),
-        *[F.coalesce(F.bool_or(has(f)), F.lit(False)).alias(f"_has_{f}") for f in spec.bound_rules])
-    rules.join(stamps, "fetch_id").write.parquet(f"{root}/runs/{spec.name}")
+    applying = F.array_compact(F.array(F.lit("structure"), *[F.when(F.col(f"_has_{f}"), F.lit(f"bound:{f}")) for f in spec.bound_rules]))
+    passed = F.filter("_alike", lambda a: ~F.arrays_overlap(a["faults"], applying))
+    runs.withColumn("rows_clean", F.aggregate(passed, F.lit(0).cast("long"), lambda n, a: n + a["n"])).drop("_alike").join(
+        stamps, "fetch_id").write.parquet(f"{root}/runs/{spec.name}")
     runs = spark.read.parquet(f"{root}/runs/{spec.name}")
 
     rejected = reduce(Column.__or__, [F.col(f"_has_{f}") & fails(f) for f in spec.bound_rules])
@@ -57,9 +64,8 @@ def backfill_feed(records: DataFrame, stamps: DataFrame, spec: FeedSpec, referen
     added = staged.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("rows_staged"))
     new = (staged.groupBy(*spec.business_key).agg(F.min("fetch_id").alias("fetch_id"))
            .groupBy("fetch_id").agg(F.count(F.lit(1)).alias("new_keys")))
-    passed = clean.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("rows_clean"))
-    counts = runs.join(passed, "fetch_id", "left").join(added, "fetch_id", "left").join(new, "fetch_id", "left")
-    return counts.fillna(0, ["rows_clean", "rows_staged", "new_keys"]).select(
+    counts = runs.join(added, "fetch_id", "left").join(new, "fetch_id", "left")
+    return counts.fillna(0, ["rows_staged", "new_keys"]).select(
         "fetch_id", F.lit(spec.name).alias("feed"), "loaded_at", "rows_extracted", "rows_valid", "rows_clean",
         "rows_staged", "new_keys")
 
