@@ -220,8 +220,10 @@ def run_preprocessing(
     # The feeds are independent: their jobs are submitted side by side, so one feed's small
     # jobs and single-task stages overlap with another's.
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        # What the run takes is settled for all feeds before anything else is written.
-        list(pool.map(lambda name: take_records(feeds[name], name, root, loaded_at, start(name), run, untaken), names))
+        # What the run takes is settled for all feeds before anything else is written, in a fixed order,
+        # so that a run stopped here leaves the same feeds open every time.
+        for name in names:
+            take_records(feeds[name], name, root, loaded_at, start(name), run, untaken)
         return list(pool.map(one, [n for n in names if only is None or n in only]))
 
 
