@@ -326,6 +326,31 @@ def test_vectors_in_few_dimensions_and_of_other_lengths(spark):
     assert found["n_links"][3000:].tolist() == [2, 2, 2, 0, 0] and found["component_id"][3002] == 3000
 
 
+def test_near_vectors_meet_in_few_lists():
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(13000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    step = draw.normal(size=(1000, 64)) / 8
+    near = 0.9 * x[:1000] + 0.436 * (step - (step * x[:1000]).sum(axis=1)[:, None] * x[:1000])
+    near /= np.linalg.norm(near, axis=1)[:, None]
+    for number, most in ((32, 4), (256, 8)):
+        lists = vectors.Lists(x[1000:], number, 0.9, 0.97)
+        old, new = lists.entered(x[:1000]), lists.entered(near)
+        assert old.sum(axis=1).mean() < most and (old & new).any(axis=1).mean() > 0.95
+
+
+def test_links_of_vectors_in_lists_dealt_to_many_tasks(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    x = np.repeat(draw.normal(size=(3, 16)), 400, axis=0) + draw.normal(size=(1200, 16)) * 0.05
+    monkeypatch.setattr(vectors, "LIST_CHUNK", 150)
+    frame = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = vectors.near_vectors(frame).orderBy("vec_id").toPandas()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert (found["n_links"] <= near).all() and found["n_links"].sum() >= 0.97 * near.sum()
+    assert set(found["component_id"]) == {0, 400, 800}
+
+
 def test_registered_repeat_digest(spark, tmp_path):
     rng = random.Random(9)
     shared = invented_words(rng, 120)
