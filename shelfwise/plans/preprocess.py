@@ -25,7 +25,7 @@ from pyspark.sql.types import TimestampType
 from shelfwise.functions.dates import parse_iso_utc
 from shelfwise.functions.json import whole_numbers
 from shelfwise.operators.asof import asof_cost_join
-from shelfwise.operators.clean import applying_reasons, clean_feed, discover_keys, present_keys, reject_reasons, undeclared_fields
+from shelfwise.operators.clean import accepted, applying_reasons, clean_feed, discover_keys, present_keys, reject_reasons, undeclared_fields
 from shelfwise.operators.dedup import dedup_latest
 from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
 from shelfwise.sources import layers
@@ -57,10 +57,12 @@ def last_week(loaded_at: datetime) -> datetime:
 def staged_rows(clean: DataFrame, spec: FeedSpec, reference: DataFrame | None,
                 tiebreak: Sequence[Column] | None = None) -> DataFrame:
     """Newest version per business key, then (orders, sales) the cost in force."""
-    rows = dedup_latest(clean, spec.business_key, spec.version_column, tiebreak)
-    if spec.costed:
-        rows = asof_cost_join(rows, reference)
-    return rows
+    return with_costs(dedup_latest(clean, spec.business_key, spec.version_column, tiebreak), spec, reference)
+
+
+def with_costs(rows: DataFrame, spec: FeedSpec, reference: DataFrame | None) -> DataFrame:
+    """The rows with the cost in force, if the feed has costs."""
+    return asof_cost_join(rows, reference) if spec.costed else rows
 
 
 def prepare_feed(records: DataFrame, spec: FeedSpec, reference: DataFrame | None) -> DataFrame:
@@ -157,9 +159,11 @@ def run_feed(
     if rules is None:
         rules = [r for r in spec.bound_rules if r in keys] if keys is not None else present_keys(records, spec.bound_rules, spec)
 
+    # The raw layer knows each record's faults and business key.
+    known = "faults" in extracted.columns and set(rules) <= set(spec.bound_rules)
     n_structure = n_bounds = 0
     if "rejects" in stages:
-        if "faults" in extracted.columns and set(rules) <= set(spec.bound_rules):
+        if known:
             judged, reasons = extracted, applying_reasons(F.col("faults"), rules)
         else:
             judged, reasons = with_payload_map(extracted), reject_reasons(spec, rules)
@@ -169,13 +173,18 @@ def run_feed(
 
     staged = layers.read_load(spark, root, layers.STAGING, spec.name, loaded_at, run) if "stage" in stages else None
     if "stage" in stages and staged is None:
+        batch, applying, tiebreak = extracted, rules, [F.col("record_id").desc()] if all_fields else None
+        if known:
+            # Rejected records and older versions go first, so that only payloads that are staged are parsed again.
+            batch = dedup_latest(extracted.where(accepted(F.col("faults"), rules)), ["business_key"], "changed_at", tiebreak)
+            batch, applying = batch.select("record_id", "payload"), ()
         if all_fields:
-            ids_whole = extracted.drop(PAYLOAD_MAP).withColumn("payload", whole_numbers(F.col("payload"), ID_FIELDS))
-            valid = validate_structure(with_payload_map(ids_whole, literal_numbers=True), spec)
-            clean = clean_feed(valid, spec, rules, validated=True, extra=undeclared_fields(keys, spec))
-            rows = staged_rows(clean, spec, reference, [F.col("record_id").desc()])
-        else:
-            rows = staged_rows(clean_feed(validate_structure(extracted, spec), spec, rules, validated=True), spec, reference)
+            ids_whole = batch.drop(PAYLOAD_MAP).withColumn("payload", whole_numbers(F.col("payload"), ID_FIELDS))
+            batch = with_payload_map(ids_whole, literal_numbers=True)
+        clean = clean_feed(batch if known else validate_structure(batch, spec), spec, applying, validated=True,
+                           extra=undeclared_fields(keys, spec) if all_fields else None)
+        rows = with_costs(clean, spec, reference) if known else staged_rows(clean, spec, reference, tiebreak)
+        if not all_fields:
             rows = rows.select(*[c for c in STAGED_COLUMNS[spec.name] if c != "stg_loaded_at"])
         layers.stage(rows, root, spec.name, loaded_at, run)
         staged = layers.read_load(spark, root, layers.STAGING, spec.name, loaded_at, run)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import inputs
 from shelfwise.plans.jobs import written_rows
-from shelfwise.plans.preprocess import incremental_run, run_feed, run_preprocessing, select_changed, staged_table
+from shelfwise.plans.preprocess import incremental_run, prepare_feed, run_feed, run_preprocessing, select_changed, staged_table
 from shelfwise.plans.staging import merge_batch
 from shelfwise.session import configure
 from shelfwise.sources import layers
@@ -261,3 +261,27 @@ def test_landed_faults_tell_the_rejects_without_a_parse(spark):
 def test_typing_all_fields_needs_no_method_too_large_to_compile(spark):
     configure(spark)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_staging_from_the_raw_layer_keeps_the_records_that_the_feed_itself_gives(spark, small):
+    schema = "record_id long, fetched_at timestamp, payload string"
+
+    # The sales below are made up for the test: one key written in several ways, and records that are rejected.
+    def sale(n, nm_id, change, price="5", sale_id='"S1"'):
+        return (n, None, '{"srid": "s", "date": "2026-06-01", "nmId": %s, "supplierArticle": "a", "priceWithDisc": %s, '
+                '"saleID": %s, "lastChangeDate": %s}' % (nm_id, price, sale_id, change))
+
+    odd = spark.createDataFrame([
+        sale(1, "7", '"2026-06-02"'), sale(2, '" 7 "', '"2026-06-04T00:00:00+01:00"'), sale(3, "7.0", '"2026-06-03"'),
+        sale(4, "7", '"2026-06-09"', price="-1"), sale(5, "7", "null"), sale(6, "null", "null"), sale(7, "null", '"no date"'),
+        sale(8, "7", '"2026-06-01"', sale_id="null"), (9, None, '{"srid": "s"'), (10, None, None)], schema)
+    for name, records in [("sales", odd), *inputs.feeds(spark, small).items()]:
+        root, spec = _root(), FEEDS[name]
+        run_feed(spark, records, spec, None, root, LOADED_AT)
+        staged = layers.read_staging(spark, root, name).drop("stg_loaded_at")
+        expected = prepare_feed(records, spec, None).select(*staged.columns)
+        assert sorted(map(repr, staged.collect())) == sorted(map(repr, expected.collect()))
+        if records is odd:
+            assert {r["record_id"] for r in staged.collect()} == {2, 6, 8}
+            keys = {r["record_id"]: r["business_key"] for r in layers.read_raw(spark, root, name).collect()}
+            assert keys[1] == keys[2] == keys[3] == ["s", "7", "S1"] and keys[6] == ["s", None, "S1"]
