@@ -27,7 +27,7 @@ from shelfwise.functions.json import whole_numbers
 from shelfwise.operators.asof import asof_cost_join
 from shelfwise.operators.clean import accepted, applying_reasons, clean_feed, discover_keys, present_keys, reject_reasons, undeclared_fields
 from shelfwise.operators.dedup import dedup_latest
-from shelfwise.operators.validate import PAYLOAD_MAP, validate_structure, with_payload_map
+from shelfwise.operators.validate import PAYLOAD_MAP, parsed_payload, validate_structure, with_payload_map
 from shelfwise.sources import layers
 from shelfwise.sources.tables import spread_small_input
 from shelfwise.specs import FEEDS, ID_FIELDS, STAGED_COLUMNS, FeedSpec
@@ -43,7 +43,9 @@ def select_changed(records: DataFrame, since: datetime | None) -> DataFrame:
     if "changed_at" in records.columns:
         changed_at = F.col("changed_at")
     else:
-        records = with_payload_map(records)
+        if PAYLOAD_MAP not in records.columns:
+            # How ids are written doesn't matter here.
+            records = parsed_payload(records, F.col("payload"))
         changed_at = parse_iso_utc(F.element_at(F.col(PAYLOAD_MAP), F.lit("lastChangeDate")))
     return records.where(changed_at.isNull() | (changed_at >= F.lit(since).cast(TimestampType())))
 
