@@ -278,6 +278,18 @@ def test_repeats_equal_a_plain_search(spark, monkeypatch, crowded):
         assert sum(s["end"] - s["start"] for s in row["removed"]) == gone.sum()
 
 
+def test_a_phrase_repeated_throughout_gives_few_rows(spark):
+    rng = random.Random(6)
+    # The texts are made up for the test.
+    texts = [f"{invented_words(rng, 9)} {'so it is ' * n} {invented_words(rng, 9)}" for n in (300, 500, 5, 400)] + ["ab" * 300, "no end " * 30]
+    data, size = [t.encode() for t in texts], 60
+    keyed = documents(spark, texts).select(F.col("doc_id").alias("key"), "text")
+    assert repeats._occurrences(keyed, size).count() < 150
+    seen = Counter(d[i:i + size] for d in data for i in range(len(d) - size + 1))
+    places = {(r["key"], i) for r in repeats.repeated_passages(keyed, size).collect() for i in range(r["first"], r["last"] + 1)}
+    assert places == {(key, i) for key, d in enumerate(data) for i in range(len(d) - size + 1) if seen[d[i:i + size]] > 1}
+
+
 def test_url_rules_and_reputation(spark):
     urls = [None, "no scheme", "HTTP://A.Example.ORG/es/1?x", "http://example.org/en/12#y", "http://x.org?q=/", "http://notorg/es/",
             *["http://bad.net/spam/"] * 30, "http://bad.net/new", "http://fine.net/new", *["http://fine.net/ok/"] * 30]
